@@ -42,6 +42,14 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "jobs", *parts])
 
 
+def data_tag(path: str) -> str:
+    """A short stable tag of an input folder, so stateful jobs over different
+    inputs keep separate state."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:10]
+
+
 def run_id() -> str:
     """A short unique id for one run of a job."""
     return uuid.uuid4().hex[:12]

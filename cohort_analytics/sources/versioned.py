@@ -28,8 +28,11 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:020d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers below ``root`` whose write completed, ascending."""
+def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Version numbers below ``root`` whose write completed, ascending.
+
+    ``marker`` is the file, relative to a version folder, written last.
+    """
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
@@ -37,14 +40,14 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)
+            if fs.exists(done):
                 out.append(int(name[len(_PREFIX):]))
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> int | None:
+    versions = committed_versions(spark, root, marker)
     return versions[-1] if versions else None
 
 
@@ -73,3 +76,33 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     if latest is None:
         return spark.createDataFrame([], schema) if schema is not None else None
     return read_version(spark, root, latest)
+
+
+SET_MARKER = "_tables/_SUCCESS"
+
+
+def write_table_set(frames: dict[str, DataFrame], root: str) -> int:
+    """Write several tables as one new version: ``version=<n>/<name>``.
+
+    A small index table naming the members is written last; its commit marks
+    the whole set complete, so readers never pair tables of different loads.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    latest = latest_version(spark, root, SET_MARKER)
+    version = 0 if latest is None else latest + 1
+    base = version_path(root, version)
+    for name, df in frames.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    spark.createDataFrame([(n,) for n in frames], "table_name string").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{base}/_tables")
+    return version
+
+
+def read_table_set(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The tables of the latest complete set, or ``None``."""
+    latest = latest_version(spark, root, SET_MARKER)
+    if latest is None:
+        return None
+    base = version_path(root, latest)
+    names = [r.table_name for r in spark.read.parquet(f"{base}/_tables").collect()]
+    return {n: spark.read.parquet(f"{base}/{n}") for n in names}
