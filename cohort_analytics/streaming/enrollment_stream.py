@@ -167,12 +167,16 @@ def watermark_windows(spark: SparkSession, source_dir: str, root: str,
     """Daily registration counts emitted once ``lateness`` has passed beyond a
     day's end; records arriving after their day closed are dropped, so the
     state holds only the open days."""
-    stream = enrollment_stream(spark, source_dir).withWatermark("recorded_at", lateness)
-    counts = stream.groupBy(F.window("recorded_at", "1 day").alias("w")).agg(
+    # Watermarks need an instant; recorded_at is a UTC wall-clock time (the
+    # session time zone is expected to be UTC, as for the other jobs).
+    stream = (enrollment_stream(spark, source_dir)
+              .withColumn("event_time", F.col("recorded_at").cast("timestamp"))
+              .withWatermark("event_time", lateness))
+    counts = stream.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count_if(is_counting_registration(F.col("registered_flag"))).alias("registrations"),
         F.count(F.lit(1)).alias("rows"))
-    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "registrations", "rows")
+    out = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "registrations", "rows")
     sink = f"{root}/closed_days"
     _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), root, "watermark")
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, registrations long, rows long") \
