@@ -165,8 +165,13 @@ def upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
 def watermark_windows(spark: SparkSession, source_dir: str, root: str,
                       lateness: str = "3 days") -> DataFrame:
     """Daily registration counts emitted once ``lateness`` has passed beyond a
-    day's end; records arriving after their day closed are dropped, so the
-    state holds only the open days."""
+    day's end; records arriving after their day was emitted are dropped, so
+    the state holds only the open days.
+
+    As with any Spark watermark the bound is strict in one direction only: a
+    record later than the watermark may still be counted if it arrives in
+    the micro-batch that closes its day.
+    """
     # Watermarks need an instant; recorded_at is a UTC wall-clock time (the
     # session time zone is expected to be UTC, as for the other jobs).
     stream = (enrollment_stream(spark, source_dir)
