@@ -22,8 +22,8 @@ from cohort_analytics.functions import (
 from cohort_analytics.operators.lookup import lookup_with_default, majority_lookup
 from cohort_analytics.operators.sample import stratified_sample
 from cohort_analytics.plans.sqltext import MISSING_SQL_LIST
-from cohort_analytics.session import job_dir
-from cohort_analytics.sources import read_table, write_csv
+from cohort_analytics.session import data_tag, job_dir
+from cohort_analytics.sources import export_once, read_table
 
 ADDRESS_COLUMNS = ["Student_ID", "Full_Address", "ZIP_Code", "Recorded_State"]
 
@@ -68,9 +68,8 @@ def _audit(spark, tables_dir):
 def address_state_audit(spark: SparkSession, tables_dir: str,
                         export_path: str | None = None) -> DataFrame:
     """The audit, exported as headered CSV."""
-    audit = _audit(spark, tables_dir)
-    write_csv(audit, export_path or job_dir(spark, "address_audit", "export"))
-    return audit
+    return export_once(_audit(spark, tables_dir),
+                       export_path or job_dir(spark, "address_audit", data_tag(tables_dir), "export"))
 
 
 def extract_state_token_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import concat_name, integral_value
-from cohort_analytics.session import job_dir
-from cohort_analytics.sources import read_table, write_csv
+from cohort_analytics.session import data_tag, job_dir
+from cohort_analytics.sources import export_once, read_table
+from cohort_analytics.sources.sql import sql_over_tables
 
 FALL = "Fall 2025"
 SPRING = "Spring 2026"
@@ -97,8 +98,7 @@ def term_attrition(spark: SparkSession, tables_dir: str,
     """Attrition list for one fall/spring pair, exported as headered CSV."""
     result = attrition_list(read_table(spark, tables_dir, "students"),
                             read_table(spark, tables_dir, "enrollments"), fall, spring)
-    write_csv(result, export_path or job_dir(spark, "term_attrition", "export"))
-    return result
+    return export_once(result, export_path or job_dir(spark, "term_attrition", data_tag(tables_dir), "export"))
 
 
 def term_attrition_all_falls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +115,31 @@ def attrition_excluding_graduates(spark: SparkSession, tables_dir: str,
     return exclude_graduates(base, read_table(spark, tables_dir, "degrees"))
 
 
+# The same attrition rule as SQL text with parameters, as a records database
+# would run it.  Catalyst turns NOT EXISTS into a left anti join.
+ATTRITION_SPARK_SQL = r"""
+SELECT s.student_id, concat(s.first_name, ' ', s.last_name) AS full_name,
+       s.state_residence, s.athlete_flag,
+       CASE WHEN f.credits_enrolled RLIKE '^\s*[+-]?[0-9]+(\.0*)?\s*$'
+            THEN CAST(regexp_extract(f.credits_enrolled, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)
+       END AS credits_enrolled
+FROM {students} s
+JOIN {enrollments} f
+  ON f.student_id = s.student_id AND f.term = :fall AND f.registered_flag = 'Y'
+WHERE s.entry_term = :fall
+  AND NOT EXISTS (SELECT 1 FROM {enrollments} r
+                  WHERE r.student_id = s.student_id AND r.term = :spring
+                    AND r.registered_flag = 'Y')
+"""
+
+
+def term_attrition_sql(spark: SparkSession, tables_dir: str,
+                       fall: str = FALL, spring: str = SPRING) -> DataFrame:
+    """The attrition list from SQL text over the extracts."""
+    tables = {t: read_table(spark, tables_dir, t) for t in ("students", "enrollments")}
+    return sql_over_tables(spark, ATTRITION_SPARK_SQL, tables, {"fall": fall, "spring": spring})
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return. ---------
 
 _CREDITS_SQL = (

@@ -13,34 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohort_analytics.plans import addresses, attrition, records, roster, surveys
 from cohort_analytics.session import data_tag, job_dir
-from cohort_analytics.sources import read_table, write_csv
-from cohort_analytics.sources.csv import READ_OPTIONS
+from cohort_analytics.sources import export_once, read_table, write_csv
 
 JOBS = ("loss_profile", "survey_merge", "address_audit", "records_attrition")
 
 
-def _export_rows(spark: SparkSession, path: str) -> int:
-    """Rows of a CSV export, counted from the written files."""
-    return spark.read.options(**READ_OPTIONS).option("multiLine", "true").csv(path).count()
-
-
 def loss_profile(spark: SparkSession, tables_dir: str, out: str) -> int:
-    enriched = roster.enrich_roster(read_table(spark, tables_dir, "loss_roster"))
-    write_csv(enriched, f"{out}/loss_roster_enriched")
+    enriched = export_once(roster.enrich_roster(read_table(spark, tables_dir, "loss_roster")),
+                           f"{out}/loss_roster_enriched")
     write_csv(roster.crosstab(enriched), f"{out}/attrition_crosstab", single_file=True)
-    return _export_rows(spark, f"{out}/loss_roster_enriched")
+    return enriched.count()
 
 
 def survey_merge(spark: SparkSession, tables_dir: str, out: str) -> int:
-    surveys.export_outcomes(surveys.read_surveys(spark, tables_dir), out)
-    return _export_rows(spark, f"{out}/institution_outcomes")
+    return surveys.export_outcomes(surveys.read_surveys(spark, tables_dir), out).count()
 
 
 def address_audit(spark: SparkSession, tables_dir: str, out: str) -> int:
     audit = addresses.audit_addresses(read_table(spark, tables_dir, "student_addresses"),
                                       read_table(spark, tables_dir, "zip_state_weights"))
-    write_csv(audit, f"{out}/address_state_audit")
-    return _export_rows(spark, f"{out}/address_state_audit")
+    return export_once(audit, f"{out}/address_state_audit").count()
 
 
 def records_attrition(spark: SparkSession, tables_dir: str, out: str) -> int:
@@ -48,8 +40,7 @@ def records_attrition(spark: SparkSession, tables_dir: str, out: str) -> int:
     records.load_validated(tables, f"{out}/tables")
     loaded = records.loaded_records(spark, f"{out}/tables")
     result = attrition.attrition_list(loaded["students"], loaded["enrollments"])
-    write_csv(result, f"{out}/term_attrition")
-    return _export_rows(spark, f"{out}/term_attrition")
+    return export_once(result, f"{out}/term_attrition").count()
 
 
 STEPS = {

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import NUMBER_PATTERN, parse_count, parse_rate, strip
-from cohort_analytics.session import job_dir
-from cohort_analytics.sources import read_csv_mixed_encoding, read_table, write_csv
+from cohort_analytics.session import data_tag, job_dir
+from cohort_analytics.sources import export_once, read_csv_mixed_encoding, read_table, write_csv
 from cohort_analytics.plans.sqltext import count_sql, rate_sql
 
 KEY = "UNITID"
@@ -293,8 +293,7 @@ def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_outcomes(frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the merged table as CSV and its manifest beside it; return the merge."""
-    merged = outcomes_table(frames)
-    write_csv(merged, f"{out_dir}/institution_outcomes")
+    merged = export_once(outcomes_table(frames), f"{out_dir}/institution_outcomes")
     write_csv(manifest(frames), f"{out_dir}/survey_manifest", single_file=True)
     return merged
 
@@ -303,7 +302,7 @@ def institution_outcomes(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The merged outcomes table, exported as CSV with its manifest."""
     return export_outcomes(read_surveys(spark, tables_dir),
-                           out_dir or job_dir(spark, "survey_merge"))
+                           out_dir or job_dir(spark, "survey_merge", data_tag(tables_dir)))
 
 
 def institution_outcomes_from_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Readers and writers: Parquet extracts, CSV exports, versioned tables."""
 
 from cohort_analytics.sources.csv import (
+    export_once,
     infer_text_types,
     read_csv_inferred,
     read_csv_text,
@@ -17,7 +18,7 @@ from cohort_analytics.sources.versioned import (
 )
 
 __all__ = [
-    "committed_versions", "file_encodings", "infer_text_types", "latest_version",
+    "committed_versions", "export_once", "file_encodings", "infer_text_types", "latest_version",
     "read_csv_inferred", "read_csv_mixed_encoding", "read_csv_text", "read_latest",
     "read_table", "read_tables", "read_version", "write_csv", "write_version",
 ]

@@ -44,6 +44,21 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def export_once(df: DataFrame, export_path: str, single_file: bool = False) -> DataFrame:
+    """Compute ``df`` once, export it as CSV, and return the computed rows.
+
+    The rows are written as Parquet beside the export (``<export>_rows``)
+    and the CSV is produced from that copy, so the plan runs a single time
+    and later actions on the returned frame read the stored rows with their
+    exact types instead of recomputing joins.
+    """
+    staged = export_path.rstrip("/") + "_rows"
+    df.write.mode("overwrite").parquet(staged)
+    rows = df.sparkSession.read.parquet(staged)
+    write_csv(rows, export_path, single_file=single_file)
+    return rows
+
+
 def read_csv_text(
     spark: SparkSession,
     path: str,

@@ -76,3 +76,10 @@ def test_profile_joins_reuse_one_partitioning(spark, data_root, large_plans):
     # One exchange per input aggregation; the joins on student_id add none.
     assert p.count("Exchange hashpartitioning") <= 7
     no_python_or_cartesian(p)
+
+
+def test_sql_text_attrition_becomes_an_anti_join(spark, data_root, large_plans):
+    d = os.path.join(data_root, "sf0.001")
+    p = plan(attrition.term_attrition_sql(spark, d))
+    assert "LeftAnti" in p
+    no_python_or_cartesian(p)
