@@ -1,0 +1 @@
+"""Reusable ``DataFrame -> DataFrame`` operators shared by the jobs."""

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import NUMBER_PATTERN, parse_count, parse_rate, strip
+from cohort_analytics.operators.skew import HOT_KEY_ROWS, hot_keys, left_join_split
 from cohort_analytics.session import data_tag, job_dir
 from cohort_analytics.sources import export_once, read_csv_mixed_encoding, read_table, write_csv
 from cohort_analytics.plans.sqltext import count_sql, rate_sql
@@ -137,15 +138,17 @@ def normalize_survey(df: DataFrame, spec: SurveySpec) -> DataFrame:
     return df.select(*cols)
 
 
-def merge_surveys(directory: DataFrame, sides: list[DataFrame]) -> DataFrame:
+def merge_surveys(directory: DataFrame, sides: list[DataFrame],
+                  hot: list[list] | None = None) -> DataFrame:
     """Left-join each normalised side to the directory on UNITID, zero-filling.
 
     Measures of a side without a match are 0 (0.0 for rates); labels such as
-    ``Cohort_Type`` stay NULL.
+    ``Cohort_Type`` stay NULL.  ``hot[i]`` lists keys with very many rows in
+    ``sides[i]``; they are joined apart so they do not serialise on one task.
     """
     merged = directory
-    for side in sides:
-        merged = merged.join(side, KEY, "left")
+    for i, side in enumerate(sides):
+        merged = left_join_split(merged, side, KEY, hot[i] if hot else [])
     fills = {}
     for f in merged.schema.fields:
         if f.name in directory.columns:
@@ -173,9 +176,17 @@ def read_survey_csvs(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
             for spec in (DIRECTORY,) + SIDES}
 
 
-def outcomes_table(frames: dict[str, DataFrame]) -> DataFrame:
+def outcomes_table(frames: dict[str, DataFrame], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The merged outcomes table.
+
+    Keys with at least ``hot_rows`` rows in a survey are found from the
+    per-key counts (one aggregation) and joined apart.
+    """
     norm = normalized_surveys(frames)
-    return merge_surveys(norm[DIRECTORY.name], [norm[s.name] for s in SIDES])
+    counts = ["om_rows", "gr_rows", "gr200_rows", "ef_rows"]
+    flagged = hot_keys(key_fanout(frames), KEY, counts, hot_rows, extra=counts)
+    hot = [[r[KEY] for r in flagged if r[c] >= hot_rows] for c in counts]
+    return merge_surveys(norm[DIRECTORY.name], [norm[s.name] for s in SIDES], hot)
 
 
 def key_fanout(frames: dict[str, DataFrame]) -> DataFrame:

@@ -207,3 +207,23 @@ def test_merge_row_count_equals_fanout_prediction(spark, data_root):
     assert merged == predicted
     manifest = {r.source: r for r in surveys.manifest(frames).collect()}
     assert manifest["institution_outcomes"].rows_kept == merged
+
+
+def test_hot_key_split_gives_the_same_merge(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    frames = surveys.read_surveys(spark, d)
+    plain = surveys.outcomes_table(frames)
+    split = surveys.outcomes_table(frames, hot_rows=2)
+    fan = surveys.key_fanout(frames).filter(F.col("om_rows") >= 2).count()
+    assert fan > 0
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
+
+
+def test_left_join_split_keeps_unmatched_and_null_keys(spark):
+    from cohort_analytics.operators.skew import left_join_split
+
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)], "k string, l int")
+    right = spark.createDataFrame([("a", 10), ("a", 11), ("a", 12), ("b", 20), (None, 30)], "k string, r int")
+    got = sorted(map(repr, left_join_split(left, right, "k", ["a"]).collect()))
+    want = sorted(map(repr, left.join(right, "k", "left").collect()))
+    assert got == want
