@@ -12,9 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The white-space characters of a regular expression's \s class.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip(c: Column) -> Column:
     """``c`` without leading and trailing white space (tabs and line breaks too)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def normalize_text(c: Column) -> Column:
