@@ -34,6 +34,7 @@ from cohort_analytics.sources import read_table
 from cohort_analytics.sources.versioned import (
     read_latest,
     read_table_set,
+    read_version,
     write_table_set,
     write_version,
 )
@@ -196,11 +197,12 @@ def conform_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrollment_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Classify every enrollment row, writing clean and quarantined rows as
-    two tables (``status=clean`` and ``status=quarantined``) in one pass."""
+    two tables (``status=clean`` and ``status=quarantined`` of a new
+    version) in one pass."""
     target = out or job_dir(spark, "quarantine", data_tag(tables_dir))
     rows = quarantine(read_table(spark, tables_dir, "enrollments"), read_table(spark, tables_dir, "students"))
-    rows.write.mode("overwrite").partitionBy("status").parquet(target)
-    written = spark.read.parquet(target)
+    version = write_version(rows, target, partition_by=["status"])
+    written = read_version(spark, target, version)
     return written.select(*ENROLLMENT_COLUMNS, "status", "reason")
 
 

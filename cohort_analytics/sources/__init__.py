@@ -1,6 +1,7 @@
 """Readers and writers: Parquet extracts, CSV exports, versioned tables."""
 
 from cohort_analytics.sources.csv import (
+    current_export,
     export_once,
     infer_text_types,
     read_csv_inferred,
@@ -18,7 +19,7 @@ from cohort_analytics.sources.versioned import (
 )
 
 __all__ = [
-    "committed_versions", "export_once", "file_encodings", "infer_text_types", "latest_version",
+    "committed_versions", "current_export", "export_once", "file_encodings", "infer_text_types", "latest_version",
     "read_csv_inferred", "read_csv_mixed_encoding", "read_csv_text", "read_latest",
     "read_table", "read_tables", "read_version", "write_csv", "write_version",
 ]

@@ -5,6 +5,11 @@ and '' written as an empty field.  Spark's defaults differ (backslash escape,
 trimmed blanks, '' written as ``""``), so the options below are set
 explicitly.  Exports are directories of part files, one per partition, so the
 write stays parallel; ``single_file=True`` is an opt-in for small results.
+
+Each export run writes a new version folder below the export path
+(``version=<n>``, see :mod:`cohort_analytics.sources.versioned`); the latest
+committed version is the current export, so readers switch from the old
+export to the new one at once and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql.types import StructField, StructType, StringType
 
 from cohort_analytics.functions.missing import normalize_missing
 from cohort_analytics.functions.numeric import INTEGER_PATTERN, NUMBER_PATTERN
+from cohort_analytics.sources.versioned import latest_version, version_path, write_version
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -38,10 +44,19 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as a headered CSV export at ``path``, replacing it."""
+    """Write ``df`` as the new current CSV export at ``path``; return the
+    folder holding its files."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return path
+    version = write_version(out, path, fmt="csv", options=WRITE_OPTIONS)
+    return version_path(path, version)
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the current (latest committed) export at ``path``."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no export at {path}")
+    return version_path(path, latest)
 
 
 def export_once(df: DataFrame, export_path: str, single_file: bool = False) -> DataFrame:
@@ -53,8 +68,8 @@ def export_once(df: DataFrame, export_path: str, single_file: bool = False) -> D
     exact types instead of recomputing joins.
     """
     staged = export_path.rstrip("/") + "_rows"
-    df.write.mode("overwrite").parquet(staged)
-    rows = df.sparkSession.read.parquet(staged)
+    version = write_version(df, staged)
+    rows = df.sparkSession.read.parquet(version_path(staged, version))
     write_csv(rows, export_path, single_file=single_file)
     return rows
 

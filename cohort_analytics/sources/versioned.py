@@ -8,7 +8,8 @@ never a mix, and a writer that stops part-way leaves the previous version in
 place.  Rerunning a write with the same version number replaces that version,
 which makes replays (for example of a streaming micro-batch) idempotent.
 
-Old versions are kept; retention is left to the storage's own policies.
+Old versions are kept: the library never deletes them, and retention is
+left to the storage's own policies.
 """
 
 from __future__ import annotations
@@ -51,17 +52,33 @@ def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
     return versions[-1] if versions else None
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
+def next_version(spark: SparkSession, root: str) -> int:
+    """A version number above every version folder below ``root``, finished
+    or not, so a new write never lands on existing files."""
+    fs, hroot, _ = _fs(spark, root)
+    if not fs.exists(hroot):
+        return 0
+    numbers = [int(st.getPath().getName()[len(_PREFIX):]) for st in fs.listStatus(hroot)
+               if st.isDirectory() and st.getPath().getName().startswith(_PREFIX)]
+    return max(numbers) + 1 if numbers else 0
+
+
+def write_version(df: DataFrame, root: str, version: int | None = None, fmt: str = "parquet",
+                  options: dict | None = None, partition_by: list[str] | None = None) -> int:
     """Write ``df`` as a new complete version of the table at ``root``.
 
-    Without ``version`` the next number after the latest committed one is
-    used.  Returns the version written.
+    Without ``version`` a fresh number is used and nothing existing is
+    touched.  An explicit ``version`` rewrites that version (a replayed
+    micro-batch writing the same rows again).  Returns the version written.
     """
-    spark = df.sparkSession
+    writer = df.write.format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if version is None:
-        latest = latest_version(spark, root)
-        version = 0 if latest is None else latest + 1
-    df.write.mode("overwrite").parquet(version_path(root, version))
+        version = next_version(df.sparkSession, root)
+        writer.mode("errorifexists").save(version_path(root, version))
+    else:
+        writer.mode("overwrite").save(version_path(root, version))
     return version
 
 
@@ -88,13 +105,12 @@ def write_table_set(frames: dict[str, DataFrame], root: str) -> int:
     the whole set complete, so readers never pair tables of different loads.
     """
     spark = next(iter(frames.values())).sparkSession
-    latest = latest_version(spark, root, SET_MARKER)
-    version = 0 if latest is None else latest + 1
+    version = next_version(spark, root)
     base = version_path(root, version)
     for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
     spark.createDataFrame([(n,) for n in frames], "table_name string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{base}/_tables")
+        .write.mode("errorifexists").parquet(f"{base}/_tables")
     return version
 
 

@@ -40,6 +40,7 @@ from cohort_analytics.sources.versioned import (
     read_latest,
     read_version,
     version_path,
+    write_version,
 )
 
 ENROLLMENT_SCHEMA = StructType([
@@ -68,7 +69,7 @@ def _run(writer, root: str, name: str) -> None:
 def _versioned_sink(table_root: str):
     """``foreachBatch`` handler writing each batch's result as version batch_id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        write_version(batch, table_root, version=batch_id)
     return write
 
 
@@ -146,7 +147,7 @@ def _upsert_batch(table_root: str):
             current = read_version(spark, table_root, earlier[-1]).select(*COLUMNS, F.lit(1).alias("_from_current"))
             incoming = current.unionByName(incoming)
         merged = latest_per_key(incoming, "enrollment_id", "recorded_at", prefer="_from_current")
-        merged.select(*COLUMNS).write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        write_version(merged.select(*COLUMNS), table_root, version=batch_id)
     return merge
 
 
@@ -216,7 +217,7 @@ def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame,
 
 def _dedup_batch_sink(table_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(version_path(table_root, batch_id))
+        write_version(batch.distinct(), table_root, version=batch_id)
     return write
 
 
