@@ -72,6 +72,11 @@ def address_state_audit(spark: SparkSession, tables_dir: str,
                        export_path or job_dir(spark, "address_audit", data_tag(tables_dir), "export"))
 
 
+def missing_token_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address extract with every missing-value marker as a true NULL."""
+    return normalize_missing(read_table(spark, tables_dir, "student_addresses").select(*ADDRESS_COLUMNS))
+
+
 def extract_state_token_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_tokens(read_table(spark, tables_dir, "student_addresses"))
 
@@ -172,6 +177,12 @@ FROM c LEFT JOIN l
   ON l.zip = CASE WHEN length(c.ZIP_Effective) < 5 THEN lpad(c.ZIP_Effective, 5, '0') ELSE c.ZIP_Effective END
 """
 
+MISSING_TOKEN_NORMALIZE_SQL = f"""
+SELECT {_nm('Student_ID')} AS Student_ID, {_nm('Full_Address')} AS Full_Address,
+       {_nm('ZIP_Code')} AS ZIP_Code, {_nm('Recorded_State')} AS Recorded_State
+FROM student_addresses
+"""
+
 EXTRACT_STATE_TOKEN_SQL = f"""
 SELECT Student_ID, Full_Address,
        NULLIF(regexp_extract(Full_Address, '{_STATE_RE}', 2), '') AS Regex_State

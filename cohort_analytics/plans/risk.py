@@ -45,7 +45,8 @@ def examples(students: DataFrame, enrollments: DataFrame,
         "student_id", regular_seq(F.col("term")).alias("rseq"), term_seq(F.col("term")).alias("tseq"),
         is_counting_registration(F.col("registered_flag")).alias("counts"),
         integral_value(F.col("credits_enrolled")).alias("credits"), "recorded_at")
-    springs = e.filter(F.col("rseq") % 2 == 0).select(F.col("rseq").alias("spring")).distinct()
+    springs = (enrollments.select(regular_seq(F.col("term")).alias("spring"))
+               .filter(F.col("spring") % 2 == 0).distinct())
     falls = (e.filter(F.col("counts") & (F.col("rseq") % 2 == 1))
              .groupBy("student_id", F.col("rseq").alias("fall"))
              .agg(F.max("credits").alias("fall_credits"), F.count(F.lit(1)).alias("fall_rows"),

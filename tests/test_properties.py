@@ -227,3 +227,11 @@ def test_left_join_split_keeps_unmatched_and_null_keys(spark):
     got = sorted(map(repr, left_join_split(left, right, "k", ["a"]).collect()))
     want = sorted(map(repr, left.join(right, "k", "left").collect()))
     assert got == want
+
+
+def test_missing_token_normalize_is_idempotent(spark, data_root):
+    from cohort_analytics.functions import normalize_missing
+
+    once = addresses.missing_token_normalize(spark, os.path.join(data_root, "odd"))
+    twice = normalize_missing(once)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
