@@ -57,6 +57,7 @@ def test_integral_credits(spark):
 
 
 def test_zip_extraction_first_standalone_five_digits(spark):
+    # Made-up addresses.
     addresses = ["123 Main St, Springfield, IL 62704", "12345 Oak Ave, Chicago IL 60605-1234",
                  "PO Box 9, Town 123456789", None, "Unit 7, Gary IN 46204", "x_12345 y",
                  "Apt 12345B City 54321"]
@@ -69,6 +70,7 @@ def test_zip_extraction_accepts_other_digit_scripts(spark):
 
 
 def test_state_token_is_case_sensitive_and_standalone(spark):
+    # Made-up addresses.
     values = ["PO Box 12, Springfield", "in Indiana", "IND 46204", "Gary, IN 46204", None, "x_IN y",
               "ÉIN 1"]
     assert one_col(spark, values, extract_state_token) == ["PO", None, None, "IN", None, None, None]
@@ -85,6 +87,7 @@ def test_first_non_blank(spark):
 
 
 def test_concat_name_propagates_null(spark):
+    # Made-up names.
     df = spark.createDataFrame([("Ann", "Lee"), (None, "Lee"), ("Ann", None)], "a string, b string")
     assert [r[0] for r in df.select(concat_name(F.col("a"), F.col("b"))).collect()] == ["Ann Lee", None, None]
 

@@ -24,6 +24,7 @@ DEGREES = "degree_id string, student_id string, grad_term string, degree_awarded
 
 
 def clean_tables(spark):
+    """Made-up students, enrollments and degrees that pass every check."""
     import datetime as dt
     ts = dt.datetime(2025, 8, 1)
     return {
@@ -93,6 +94,7 @@ def test_current_state_is_idempotent(spark, data_root, scratch_dir):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
+    # Made-up text with quotes, commas, blanks and line breaks.
     rows = [("007", 'He said "hi", then left', "  padded  ", "line1\nline2", None),
             ("008", "", "a,b", "ümlaut – dash", "NA")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
