@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.functions import NUMBER_PATTERN, parse_count, parse_rate, strip
 from cohort_analytics.operators.skew import HOT_KEY_ROWS, hot_keys, left_join_split
-from cohort_analytics.session import data_tag, job_dir
+from cohort_analytics.session import data_tag, job_dir, shared_dir
 from cohort_analytics.sources import export_once, read_csv_mixed_encoding, read_table, write_csv
 from cohort_analytics.plans.sqltext import count_sql, rate_sql
 
@@ -176,15 +176,17 @@ def read_survey_csvs(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
             for spec in (DIRECTORY,) + SIDES}
 
 
-def outcomes_table(frames: dict[str, DataFrame], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def outcomes_table(frames: dict[str, DataFrame], hot_rows: int = HOT_KEY_ROWS,
+                   fan: DataFrame | None = None) -> DataFrame:
     """The merged outcomes table.
 
     Keys with at least ``hot_rows`` rows in a survey are found from the
-    per-key counts (one aggregation) and joined apart.
+    per-key counts ``fan`` (computed here when not given) and joined apart.
     """
     norm = normalized_surveys(frames)
     counts = ["om_rows", "gr_rows", "gr200_rows", "ef_rows"]
-    flagged = hot_keys(key_fanout(frames), KEY, counts, hot_rows, extra=counts)
+    fan = key_fanout(frames) if fan is None else fan
+    flagged = hot_keys(fan, KEY, counts, hot_rows, extra=counts)
     hot = [[r[KEY] for r in flagged if r[c] >= hot_rows] for c in counts]
     return merge_surveys(norm[DIRECTORY.name], [norm[s.name] for s in SIDES], hot)
 
@@ -210,8 +212,9 @@ def key_fanout(frames: dict[str, DataFrame]) -> DataFrame:
     return counts.filter(F.col("hd_rows") > 0).withColumn("merged_rows", merged)
 
 
-def manifest(frames: dict[str, DataFrame]) -> DataFrame:
-    """Rows read and kept per extract, and rows of the merged table."""
+def manifest(frames: dict[str, DataFrame], fan: DataFrame | None = None) -> DataFrame:
+    """Rows read and kept per extract, and rows of the merged table (from
+    the per-key counts ``fan``, computed here when not given)."""
     notes = {
         "hd_survey": "Institution directory; kept rows with DEGGRANT exactly '1'.",
         "om_survey": "Outcome measures; all rows kept, counts parsed, award totals added.",
@@ -227,7 +230,8 @@ def manifest(frames: dict[str, DataFrame]) -> DataFrame:
             F.count_if(keep_condition(df, spec)).alias("rows_kept"),
         ).select(F.lit(spec.name).alias("source"), "rows_read", "rows_kept",
                  F.lit(notes[spec.name]).alias("notes")))
-    merged = key_fanout(frames).agg(F.coalesce(F.sum("merged_rows"), F.lit(0)).cast("long").alias("n"))
+    fan = key_fanout(frames) if fan is None else fan
+    merged = fan.agg(F.coalesce(F.sum("merged_rows"), F.lit(0)).cast("long").alias("n"))
     parts.append(merged.select(
         F.lit("institution_outcomes").alias("source"), F.col("n").alias("rows_read"),
         F.col("n").alias("rows_kept"),
@@ -303,9 +307,15 @@ def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_outcomes(frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write the merged table as CSV and its manifest beside it; return the merge."""
-    merged = export_once(outcomes_table(frames), f"{out_dir}/institution_outcomes")
-    write_csv(manifest(frames), f"{out_dir}/survey_manifest", single_file=True)
+    """Write the merged table as CSV and its manifest beside it; return the merge.
+
+    The per-key row counts serve both the hot-key check and the manifest, so
+    they are computed once and checkpointed to the shared folder.
+    """
+    shared_dir(next(iter(frames.values())).sparkSession)
+    fan = key_fanout(frames).checkpoint()
+    merged = export_once(outcomes_table(frames, fan=fan), f"{out_dir}/institution_outcomes")
+    write_csv(manifest(frames, fan), f"{out_dir}/survey_manifest", single_file=True)
     return merged
 
 
