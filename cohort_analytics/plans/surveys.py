@@ -212,16 +212,22 @@ def key_fanout(frames: dict[str, DataFrame]) -> DataFrame:
     return counts.filter(F.col("hd_rows") > 0).withColumn("merged_rows", merged)
 
 
+# Free-text description of each manifest row.
+MANIFEST_NOTES = {
+    "hd_survey": "Institution directory; kept rows with DEGGRANT exactly 1.",
+    "om_survey": "Outcome measures; all rows kept, counts parsed, award totals added.",
+    "gr_survey": "Graduation cohorts; kept rows with GRTYPE 2 and CHRTSTAT 12.",
+    "gr200_survey": "Completion within 200% of normal time; all rows kept.",
+    "ef_survey": "Retention percentages; all rows kept.",
+    "institution_outcomes": "Directory left-joined to the four other surveys on UNITID; rows multiply "
+                            "for repeated keys and unmatched measures are 0.",
+}
+
+
 def manifest(frames: dict[str, DataFrame], fan: DataFrame | None = None) -> DataFrame:
     """Rows read and kept per extract, and rows of the merged table (from
     the per-key counts ``fan``, computed here when not given)."""
-    notes = {
-        "hd_survey": "Institution directory; kept rows with DEGGRANT exactly '1'.",
-        "om_survey": "Outcome measures; all rows kept, counts parsed, award totals added.",
-        "gr_survey": "Graduation cohorts; kept rows with GRTYPE '2' and CHRTSTAT '12'.",
-        "gr200_survey": "Completion within 200% of normal time; all rows kept.",
-        "ef_survey": "Retention percentages; all rows kept.",
-    }
+    notes = MANIFEST_NOTES
     parts = []
     for spec in (DIRECTORY,) + SIDES:
         df = frames[spec.name]
@@ -235,8 +241,7 @@ def manifest(frames: dict[str, DataFrame], fan: DataFrame | None = None) -> Data
     parts.append(merged.select(
         F.lit("institution_outcomes").alias("source"), F.col("n").alias("rows_read"),
         F.col("n").alias("rows_kept"),
-        F.lit("Directory left-joined to the four other surveys on UNITID; rows multiply "
-              "for repeated keys and unmatched measures are 0.").alias("notes")))
+        F.lit(MANIFEST_NOTES["institution_outcomes"]).alias("notes")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -516,13 +521,17 @@ FROM hd LEFT JOIN om USING (UNITID) LEFT JOIN gr USING (UNITID)
         LEFT JOIN g2 USING (UNITID) LEFT JOIN ef USING (UNITID)
 """
 
+_N = {k: v.replace("'", "''") for k, v in MANIFEST_NOTES.items()}
 SURVEY_MANIFEST_SQL = f"""
-SELECT 'hd_survey' AS source, count(*) AS rows_read, count(*) FILTER (WHERE DEGGRANT = '1') AS rows_kept FROM hd_survey
-UNION ALL SELECT 'om_survey', count(*), count(*) FROM om_survey
-UNION ALL SELECT 'gr_survey', count(*), count(*) FILTER (WHERE GRTYPE = '2' AND CHRTSTAT = '12') FROM gr_survey
-UNION ALL SELECT 'gr200_survey', count(*), count(*) FROM gr200_survey
-UNION ALL SELECT 'ef_survey', count(*), count(*) FROM ef_survey
-UNION ALL SELECT 'institution_outcomes', count(*), count(*) FROM ({INSTITUTION_OUTCOMES_SQL})
+SELECT 'hd_survey' AS source, count(*) AS rows_read, count(*) FILTER (WHERE DEGGRANT = '1') AS rows_kept,
+       '{_N["hd_survey"]}' AS notes FROM hd_survey
+UNION ALL SELECT 'om_survey', count(*), count(*), '{_N["om_survey"]}' FROM om_survey
+UNION ALL SELECT 'gr_survey', count(*), count(*) FILTER (WHERE GRTYPE = '2' AND CHRTSTAT = '12'),
+       '{_N["gr_survey"]}' FROM gr_survey
+UNION ALL SELECT 'gr200_survey', count(*), count(*), '{_N["gr200_survey"]}' FROM gr200_survey
+UNION ALL SELECT 'ef_survey', count(*), count(*), '{_N["ef_survey"]}' FROM ef_survey
+UNION ALL SELECT 'institution_outcomes', count(*), count(*), '{_N["institution_outcomes"]}'
+FROM ({INSTITUTION_OUTCOMES_SQL})
 """
 
 RETENTION_VS_COMPLETION_SQL = f"""
