@@ -122,3 +122,11 @@ def test_encoding_is_decided_per_file(spark, scratch_dir):
         fh.write("UNITID,INSTNM\n3,SÃ³ Institute – East\n4,NA\n".encode("utf-8"))
     got = sorted(tuple(r) for r in read_csv_mixed_encoding(spark, scratch_dir).collect())
     assert got == [("1", "Café’s College"), ("2", "Plain"), ("3", "SÃ³ Institute – East"), ("4", None)]
+
+
+def test_byte_order_mark_is_not_part_of_the_header(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "bom.csv"), "wb") as fh:
+        fh.write(b"\xef\xbb\xbfUNITID,INSTNM\n001,Caf\xc3\xa9\n")
+    df = read_csv_mixed_encoding(spark, scratch_dir)
+    assert df.columns == ["UNITID", "INSTNM"]
+    assert [tuple(r) for r in df.collect()] == [("001", "Café")]
