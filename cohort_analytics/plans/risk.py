@@ -97,7 +97,7 @@ def classifier(kind: str = "gbt", seed: int = 7):
     """The Spark ML estimator: gradient-boosted trees or logistic regression."""
     if kind == "logistic":
         return LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)
-    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=4, seed=seed)
+    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=2, seed=seed)
 
 
 def score_fall(data: DataFrame, fall: str = SCORE_FALL, kind: str = "gbt") -> DataFrame:
