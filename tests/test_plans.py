@@ -83,3 +83,24 @@ def test_sql_text_attrition_becomes_an_anti_join(spark, data_root, large_plans):
     p = plan(attrition.term_attrition_sql(spark, d))
     assert "LeftAnti" in p
     no_python_or_cartesian(p)
+
+
+def test_lookup_broadcast_falls_back_above_its_bound(spark, large_plans):
+    from pyspark.sql import functions as F
+
+    from cohort_analytics.operators.lookup import lookup_with_default
+
+    facts = spark.range(100).select(F.col("id").cast("string").alias("k"))
+    lookup = spark.range(50).select(F.col("id").cast("string").alias("key"), F.lit("v").alias("value"))
+    small = plan(lookup_with_default(facts, F.col("k"), lookup, "key", "value", "out", "NA", max_rows=1000))
+    big = plan(lookup_with_default(facts, F.col("k"), lookup, "key", "value", "out", "NA", max_rows=10))
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch_dir, capsys):
+    from cohort_analytics.__main__ import main
+
+    main(["term_label_normalize", os.path.join(data_root, "sf0.001"), "--out", scratch_dir])
+    written = capsys.readouterr().out.strip()
+    assert spark.read.parquet(written).count() > 0
