@@ -1,7 +1,8 @@
 """Run one job from the command line, for example with spark-submit:
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/cohort \\
-        -m cohort_analytics term_attrition /data/extracts --out /results/term_attrition
+    spark-submit --py-files cohort_analytics.zip \\
+        --conf spark.checkpoint.dir=hdfs:///shared/cohort \\
+        cohort_analytics/__main__.py term_attrition /data/extracts --out /results/term_attrition
 
 The result is written as a new Parquet version below ``--out`` (the latest
 committed version is current); without ``--out`` its row count is printed.
