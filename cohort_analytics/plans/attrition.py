@@ -116,12 +116,13 @@ def attrition_excluding_graduates(spark: SparkSession, tables_dir: str,
 
 
 # The same attrition rule as SQL text with parameters, as a records database
-# would run it.  Catalyst turns NOT EXISTS into a left anti join.
+# would run it.  Catalyst turns NOT EXISTS into a left anti join.  Backslashes
+# are doubled because Spark SQL string literals process escapes.
 ATTRITION_SPARK_SQL = r"""
 SELECT s.student_id, concat(s.first_name, ' ', s.last_name) AS full_name,
        s.state_residence, s.athlete_flag,
-       CASE WHEN f.credits_enrolled RLIKE '^\s*[+-]?[0-9]+(\.0*)?\s*$'
-            THEN CAST(regexp_extract(f.credits_enrolled, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)
+       CASE WHEN f.credits_enrolled RLIKE '^\\s*[+-]?[0-9]+(\\.0*)?\\s*$'
+            THEN CAST(regexp_extract(f.credits_enrolled, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)
        END AS credits_enrolled
 FROM {students} s
 JOIN {enrollments} f

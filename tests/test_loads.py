@@ -130,3 +130,13 @@ def test_byte_order_mark_is_not_part_of_the_header(spark, scratch_dir):
     df = read_csv_mixed_encoding(spark, scratch_dir)
     assert df.columns == ["UNITID", "INSTNM"]
     assert [tuple(r) for r in df.collect()] == [("001", "Café")]
+
+
+def test_sql_text_attrition_parses_padded_credits(spark):
+    from cohort_analytics.plans import attrition
+    from cohort_analytics.sources.sql import sql_over_tables
+
+    t = clean_tables(spark)
+    got = sql_over_tables(spark, attrition.ATTRITION_SPARK_SQL, {"students": t["students"],
+                          "enrollments": t["enrollments"]}, {"fall": "Fall 2025", "spring": "Spring 2026"})
+    assert [(r.student_id, r.credits_enrolled) for r in got.collect()] == [("1", 15)]
