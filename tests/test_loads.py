@@ -140,3 +140,23 @@ def test_sql_text_attrition_parses_padded_credits(spark):
     got = sql_over_tables(spark, attrition.ATTRITION_SPARK_SQL, {"students": t["students"],
                           "enrollments": t["enrollments"]}, {"fall": "Fall 2025", "spring": "Spring 2026"})
     assert [(r.student_id, r.credits_enrolled) for r in got.collect()] == [("1", 15)]
+
+
+def test_runner_stops_at_the_first_failure_and_reruns_cleanly(spark, data_root, scratch_dir):
+    from cohort_analytics.plans import pipeline
+    from cohort_analytics.sources import current_export
+
+    source = os.path.join(data_root, "sf0.001")
+    partial = os.path.join(scratch_dir, "tables")
+    os.makedirs(partial)
+    # Only the roster is present, so the survey merge fails.
+    os.symlink(os.path.join(source, "loss_roster.parquet"), os.path.join(partial, "loss_roster.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    report = pipeline.run_jobs(spark, partial, out)
+    assert [(j, s) for j, _, s, _ in report] == [("loss_profile", "succeeded"), ("survey_merge", "failed"),
+                                                 ("address_audit", "not_run"), ("records_attrition", "not_run")]
+    assert [n for *_, n in report] == [spark.read.parquet(f"{source}/loss_roster.parquet").count(), None, None, None]
+    pipeline.run_jobs(spark, partial, out)
+    again = spark.read.options(header="true", multiLine="true", escape='"').csv(
+        current_export(spark, f"{out}/loss_profile/loss_roster_enriched"))
+    assert again.count() == report[0][3]
