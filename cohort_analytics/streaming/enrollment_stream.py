@@ -16,9 +16,12 @@ nor double-counts a record:
 * the watermarked job closes daily windows once a lateness bound passes and
   drops records arriving after that.
 
-Every job here runs the stream with ``availableNow``: it processes all
-records present, then stops, so it can run as a scheduled job; the same code
-runs continuously with a processing-time trigger.
+By default a job runs its streams with ``availableNow``: it processes all
+records present, stops, and returns the current result table, so it can run
+as a scheduled job.  Given ``processing_time`` (for example "1 minute") it
+instead starts the streams continuously and returns their
+``StreamingQuery`` handles; ``read_*`` functions give the current result at
+any time.
 """
 
 from __future__ import annotations
@@ -60,10 +63,14 @@ def enrollment_stream(spark: SparkSession, source_dir: str, files_per_batch: int
             .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
 
-def _run(writer, root: str, name: str) -> None:
-    query = (writer.option("checkpointLocation", f"{root}/checkpoints/{name}")
-             .trigger(availableNow=True).start())
+def _run(writer, root: str, name: str, processing_time: str | None = None):
+    """Start one stream; without ``processing_time`` run it to completion."""
+    writer = writer.option("checkpointLocation", f"{root}/checkpoints/{name}")
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def _versioned_sink(table_root: str):
@@ -79,7 +86,7 @@ def _latest(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
 
 # Running registration and distinct-student counts per term ------------------
 
-def term_counts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def term_counts(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
     """Run the term-count streams to completion and return the current counts.
 
     Registrations are a per-term count; distinct students come from a
@@ -92,14 +99,14 @@ def term_counts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
             .withColumn("label", term_label(F.col("term")))
             .filter(F.col("label").isNotNull()))
     regs = rows.groupBy(F.col("label").alias("term")).agg(F.count(F.lit(1)).alias("registrations"))
-    _run(regs.writeStream.outputMode("complete").foreachBatch(_versioned_sink(f"{root}/registrations")),
-         root, "registrations")
+    q1 = _run(regs.writeStream.outputMode("complete").foreachBatch(_versioned_sink(f"{root}/registrations")),
+              root, "registrations", processing_time)
     students = (rows.filter(F.col("student_id").isNotNull()).select(F.col("label").alias("term"), "student_id")
                 .dropDuplicates(["term", "student_id"])
                 .groupBy("term").agg(F.count(F.lit(1)).alias("students")))
-    _run(students.writeStream.outputMode("complete").foreachBatch(_versioned_sink(f"{root}/students")),
-         root, "students")
-    return read_term_counts(spark, root)
+    q2 = _run(students.writeStream.outputMode("complete").foreachBatch(_versioned_sink(f"{root}/students")),
+              root, "students", processing_time)
+    return [q1, q2] if processing_time else read_term_counts(spark, root)
 
 
 def read_term_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +118,7 @@ def read_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Records per UTC day of recording and flag -----------------------------------
 
-def daily_windows(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def daily_windows(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
     """Tumbling one-day windows of recorded_at per normalised flag; late
     records still count (no watermark: the window state is kept)."""
     stream = enrollment_stream(spark, source_dir)
@@ -120,20 +127,30 @@ def daily_windows(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "flag", "rows")
-    _run(out.writeStream.outputMode("complete").foreachBatch(_versioned_sink(f"{root}/daily")), root, "daily")
+    q = _run(out.writeStream.outputMode("complete").foreachBatch(_versioned_sink(f"{root}/daily")), root,
+             "daily", processing_time)
+    return [q] if processing_time else read_daily_windows(spark, root)
+
+
+def read_daily_windows(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, f"{root}/daily",
                    "window_start timestamp_ntz, window_end timestamp_ntz, flag string, rows long")
 
 
 # Exact re-sends dropped -------------------------------------------------------
 
-def dedupe(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def dedupe(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
     """Each distinct record (all six columns, NULL equal to NULL) once, appended
     to a Parquet sink whose commit log makes a restart emit nothing twice."""
     stream = enrollment_stream(spark, source_dir).dropDuplicates(COLUMNS)
     sink = f"{root}/distinct_records"
-    _run(stream.writeStream.outputMode("append").format("parquet").option("path", sink), root, "dedupe")
-    return spark.read.schema(ENROLLMENT_SCHEMA).parquet(sink)
+    q = _run(stream.writeStream.outputMode("append").format("parquet").option("path", sink), root, "dedupe",
+             processing_time)
+    return [q] if processing_time else read_distinct_records(spark, root)
+
+
+def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(ENROLLMENT_SCHEMA).parquet(f"{root}/distinct_records")
 
 
 # Current state per enrollment id ------------------------------------------------
@@ -151,20 +168,24 @@ def _upsert_batch(table_root: str):
     return merge
 
 
-def upsert(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def upsert(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
     """Merge each micro-batch into the current-state table keyed by
     enrollment_id: new ids are inserted, a row is replaced only by a later
     recorded_at."""
     table = f"{root}/current"
     stream = enrollment_stream(spark, source_dir).filter(F.col("enrollment_id").isNotNull())
-    _run(stream.writeStream.foreachBatch(_upsert_batch(table)), root, "upsert")
-    return read_latest(spark, table, schema=ENROLLMENT_SCHEMA)
+    q = _run(stream.writeStream.foreachBatch(_upsert_batch(table)), root, "upsert", processing_time)
+    return [q] if processing_time else read_current(spark, root)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    return read_latest(spark, f"{root}/current", schema=ENROLLMENT_SCHEMA)
 
 
 # Daily registrations closed by a watermark -------------------------------------
 
 def watermark_windows(spark: SparkSession, source_dir: str, root: str,
-                      lateness: str = "3 days") -> DataFrame:
+                      lateness: str = "3 days", processing_time: str | None = None):
     """Daily registration counts emitted once ``lateness`` has passed beyond a
     day's end; records arriving after their day was emitted are dropped, so
     the state holds only the open days.
@@ -184,15 +205,22 @@ def watermark_windows(spark: SparkSession, source_dir: str, root: str,
     out = counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "registrations", "rows")
     sink = f"{root}/closed_days"
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), root, "watermark")
-    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, registrations long, rows long") \
-        .parquet(sink)
+    q = _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), root, "watermark",
+             processing_time)
+    return [q] if processing_time else read_closed_days(spark, root)
+
+
+def read_closed_days(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(
+        "window_start timestamp_ntz, window_end timestamp_ntz, registrations long, rows long"
+    ).parquet(f"{root}/closed_days")
 
 
 # Live fall-to-spring attrition list ---------------------------------------------
 
 def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame, root: str,
-                      fall: str = "Fall 2025", spring: str = "Spring 2026") -> DataFrame:
+                      fall: str = "Fall 2025", spring: str = "Spring 2026",
+                      processing_time: str | None = None):
     """Keep the fall-to-spring attrition list current as registrations arrive.
 
     Each micro-batch appends (idempotently, by batch id) the fall
@@ -210,9 +238,11 @@ def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame,
                          "state_residence", "athlete_flag",
                          integral_value(F.col("credits_enrolled")).alias("credits_enrolled")))
     returned = stream.filter(F.col("term") == F.lit(spring)).select("student_id")
-    _run(fall_rows.writeStream.foreachBatch(_versioned_sink(f"{root}/fall_rows")), root, "fall_rows")
-    _run(returned.writeStream.foreachBatch(_dedup_batch_sink(f"{root}/returned")), root, "returned")
-    return read_attrition_list(spark, root)
+    q1 = _run(fall_rows.writeStream.foreachBatch(_versioned_sink(f"{root}/fall_rows")), root, "fall_rows",
+              processing_time)
+    q2 = _run(returned.writeStream.foreachBatch(_dedup_batch_sink(f"{root}/returned")), root, "returned",
+              processing_time)
+    return [q1, q2] if processing_time else read_attrition_list(spark, root)
 
 
 def _dedup_batch_sink(table_root: str):
