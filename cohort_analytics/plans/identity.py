@@ -33,3 +33,24 @@ def clusters(students: DataFrame, addresses: DataFrame) -> DataFrame:
 def duplicate_student_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters(read_table(spark, tables_dir, "students"),
                     read_table(spark, tables_dir, "student_addresses"))
+
+
+def _norm(col: str) -> str:
+    return (f"NULLIF(lower(regexp_replace(regexp_replace({col}, '\\s+', ' ', 'g'), "
+            f"'^\\s+|\\s+$', '', 'g')), '')")
+
+
+# Reference SQL (DuckDB dialect): reachability over links, smallest id per
+# component.  It pairs every two members of a group, which is fine for the
+# small linked sets it checks but is not how the job scales.
+DUPLICATE_STUDENT_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+k AS (SELECT student_id AS id, {_norm('first_name')} AS a, {_norm('last_name')} AS b, {_norm('entry_term')} AS c
+      FROM students WHERE student_id IS NOT NULL),
+ad AS (SELECT Student_ID AS id, {_norm('Full_Address')} AS a FROM student_addresses WHERE Student_ID IS NOT NULL),
+e AS (SELECT x.id AS s, y.id AS d FROM k x JOIN k y ON x.a = y.a AND x.b = y.b AND x.c = y.c AND x.id <> y.id
+      UNION SELECT x.id, y.id FROM ad x JOIN ad y ON x.a = y.a AND x.id <> y.id),
+r(s, d) AS (SELECT s, d FROM e UNION SELECT r.s, e.d FROM r JOIN e ON r.d = e.s)
+SELECT s AS student_id, least(min(d), s) AS cluster_id, CAST(count(DISTINCT d) AS BIGINT) AS cluster_size
+FROM r GROUP BY s
+"""
