@@ -185,31 +185,43 @@ def outcomes_table(frames: dict[str, DataFrame], hot_rows: int = HOT_KEY_ROWS,
     """
     norm = normalized_surveys(frames)
     counts = ["om_rows", "gr_rows", "gr200_rows", "ef_rows"]
-    fan = key_fanout(frames) if fan is None else fan
+    fan = key_fanout(frames) if fan is None else fan.filter(F.col("hd_rows") > 0)
     flagged = hot_keys(fan, KEY, counts, hot_rows, extra=counts)
     hot = [[r[KEY] for r in flagged if r[c] >= hot_rows] for c in counts]
     return merge_surveys(norm[DIRECTORY.name], [norm[s.name] for s in SIDES], hot)
 
 
-def key_fanout(frames: dict[str, DataFrame]) -> DataFrame:
-    """Rows per UNITID in each normalised result and in the merged table.
+TAGS = {"hd_survey": "hd", "om_survey": "om", "gr_survey": "gr", "gr200_survey": "gr200", "ef_survey": "ef"}
+
+
+def key_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """Per UNITID (as text, NULL as 'nan'): rows read and rows kept by each
+    normalised result, and its row count in the merged table.
 
-    One union of the five keys and one aggregation: the merged row count of a
-    directory key is hd_rows times max(1, rows) of every other side.
+    One union of the five keys and one aggregation: the merged row count of
+    a key is hd_rows times max(1, rows) of every other side.  Summed over
+    keys the counts give the manifest; keys with hd_rows > 0 give the merge
+    fan-out.
     """
-    norm = normalized_surveys(frames)
-    tags = {"hd_survey": "hd", "om_survey": "om", "gr_survey": "gr",
-            "gr200_survey": "gr200", "ef_survey": "ef"}
     keys = reduce(DataFrame.unionByName, [
-        norm[name].select(KEY, F.lit(tag).alias("src")) for name, tag in tags.items()
-    ])
-    counts = keys.groupBy(KEY).agg(*[
-        F.count_if(F.col("src") == tag).alias(f"{tag}_rows") for tag in tags.values()
+        frames[spec.name].select(key_text(F.col(KEY)).alias(KEY), F.lit(TAGS[spec.name]).alias("src"),
+                                 keep_condition(frames[spec.name], spec).alias("kept"))
+        for spec in (DIRECTORY,) + SIDES
     ])
+    aggs = []
+    for tag in TAGS.values():
+        aggs.append(F.count_if(F.col("src") == tag).alias(f"{tag}_read"))
+        aggs.append(F.count_if((F.col("src") == tag) & F.col("kept")).alias(f"{tag}_rows"))
+    counts = keys.groupBy(KEY).agg(*aggs)
     merged = F.col("hd_rows")
     for tag in ("om", "gr", "gr200", "ef"):
         merged = merged * F.greatest(F.lit(1).cast("long"), F.col(f"{tag}_rows"))
-    return counts.filter(F.col("hd_rows") > 0).withColumn("merged_rows", merged)
+    return counts.withColumn("merged_rows", merged)
+
+
+def key_fanout(frames: dict[str, DataFrame]) -> DataFrame:
+    """Rows per directory UNITID in each normalised result and in the merge."""
+    return key_counts(frames).filter(F.col("hd_rows") > 0)
 
 
 # Free-text description of each manifest row.
@@ -224,25 +236,21 @@ MANIFEST_NOTES = {
 }
 
 
-def manifest(frames: dict[str, DataFrame], fan: DataFrame | None = None) -> DataFrame:
-    """Rows read and kept per extract, and rows of the merged table (from
-    the per-key counts ``fan``, computed here when not given)."""
-    notes = MANIFEST_NOTES
-    parts = []
-    for spec in (DIRECTORY,) + SIDES:
-        df = frames[spec.name]
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(keep_condition(df, spec)).alias("rows_kept"),
-        ).select(F.lit(spec.name).alias("source"), "rows_read", "rows_kept",
-                 F.lit(notes[spec.name]).alias("notes")))
-    fan = key_fanout(frames) if fan is None else fan
-    merged = fan.agg(F.coalesce(F.sum("merged_rows"), F.lit(0)).cast("long").alias("n"))
-    parts.append(merged.select(
-        F.lit("institution_outcomes").alias("source"), F.col("n").alias("rows_read"),
-        F.col("n").alias("rows_kept"),
-        F.lit(MANIFEST_NOTES["institution_outcomes"]).alias("notes")))
-    return reduce(DataFrame.unionByName, parts)
+def manifest(frames: dict[str, DataFrame], counts: DataFrame | None = None) -> DataFrame:
+    """Rows read and kept per extract, and rows of the merged table, summed
+    from the per-key counts (computed here when not given)."""
+    counts = key_counts(frames) if counts is None else counts
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+            for tag in TAGS.values() for c in (f"{tag}_read", f"{tag}_rows")]
+    sums.append(F.coalesce(F.sum("merged_rows"), F.lit(0)).cast("long").alias("merged_rows"))
+    total = counts.agg(*sums)
+    rows = [F.struct(F.lit(name).alias("source"), F.col(f"{tag}_read").alias("rows_read"),
+                     F.col(f"{tag}_rows").alias("rows_kept"), F.lit(MANIFEST_NOTES[name]).alias("notes"))
+            for name, tag in TAGS.items()]
+    rows.append(F.struct(F.lit("institution_outcomes").alias("source"), F.col("merged_rows").alias("rows_read"),
+                         F.col("merged_rows").alias("rows_kept"),
+                         F.lit(MANIFEST_NOTES["institution_outcomes"]).alias("notes")))
+    return total.select(F.explode(F.array(*rows)).alias("m")).select("m.*")
 
 
 def completion_rate(awards: Column, no_award: Column) -> Column:
@@ -318,9 +326,9 @@ def export_outcomes(frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
     they are computed once and checkpointed to the shared folder.
     """
     shared_dir(next(iter(frames.values())).sparkSession)
-    fan = key_fanout(frames).checkpoint()
-    merged = export_once(outcomes_table(frames, fan=fan), f"{out_dir}/institution_outcomes")
-    write_csv(manifest(frames, fan), f"{out_dir}/survey_manifest", single_file=True)
+    counts = key_counts(frames).checkpoint()
+    merged = export_once(outcomes_table(frames, fan=counts), f"{out_dir}/institution_outcomes")
+    write_csv(manifest(frames, counts), f"{out_dir}/survey_manifest", single_file=True)
     return merged
 
 
@@ -353,8 +361,7 @@ def retention_completion_fit(spark: SparkSession, tables_dir: str, cohort: str =
 def survey_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the five surveys report each institution id."""
     frames = read_surveys(spark, tables_dir)
-    tags = {"hd_survey": "hd", "om_survey": "om", "gr_survey": "gr",
-            "gr200_survey": "gr200", "ef_survey": "ef"}
+    tags = TAGS
     keyed = []
     for name, tag in tags.items():
         df = frames[name]
