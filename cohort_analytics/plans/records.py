@@ -47,6 +47,8 @@ REQUIRED = {
 }
 FLAGS = {"students": "athlete_flag", "enrollments": "registered_flag"}
 REFERENCING = ("enrollments", "degrees")
+# Loaded enrollments are partitioned by term text, so term filters prune files.
+PARTITIONS = {"enrollments": ["term"]}
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_id", "term", "credits_enrolled",
                       "registered_flag", "recorded_at"]
 
@@ -116,7 +118,7 @@ def load_validated(tables: dict[str, DataFrame], root: str) -> list[tuple[str, s
     report = [(r.table_name, r.rule, int(r.violations)) for r in violation_counts(tables).collect()]
     if any(n for _, _, n in report):
         raise ValidationFailed(report)
-    write_table_set(conformed(tables), root)
+    write_table_set(conformed(tables), root, partition_by=PARTITIONS)
     return report
 
 

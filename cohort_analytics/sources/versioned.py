@@ -14,7 +14,10 @@ left to the storage's own policies.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "version="
 
@@ -98,18 +101,25 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
 SET_MARKER = "_tables/_SUCCESS"
 
 
-def write_table_set(frames: dict[str, DataFrame], root: str) -> int:
+def write_table_set(frames: dict[str, DataFrame], root: str,
+                    partition_by: dict[str, list[str]] | None = None) -> int:
     """Write several tables as one new version: ``version=<n>/<name>``.
 
-    A small index table naming the members is written last; its commit marks
-    the whole set complete, so readers never pair tables of different loads.
+    ``partition_by`` names partition columns per table, so filters on them
+    prune files.  A small index of the members and their schemas is written
+    last; its commit marks the whole set complete, so readers never
+    pair tables of different loads.
     """
     spark = next(iter(frames.values())).sparkSession
     version = next_version(spark, root)
     base = version_path(root, version)
     for name, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
-    spark.createDataFrame([(n,) for n in frames], "table_name string").coalesce(1) \
+        writer = df.write.mode("errorifexists")
+        if partition_by and partition_by.get(name):
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(f"{base}/{name}")
+    index = [(n, df.schema.json()) for n, df in frames.items()]
+    spark.createDataFrame(index, "table_name string, schema string").coalesce(1) \
         .write.mode("errorifexists").parquet(f"{base}/_tables")
     return version
 
@@ -120,5 +130,11 @@ def read_table_set(spark: SparkSession, root: str) -> dict[str, DataFrame] | Non
     if latest is None:
         return None
     base = version_path(root, latest)
-    names = [r.table_name for r in spark.read.parquet(f"{base}/_tables").collect()]
-    return {n: spark.read.parquet(f"{base}/{n}") for n in names}
+    out = {}
+    for row in spark.read.parquet(f"{base}/_tables").collect():
+        # The stored schema keeps column order and types, partition columns
+        # included (their values are not re-inferred from folder names).
+        schema = StructType.fromJson(json.loads(row.schema))
+        out[row.table_name] = (spark.read.schema(schema).parquet(f"{base}/{row.table_name}")
+                               .select(*schema.fieldNames()))
+    return out

@@ -160,3 +160,17 @@ def test_runner_stops_at_the_first_failure_and_reruns_cleanly(spark, data_root,
     again = spark.read.options(header="true", multiLine="true", escape='"').csv(
         current_export(spark, f"{out}/loss_profile/loss_roster_enriched"))
     assert again.count() == report[0][3]
+
+
+def test_loaded_enrollments_are_partitioned_by_term_and_pruned(spark, scratch_dir):
+    from cohort_analytics.plans import attrition
+
+    records.load_validated(clean_tables(spark), scratch_dir)
+    loaded = records.loaded_records(spark, scratch_dir)
+    assert loaded["enrollments"].columns == ["enrollment_id", "student_id", "term", "credits_enrolled",
+                                             "registered_flag", "recorded_at"]
+    assert dict(loaded["enrollments"].dtypes)["term"] == "string"
+    result = attrition.attrition_list(loaded["students"], loaded["enrollments"])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(term" in plan
+    assert result.count() == 1
