@@ -3,7 +3,9 @@
 Examples are (student, fall term F = 'Fall Y') pairs with a counting
 registration in F, for every fall whose following spring occurs in the
 enrollments.  Features use the students row and registrations up to and
-including F only (never later terms, the loss roster or degrees).  A
+including F only (never later terms, the loss roster or degrees), and only
+what is known a month into F: credits and rows of F, earlier terms, the
+preceding spring and summer, and whether F's registration was recorded late.  A
 gradient-boosted tree model from Spark ML is trained on falls before the
 scoring fall and scores the scoring fall; all feature engineering is
 DataFrame aggregation, and training is distributed by Spark ML.
@@ -71,7 +73,10 @@ def examples(students: DataFrame, enrollments: DataFrame,
          .join(flag_n, ["student_id", "fall"], "left"))
     year = F.floor(F.col("fall") / 2).cast("int")
     term_start = F.make_date(year, F.lit(8), F.lit(25))
-    lead_days = F.datediff(F.col("first_recorded").cast("date"), term_start)
+    # Days from the fall's start to its first registration record, capped at
+    # 31: by a month into the term a later record is known to be late, so
+    # the feature never depends on anything after the fall.
+    lead_days = F.least(F.datediff(F.col("first_recorded").cast("date"), term_start), F.lit(31))
     return j.select(
         "student_id",
         F.concat(F.lit("Fall "), year.cast("string")).alias("fall_term"),
