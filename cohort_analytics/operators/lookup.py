@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every executor; beyond it the planner shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup broadcast to every executor (narrow key/value rows, tens of
+# megabytes at most); beyond it the planner shuffles.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def majority_lookup(weights: DataFrame, key: str = "zip", value: str = "state",

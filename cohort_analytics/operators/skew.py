@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_analytics.operators.lookup import BROADCAST_MAX_ROWS
-
 # Rows per key above which a key is handled apart.
 HOT_KEY_ROWS = 1_000_000
 # At most this many keys are handled apart (the rest join normally).
 MAX_HOT_KEYS = 1_000
+# Largest number of left rows broadcast for the hot keys (rows may be wide).
+HOT_BROADCAST_MAX_ROWS = 100_000
 
 
 def hot_keys(key_counts: DataFrame, key: str, count_cols: list[str],
@@ -40,7 +40,7 @@ def hot_keys(key_counts: DataFrame, key: str, count_cols: list[str],
 
 
 def left_join_split(left: DataFrame, right: DataFrame, key: str, hot: list,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = HOT_BROADCAST_MAX_ROWS) -> DataFrame:
     """``left.join(right, key, 'left')`` with the ``hot`` keys joined apart.
 
     Every hot key must occur in ``right`` (so an inner join loses no left
