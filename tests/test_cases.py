@@ -83,3 +83,19 @@ def test_attrition_cases(spark):
     kept = sorted(r.student_id for r in attrition.exclude_graduates(
         attrition.attrition_list(students, enrollments), degrees).collect())
     assert kept == ["b", "c", "d", "f", "f"]
+
+
+def test_transitions_ignore_students_entering_after_the_last_term(spark):
+    from cohort_analytics.plans import progression
+
+    # Made-up students: one entering after every recorded term.
+    students = spark.createDataFrame([("a", "Fall 2025"), ("z", "Fall 2030")], "student_id string, entry_term string")
+    when = dt.datetime(2025, 8, 1)
+    enrollments = spark.createDataFrame(
+        [("e1", "a", "Fall 2025", "12", "Y", when), ("e2", "a", "Spring 2026", "12", "N", when)],
+        "enrollment_id string, student_id string, term string, credits_enrolled string, "
+        "registered_flag string, recorded_at timestamp_ntz")
+    degrees = spark.createDataFrame([], "degree_id string, student_id string, grad_term string, degree_awarded string")
+    got = {(r.from_status, r.to_status): r.pairs
+           for r in progression.status_transitions(students, enrollments, degrees).collect()}
+    assert got == {("registered", "away"): 1}
