@@ -174,3 +174,17 @@ def test_loaded_enrollments_are_partitioned_by_term_and_pruned(spark, scratch_di
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(term" in plan
     assert result.count() == 1
+
+
+def test_survey_merge_from_csv_extracts_matches_the_table_merge(spark, data_root, scratch_dir):
+    from cohort_analytics.functions import normalize_missing
+    from cohort_analytics.plans import surveys
+
+    frames = surveys.read_surveys(spark, os.path.join(data_root, "sf0.001"))
+    for name, df in frames.items():
+        write_csv(df, os.path.join(scratch_dir, "csv", name))
+    got = surveys.institution_outcomes_from_csv(spark, os.path.join(scratch_dir, "csv"),
+                                                os.path.join(scratch_dir, "out"))
+    want = surveys.outcomes_table({n: normalize_missing(df) for n, df in frames.items()})
+    assert got.columns == want.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
