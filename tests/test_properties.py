@@ -235,3 +235,23 @@ def test_missing_token_normalize_is_idempotent(spark, data_root):
     once = addresses.missing_token_normalize(spark, os.path.join(data_root, "odd"))
     twice = normalize_missing(once)
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_merged_measures_are_never_null(spark, data_root):
+    merged = surveys.outcomes_table(surveys.read_surveys(spark, os.path.join(data_root, "odd")))
+    measures = [c for c, t in merged.dtypes if t in ("bigint", "double")]
+    assert len(measures) == 27
+    row = merged.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in measures]).first()
+    assert all(v == 0 for v in row)
+
+
+def test_anti_and_semi_joins_partition_the_fall_registrations(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    e = spark.read.parquet(f"{d}/enrollments.parquet")
+    fall = e.filter((F.col("term") == "Fall 2025") & (F.col("registered_flag") == "Y"))
+    back = e.filter((F.col("term") == "Spring 2026") & (F.col("registered_flag") == "Y")).select("student_id").distinct()
+    away = fall.join(back, "student_id", "left_anti").count()
+    returned = fall.join(back, "student_id", "left_semi").count()
+    with_id = fall.filter(F.col("student_id").isNotNull()).count()
+    assert away + returned == fall.count()
+    assert returned <= with_id
