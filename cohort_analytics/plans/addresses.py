@@ -21,7 +21,7 @@ from cohort_analytics.functions import (
 )
 from cohort_analytics.operators.lookup import lookup_with_default, majority_lookup
 from cohort_analytics.operators.sample import stratified_sample
-from cohort_analytics.plans.sqltext import MISSING_SQL_LIST
+from cohort_analytics.plans.sqltext import null_if_missing_sql
 from cohort_analytics.session import data_tag, job_dir
 from cohort_analytics.sources import export_once, read_table
 
@@ -157,16 +157,13 @@ FROM r WHERE rn = 1
 """
 
 
-def _nm(c):
-    return f"CASE WHEN {c} IN ({MISSING_SQL_LIST}) THEN NULL ELSE {c} END"
-
 
 _ZIP_RE = r"(^|[^\p{L}\p{Nd}_])(\p{Nd}{5})([^\p{L}\p{Nd}_]|$)"
 _STATE_RE = r"(^|[^\p{L}\p{Nd}_])([A-Z]{2})([^\p{L}\p{Nd}_]|$)"
 
 ADDRESS_STATE_AUDIT_SQL = f"""
-WITH a AS (SELECT {_nm('Student_ID')} AS Student_ID, {_nm('Full_Address')} AS Full_Address,
-                  {_nm('ZIP_Code')} AS ZIP_Code, {_nm('Recorded_State')} AS Recorded_State
+WITH a AS (SELECT {null_if_missing_sql('Student_ID')} AS Student_ID, {null_if_missing_sql('Full_Address')} AS Full_Address,
+                  {null_if_missing_sql('ZIP_Code')} AS ZIP_Code, {null_if_missing_sql('Recorded_State')} AS Recorded_State
            FROM student_addresses),
 b AS (SELECT *, COALESCE(regexp_extract(Full_Address, '{_ZIP_RE}', 2), '') AS ZIP_From_Address FROM a),
 c AS (SELECT *, COALESCE(ZIP_Code, ZIP_From_Address) AS ZIP_Effective FROM b),
@@ -178,8 +175,8 @@ FROM c LEFT JOIN l
 """
 
 MISSING_TOKEN_NORMALIZE_SQL = f"""
-SELECT {_nm('Student_ID')} AS Student_ID, {_nm('Full_Address')} AS Full_Address,
-       {_nm('ZIP_Code')} AS ZIP_Code, {_nm('Recorded_State')} AS Recorded_State
+SELECT {null_if_missing_sql('Student_ID')} AS Student_ID, {null_if_missing_sql('Full_Address')} AS Full_Address,
+       {null_if_missing_sql('ZIP_Code')} AS ZIP_Code, {null_if_missing_sql('Recorded_State')} AS Recorded_State
 FROM student_addresses
 """
 

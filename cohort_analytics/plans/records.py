@@ -28,7 +28,7 @@ from cohort_analytics.operators.constraints import (
     union_all,
 )
 from cohort_analytics.operators.dedupe import latest_per_key
-from cohort_analytics.plans.sqltext import INTEGRAL_RE, MISSING_SQL_LIST, integral_sql
+from cohort_analytics.plans.sqltext import INTEGRAL_RE, integral_sql, null_if_missing_sql
 from cohort_analytics.session import data_tag, job_dir
 from cohort_analytics.sources import read_table
 from cohort_analytics.sources.versioned import (
@@ -250,9 +250,6 @@ def graduates_without_enrollment(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Reference SQL (DuckDB dialect). ------------------------------------------
 
-def _nm(c):
-    return f"CASE WHEN {c} IN ({MISSING_SQL_LIST}) THEN NULL ELSE {c} END"
-
 
 CHECK_PRIMARY_KEY_SQL = """
 SELECT 'students' AS table_name, student_id AS key_value, count(*) AS rows FROM students
@@ -264,12 +261,12 @@ WHERE degree_id IS NOT NULL GROUP BY degree_id HAVING count(*) > 1
 """
 
 CHECK_NOT_NULL_SQL = "\nUNION ALL ".join(
-    f"SELECT '{t}' AS table_name, {_nm(KEYS[t])} AS key_value, '{c}' AS column_name FROM {t} WHERE {_nm(c)} IS NULL"
+    f"SELECT '{t}' AS table_name, {null_if_missing_sql(KEYS[t])} AS key_value, '{c}' AS column_name FROM {t} WHERE {null_if_missing_sql(c)} IS NULL"
     for t in KEYS for c in REQUIRED[t])
 
 CHECK_DOMAIN_SQL = "\nUNION ALL ".join(
     f"SELECT '{t}' AS table_name, {KEYS[t]} AS key_value, '{f}' AS column_name, {f} AS value FROM {t} "
-    f"WHERE {_nm(f)} IS NOT NULL AND {f} NOT IN ('Y', 'N')"
+    f"WHERE {null_if_missing_sql(f)} IS NOT NULL AND {f} NOT IN ('Y', 'N')"
     for t, f in FLAGS.items())
 
 CHECK_FOREIGN_KEY_SQL = "\nUNION ALL ".join(
@@ -279,19 +276,19 @@ CHECK_FOREIGN_KEY_SQL = "\nUNION ALL ".join(
 
 CONFORM_CREDITS_SQL = f"""
 SELECT enrollment_id, credits_enrolled AS credits_text,
-       CASE WHEN {_nm('credits_enrolled')} IS NOT NULL THEN {integral_sql('credits_enrolled')} END AS credits_enrolled,
-       CASE WHEN {_nm('credits_enrolled')} IS NULL THEN true
+       CASE WHEN {null_if_missing_sql('credits_enrolled')} IS NOT NULL THEN {integral_sql('credits_enrolled')} END AS credits_enrolled,
+       CASE WHEN {null_if_missing_sql('credits_enrolled')} IS NULL THEN true
             ELSE regexp_matches(credits_enrolled, '{INTEGRAL_RE}') END AS conforms
 FROM enrollments
 """
 
 VALIDATED_LOAD_SQL = f"""
-WITH s AS (SELECT {_nm('student_id')} AS student_id, {_nm('first_name')} AS first_name,
-                  {_nm('last_name')} AS last_name, {_nm('entry_term')} AS entry_term,
-                  {_nm('athlete_flag')} AS athlete_flag FROM students),
-e AS (SELECT {_nm('enrollment_id')} AS enrollment_id, {_nm('student_id')} AS student_id, {_nm('term')} AS term,
-             {_nm('registered_flag')} AS registered_flag, {_nm('credits_enrolled')} AS credits FROM enrollments),
-d AS (SELECT {_nm('degree_id')} AS degree_id, {_nm('student_id')} AS student_id FROM degrees)
+WITH s AS (SELECT {null_if_missing_sql('student_id')} AS student_id, {null_if_missing_sql('first_name')} AS first_name,
+                  {null_if_missing_sql('last_name')} AS last_name, {null_if_missing_sql('entry_term')} AS entry_term,
+                  {null_if_missing_sql('athlete_flag')} AS athlete_flag FROM students),
+e AS (SELECT {null_if_missing_sql('enrollment_id')} AS enrollment_id, {null_if_missing_sql('student_id')} AS student_id, {null_if_missing_sql('term')} AS term,
+             {null_if_missing_sql('registered_flag')} AS registered_flag, {null_if_missing_sql('credits_enrolled')} AS credits FROM enrollments),
+d AS (SELECT {null_if_missing_sql('degree_id')} AS degree_id, {null_if_missing_sql('student_id')} AS student_id FROM degrees)
 SELECT 'students' AS table_name, 'primary_key' AS rule, count(student_id) - count(DISTINCT student_id) AS violations FROM s
 UNION ALL SELECT 'students', 'not_null', count(*) FILTER (WHERE first_name IS NULL OR last_name IS NULL OR entry_term IS NULL) FROM s
 UNION ALL SELECT 'students', 'domain', count(*) FILTER (WHERE athlete_flag IS NOT NULL AND athlete_flag NOT IN ('Y', 'N')) FROM s
@@ -306,11 +303,11 @@ UNION ALL SELECT 'degrees', 'foreign_key', count(*) FILTER (WHERE student_id IS
 """
 
 _Q_REASON = f"""CASE
-  WHEN {_nm('e.enrollment_id')} IS NULL THEN 'missing_id'
-  WHEN {_nm('e.student_id')} IS NULL OR {_nm('e.term')} IS NULL THEN 'missing_value'
-  WHEN NOT EXISTS (SELECT 1 FROM students s WHERE s.student_id = {_nm('e.student_id')}) THEN 'unknown_student'
-  WHEN {_nm('e.registered_flag')} IS NOT NULL AND e.registered_flag NOT IN ('Y', 'N') THEN 'bad_flag'
-  WHEN {_nm('e.credits_enrolled')} IS NOT NULL AND NOT regexp_matches(e.credits_enrolled, '{INTEGRAL_RE}') THEN 'bad_credits'
+  WHEN {null_if_missing_sql('e.enrollment_id')} IS NULL THEN 'missing_id'
+  WHEN {null_if_missing_sql('e.student_id')} IS NULL OR {null_if_missing_sql('e.term')} IS NULL THEN 'missing_value'
+  WHEN NOT EXISTS (SELECT 1 FROM students s WHERE s.student_id = {null_if_missing_sql('e.student_id')}) THEN 'unknown_student'
+  WHEN {null_if_missing_sql('e.registered_flag')} IS NOT NULL AND e.registered_flag NOT IN ('Y', 'N') THEN 'bad_flag'
+  WHEN {null_if_missing_sql('e.credits_enrolled')} IS NOT NULL AND NOT regexp_matches(e.credits_enrolled, '{INTEGRAL_RE}') THEN 'bad_credits'
 END"""
 
 ENROLLMENT_QUARANTINE_SQL = f"""
