@@ -49,15 +49,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         parent = labels.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = (labels.join(parent, F.col("label") == F.col("_p"), "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")))
+                  .select("node", F.col("label").alias("_old"),
+                          F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")))
         neigh = (both.join(jumped.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst")
                  .groupBy(F.col("src").alias("node")).agg(F.min("_nl").alias("_nl")))
+        # The previous label rides along, so convergence is a filter on the
+        # saved rows rather than another join.
         new = (jumped.join(neigh, "node", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"))
+               .select("node", "_old",
+                       F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"))
                .checkpoint())
-        changed = (new.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
+        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
