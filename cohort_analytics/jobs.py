@@ -69,6 +69,7 @@ JOBS = {
     "term_attrition_all_falls": attrition.term_attrition_all_falls,
     "attrition_excluding_graduates": attrition.attrition_excluding_graduates,
     "attrition_rate_by_group": progression.attrition_rate_by_group,
+    "credit_load_persistence": progression.credit_load_persistence,
     "cohort_persistence": progression.cohort_persistence,
     "stop_out_spells": progression.stop_out_spells,
     "term_label_normalize": progression.term_label_normalize,
