@@ -188,3 +188,23 @@ def test_survey_merge_from_csv_extracts_matches_the_table_merge(spark, data_root
     want = surveys.outcomes_table({n: normalize_missing(df) for n, df in frames.items()})
     assert got.columns == want.columns
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_new_versions_never_land_on_unfinished_folders(spark, scratch_dir):
+    from cohort_analytics.sources.versioned import committed_versions
+
+    os.makedirs(version_path(scratch_dir, 0))  # an unfinished earlier write
+    first = write_version(spark.createDataFrame([(1,)], "x int"), scratch_dir)
+    second = write_version(spark.createDataFrame([(2,)], "x int"), scratch_dir)
+    assert (first, second) == (1, 2)
+    assert committed_versions(spark, scratch_dir) == [1, 2]
+    assert [r.x for r in read_latest(spark, scratch_dir).collect()] == [2]
+
+
+def test_current_export_is_the_latest_committed_one(spark, scratch_dir):
+    from cohort_analytics.sources import current_export
+
+    first = write_csv(spark.createDataFrame([("a",)], "v string"), scratch_dir)
+    second = write_csv(spark.createDataFrame([("b",)], "v string"), scratch_dir)
+    assert first != second and current_export(spark, scratch_dir) == second
+    assert [r.v for r in read_csv_text(spark, current_export(spark, scratch_dir)).collect()] == ["b"]
