@@ -244,6 +244,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def without_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one
+    with the smallest doc_id, once if its row is repeated."""
+    groups = near_duplicates(docs, size, percent)
+    dropped = saved(groups.filter("not kept").select("doc_id").distinct())
+    repeated = saved(groups.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    once = join_bounded(docs, saved(dropped.union(repeated)), ["doc_id"], "left_anti")
+    return once.union(join_bounded(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, 85 per cent."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size=3, percent=85)
