@@ -58,8 +58,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         F.when(again, F.concat(
             F.lit("WARC-Refers-To: "), urn("first"),
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"))).otherwise(""),
-        F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", ""),
-        F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
+        F.lit("WARC-Target-URI: <"), F.regexp_replace("url", r"[\r\n]", ""),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + F.when(again, 0).otherwise(F.col("bytes"))).cast("string"), F.lit(END),
         http, F.when(again, "").otherwise(F.col("html")))
