@@ -277,7 +277,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, column: str = "token_ids")
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
         for batch in batches:
-            for chunk in tb.chunks(batch.column("text")):
+            for chunk in tb.chunks(batch.column("text"), 1 << 19):
                 ids, first = encoder.encode(chunk)
                 ids = ids.astype("<u4")
                 packed = [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]

@@ -42,8 +42,8 @@ MISSED = 1e-6
 #: Lists with more classes are chained, not paired.
 PAIRED_LIST = 32
 #: Classes and shingles of a block; a task compares two blocks at a time.
-BLOCK_CLASSES = 1_000
-BLOCK_SHINGLES = 500_000
+BLOCK_CLASSES = 400
+BLOCK_SHINGLES = 250_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (COORDINATES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -207,8 +207,8 @@ def links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataF
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
     """Ids and sets of one cell after the other, from sorted rows."""
     key, rows = None, []
-    for batch in batches:
-        for cluster, cell, i, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+    for part in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
+        for cluster, cell, i, shingles in zip(*(c.to_pylist() for c in part.columns)):
             if (cluster, cell) != key:
                 if len(rows) > 1:
                     yield rows

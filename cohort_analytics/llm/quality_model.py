@@ -31,7 +31,7 @@ CHAR_NGRAMS = (3, 4)
 
 #: At most this many labelled texts are learned from, each of at most
 #: ``TRAIN_CHARS`` characters; longer ones are not drawn.
-TRAIN_ROWS = 3_000
+TRAIN_ROWS = 2_000
 TRAIN_CHARS = 20_000
 EPOCHS = 6
 LEARNING_RATE = 0.2
@@ -81,7 +81,7 @@ def _features(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         for i in range(chunk.last - chunk.first):
             rows = np.concatenate([r[f[i]:f[i + 1]] for r, f in kinds])
             ids, counts = np.unique(rows.astype(np.int64), return_counts=True)
-            out.append((ids, (counts / (len(rows) + PRIOR_NGRAMS)).astype(np.float32)))
+            out.append((ids.astype(np.int32), (counts / (len(rows) + PRIOR_NGRAMS)).astype(np.float32)))
     return out
 
 
@@ -158,9 +158,9 @@ def with_score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [score_chunk(c, *model.value) for c in tb.chunks(batch.column("text"))]
-            if parts:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts))],
+            for chunk in tb.chunks(batch.column("text")):
+                rows = batch.slice(chunk.first, chunk.last - chunk.first)
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score_chunk(chunk, *model.value))],
                                                  [*batch.schema.names, "score"])
 
     return docs.mapInArrow(score, schema)

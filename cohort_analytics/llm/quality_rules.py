@@ -123,10 +123,10 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [count_chunk(c) for c in tb.chunks(batch.column(text))]
-            if parts:
-                added = [pa.array(np.concatenate([p[n] for p in parts]).astype(np.int64)) for n in names]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *names])
+            for chunk in tb.chunks(batch.column(text)):
+                rows, counts = batch.slice(chunk.first, chunk.last - chunk.first), count_chunk(chunk)
+                added = [pa.array(counts[n].astype(np.int64)) for n in names]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *added], [*batch.schema.names, *names])
 
     return docs.mapInArrow(count, schema)
 

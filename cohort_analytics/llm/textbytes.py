@@ -13,8 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 #: The white space that separates words: blank, tab, line feed, vertical tab,
 #: form feed and carriage return.
@@ -44,18 +45,16 @@ class Chunk:
 
 def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """The texts of a string column in order; null texts are empty."""
-    column = column.cast(pa.large_string()).fill_null("")
-    n = len(column)
-    if not n:
-        return
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + n + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
-    while first < n:
-        last = int(np.searchsorted(bounds, bounds[first] + max_bytes, "right")) - 1
-        last = min(n, max(last, first + 1))
-        yield Chunk(first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        texts = column.slice(first, last - first).cast(pa.large_string()).fill_null("")
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        yield Chunk(first, last, data[bounds[0]:bounds[-1]], bounds - bounds[0])
         first = last
 
 
