@@ -6,11 +6,14 @@
 
 The result is written as a new Parquet version below ``--out`` (the latest
 committed version is current); without ``--out`` its row count is printed.
+The exit status is 1 if a load found violations or a job of a run failed; the
+rows that say so go to standard error.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,10 @@ from cohort_analytics.jobs import JOBS
 from cohort_analytics.sources.versioned import version_path, write_version
 
 
+# Which rows of a job's report mean that it failed.
+FAILURES = {"validated_load": "violations > 0", "run_all_jobs": "status = 'failed'"}
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="cohort_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
@@ -31,6 +38,12 @@ def main(argv=None) -> None:
         print(version_path(args.out, version))
     else:
         print(result.count())
+    if args.job in FAILURES:
+        failed = result.filter(FAILURES[args.job]).collect()  # a report has a few rows
+        for row in failed:
+            print(*row.asDict().values(), sep="\t", file=sys.stderr)
+        if failed:
+            sys.exit(1)
 
 
 if __name__ == "__main__":

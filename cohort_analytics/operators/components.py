@@ -25,12 +25,13 @@ from cohort_analytics.session import shared_dir
 def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
     """Edges from each member of a group to the group's smallest node id.
 
-    The per-group minimum is a hash aggregation (partial on each partition
-    first), joined back on the group key; a very large group is split by the
-    adaptive skew-join handling instead of landing in one task.
+    The per-group minimum is aggregated partially on each partition first and
+    saved before it is joined back on the group key, so that the adaptive
+    skew-join handling can split a very large group.
     """
+    shared_dir(members.sparkSession)
     m = members.select(*group, node).filter(F.col(node).isNotNull())
-    mins = m.groupBy(*group).agg(F.min(node).alias("_min"))
+    mins = m.groupBy(*group).agg(F.min(node).alias("_min")).checkpoint()
     return (m.join(mins, group, "inner").filter(F.col(node) != F.col("_min"))
             .select(F.col(node).alias("src"), F.col("_min").alias("dst")))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import integral_value, is_integral, is_missing, normalize_missing
+from cohort_analytics.session import shared_dir
 
 
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
@@ -43,8 +44,13 @@ def domain_violations(df: DataFrame, table: str, key: str, column: str,
 
 def orphan_rows(child: DataFrame, parent: DataFrame, table: str, key: str,
                 ref: str, parent_key: str) -> DataFrame:
-    """Child rows whose non-NULL ``ref`` matches no ``parent_key`` exactly."""
-    parents = parent.select(F.col(parent_key).alias("_pk")).distinct()
+    """Child rows whose non-NULL ``ref`` matches no ``parent_key`` exactly.
+
+    The parent keys are saved first, so that the join can split a reference
+    that very many child rows share.
+    """
+    shared_dir(child.sparkSession)
+    parents = parent.select(F.col(parent_key).alias("_pk")).distinct().checkpoint()
     kids = child.filter(F.col(ref).isNotNull()).select(F.col(key).alias("key_value"),
                                                        F.col(ref).alias("_ref"))
     return (kids.join(parents, F.col("_ref") == F.col("_pk"), "left_anti")

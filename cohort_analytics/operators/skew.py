@@ -1,12 +1,10 @@
-"""Joins that stay parallel when one key holds a large share of the rows.
+"""Left joins that stay parallel when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition on the side whose rows are
-streamed (either side of an inner join, the preserved side of an outer
-join).  A hot key on the other side of a left join cannot be split that way,
-and one task would then process all of that key's rows.  ``left_join_split``
-handles such keys apart: their (few) left rows are broadcast and joined to
-the right rows, which stay spread over all tasks.  Every other key takes the
-ordinary shuffled join.
+streamed, which in a left join is the left one.  A hot key on the right would
+end up in one task.  ``left_join_salted`` deals the right rows of such keys out
+over ``SALTS`` parts and repeats their left rows once for each part; every
+other key is joined as usual.
 """
 
 from __future__ import annotations
@@ -14,45 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows per key above which a key is handled apart.
+# Rows of one key above which the key is salted.  There are at most as many
+# such keys as the input has millions of rows, so they can be broadcast.
 HOT_KEY_ROWS = 1_000_000
-# At most this many keys are handled apart (the rest join normally).
-MAX_HOT_KEYS = 1_000
-# Largest number of left rows broadcast for the hot keys (rows may be wide).
-HOT_BROADCAST_MAX_ROWS = 100_000
+SALTS = 64
 
 
-def hot_keys(key_counts: DataFrame, key: str, count_cols: list[str],
-             threshold: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS,
-             extra: list[str] | None = None) -> list:
-    """Keys whose count in any of ``count_cols`` reaches ``threshold``.
+def left_join_salted(left: DataFrame, right: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``left.join(right, key, 'left')`` with the keys in ``hot`` salted.
 
-    ``key_counts`` holds one row per key; the result has at most ``limit``
-    keys, so it is safe to bring to the driver.  With ``extra`` the rows
-    (key plus those columns) are returned instead of bare keys.
+    Every key in ``hot`` must occur in ``right``: a part that holds none of
+    its rows is dropped, and the others keep the left rows.
     """
-    cond = None
-    for c in count_cols:
-        test = F.col(c) >= threshold
-        cond = test if cond is None else (cond | test)
-    rows = key_counts.filter(cond).select(key, *(extra or [])).limit(limit).collect()
-    return rows if extra else [r[0] for r in rows]
-
-
-def left_join_split(left: DataFrame, right: DataFrame, key: str, hot: list,
-                    max_broadcast_rows: int = HOT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``left.join(right, key, 'left')`` with the ``hot`` keys joined apart.
-
-    Every hot key must occur in ``right`` (so an inner join loses no left
-    row).  If the left rows of the hot keys exceed ``max_broadcast_rows`` the
-    plain join is used.
-    """
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
-    hot_left = left.filter(is_hot)
-    if hot_left.count() > max_broadcast_rows:
-        return left.join(right, key, "left")
-    cold = left.filter(~is_hot | F.col(key).isNull()).join(right.filter(~is_hot), key, "left")
-    warm = F.broadcast(hot_left).join(right.filter(is_hot), key, "inner")
-    return cold.unionByName(warm)
+    hot = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    lefts = left.join(hot, key, "left").withColumn("_salt", F.explode(salts))
+    salt = F.when(F.col("_hot"), F.floor(F.rand(7) * SALTS)).otherwise(0).cast("int")
+    rights = right.join(hot, key, "left").select(*right.columns, salt.alias("_salt"), F.lit(True).alias("_matched"))
+    joined = lefts.join(rights, [key, "_salt"], "left")
+    return joined.filter(F.col("_hot").isNull() | F.col("_matched")).drop("_salt", "_hot", "_matched")

@@ -141,7 +141,7 @@ def institution_zip_state_check(spark: SparkSession, tables_dir: str) -> DataFra
     lookup = majority_lookup(read_table(spark, tables_dir, "zip_state_weights"))
     out = lookup_with_default(hd, F.col("ZIP"), lookup, "zip", "state", "zip_state")
     return out.withColumn("matches", F.when(F.col("zip_state").isNotNull(),
-                                            F.col("STABBR") == F.col("zip_state")))
+                                            F.col("STABBR").eqNullSafe(F.col("zip_state"))))
 
 
 # Reference SQL (DuckDB dialect).  DuckDB's regex engine has no lookbehind, so
@@ -226,6 +226,6 @@ WHERE s.residence IS NOT NULL AND s.residence <> '' AND a.State_From_ZIP <> 'NA'
 INSTITUTION_ZIP_STATE_CHECK_SQL = f"""
 WITH l AS ({MAJORITY_ZIP_LOOKUP_SQL})
 SELECT h.UNITID, h.STABBR, h.ZIP, l.state AS zip_state,
-       CASE WHEN l.state IS NOT NULL THEN h.STABBR = l.state END AS matches
+       CASE WHEN l.state IS NOT NULL THEN h.STABBR IS NOT DISTINCT FROM l.state END AS matches
 FROM hd_survey h LEFT JOIN l ON l.zip = h.ZIP
 """

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import concat_name, integral_value
-from cohort_analytics.session import data_tag, job_dir
+from cohort_analytics.session import data_tag, job_dir, shared_dir
 from cohort_analytics.sources import export_once, read_table
 from cohort_analytics.sources.sql import sql_over_tables
 
@@ -43,7 +43,13 @@ def _attrition_row() -> list:
 
 def attrition_list(students: DataFrame, enrollments: DataFrame,
                    fall: str = FALL, spring: str = SPRING) -> DataFrame:
-    """Fall entrants registered in ``fall`` with no registration in ``spring``."""
+    """Fall entrants registered in ``fall`` with no registration in ``spring``.
+
+    Entrants who stayed away are saved before their registrations are joined:
+    both sides of that join then come straight from a shuffle, so adaptive
+    execution can split an id with very many registrations.
+    """
+    shared_dir(students.sparkSession)
     s = students.filter(F.col("entry_term") == F.lit(fall)).alias("s")
     f = enrollments.filter(
         (F.col("term") == F.lit(fall)) & (F.col("registered_flag") == "Y")
@@ -51,8 +57,8 @@ def attrition_list(students: DataFrame, enrollments: DataFrame,
     returned = enrollments.filter(
         (F.col("term") == F.lit(spring)) & (F.col("registered_flag") == "Y")
     ).select("student_id").distinct()
-    stayed_away = f.join(returned, "student_id", "left_anti").alias("f")
-    joined = s.join(stayed_away, F.col("s.student_id") == F.col("f.student_id"), "inner")
+    away = s.join(returned, "student_id", "left_anti").checkpoint().alias("s")
+    joined = away.join(f, F.col("s.student_id") == F.col("f.student_id"), "inner")
     return joined.select(*_attrition_row())
 
 
@@ -63,6 +69,7 @@ def _year_of(c):
 def attrition_all_falls(students: DataFrame, enrollments: DataFrame) -> DataFrame:
     """:func:`attrition_list` for every fall 'Fall Y' whose spring 'Spring Y+1'
     has records, in one job, with a ``fall_term`` column."""
+    shared_dir(students.sparkSession)
     fall_re = r"^Fall [0-9]{4}$"
     spring_re = r"^Spring [0-9]{4}$"
     # Fall years whose following spring occurs; at most one row per 4-digit year.
@@ -78,8 +85,8 @@ def attrition_all_falls(students: DataFrame, enrollments: DataFrame) -> DataFram
     returned = (enrollments.filter(F.col("term").rlike(spring_re) & (F.col("registered_flag") == "Y"))
                 .select("student_id", (_year_of(F.col("term")) - 1).alias("fall_year"))
                 .distinct())
-    stayed_away = f.join(returned, ["student_id", "fall_year"], "left_anti").alias("f")
-    joined = s.join(stayed_away, (F.col("s.student_id") == F.col("f.student_id"))
+    away = s.join(returned, ["student_id", "fall_year"], "left_anti").checkpoint().alias("s")
+    joined = away.join(f.alias("f"), (F.col("s.student_id") == F.col("f.student_id"))
                     & (F.col("s.entry_term") == F.col("f.fall_term")), "inner")
     return joined.select(*_attrition_row(), F.col("f.fall_term").alias("fall_term"))
 

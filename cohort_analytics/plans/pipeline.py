@@ -9,6 +9,8 @@ A job after a failed one does not run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_analytics.plans import addresses, attrition, records, roster, surveys
@@ -63,6 +65,7 @@ def run_jobs(spark: SparkSession, tables_dir: str, out_root: str) -> list[tuple[
             rows = STEPS[name](spark, tables_dir, f"{out_root}/{name}")
             report.append((name, position, "succeeded", rows))
         except Exception:  # a failed job stops the run; its status says so
+            logging.getLogger(__name__).exception("job %s failed", name)
             failed = True
             report.append((name, position, "failed", None))
     return report

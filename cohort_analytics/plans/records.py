@@ -29,7 +29,7 @@ from cohort_analytics.operators.constraints import (
 )
 from cohort_analytics.operators.dedupe import latest_per_key
 from cohort_analytics.plans.sqltext import INTEGRAL_RE, integral_sql, null_if_missing_sql
-from cohort_analytics.session import data_tag, job_dir
+from cohort_analytics.session import data_tag, job_dir, shared_dir
 from cohort_analytics.sources import read_table
 from cohort_analytics.sources.versioned import (
     read_latest,
@@ -125,8 +125,10 @@ def load_validated(tables: dict[str, DataFrame], root: str) -> list[tuple[str, s
 def quarantine(enrollments: DataFrame, students: DataFrame) -> DataFrame:
     """Every enrollment row with status 'clean' or 'quarantined' and the first
     rule it breaks."""
+    # Saved, so that the join below can split an id with very many rows.
+    shared_dir(students.sparkSession)
     known = (students.filter(F.col("student_id").isNotNull())
-             .select(F.col("student_id").alias("_known")).distinct()
+             .select(F.col("student_id").alias("_known")).distinct().checkpoint()
              .withColumn("_k", F.lit(True)))
     rows = enrollments.select(*ENROLLMENT_COLUMNS, *[F.col(c).alias(f"_{c}") for c in ENROLLMENT_COLUMNS])
     rows = normalize_missing(rows, [f"_{c}" for c in ENROLLMENT_COLUMNS if c != "recorded_at"])
@@ -228,16 +230,21 @@ def enrollments_current(spark: SparkSession, tables_dir: str, root: str | None =
 def duplicate_enrollment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrollment ids with several rows: exact re-sends versus changed versions."""
     e = read_table(spark, tables_dir, "enrollments")
-    g = e.filter(F.col("enrollment_id").isNotNull()).groupBy("enrollment_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in ENROLLMENT_COLUMNS])).alias("versions"),
+    versions = (e.filter(F.col("enrollment_id").isNotNull()).groupBy(*ENROLLMENT_COLUMNS)
+                .agg(F.count(F.lit(1)).alias("_copies")))
+    flag = F.col("registered_flag")
+    g = versions.groupBy("enrollment_id").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("recorded_at").alias("first_recorded_at"),
         F.max("recorded_at").alias("last_recorded_at"),
-        F.count_distinct(F.struct(F.col("registered_flag"))).alias("_flags"),
+        # Different flags, a missing one included.
+        (F.coalesce(F.min(flag) != F.max(flag), F.lit(False))
+         | (F.bool_or(flag.isNull()) & F.bool_or(flag.isNotNull()))).alias("flag_changed"),
     )
     return g.filter(F.col("rows") > 1).select(
         "enrollment_id", "rows", "versions", (F.col("rows") - F.col("versions")).alias("resends"),
-        "first_recorded_at", "last_recorded_at", (F.col("_flags") > 1).alias("flag_changed"))
+        "first_recorded_at", "last_recorded_at", "flag_changed")
 
 
 def graduates_without_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import NUMBER_PATTERN, parse_count, parse_rate, strip
-from cohort_analytics.operators.skew import HOT_KEY_ROWS, hot_keys, left_join_split
+from cohort_analytics.operators.skew import HOT_KEY_ROWS, left_join_salted
 from cohort_analytics.session import data_tag, job_dir, shared_dir
 from cohort_analytics.sources import export_once, read_csv_mixed_encoding, read_table, write_csv
 from cohort_analytics.plans.sqltext import count_sql, rate_sql
@@ -139,16 +139,17 @@ def normalize_survey(df: DataFrame, spec: SurveySpec) -> DataFrame:
 
 
 def merge_surveys(directory: DataFrame, sides: list[DataFrame],
-                  hot: list[list] | None = None) -> DataFrame:
+                  hot: list[DataFrame | None] | None = None) -> DataFrame:
     """Left-join each normalised side to the directory on UNITID, zero-filling.
 
     Measures of a side without a match are 0 (0.0 for rates); labels such as
-    ``Cohort_Type`` stay NULL.  ``hot[i]`` lists keys with very many rows in
-    ``sides[i]``; they are joined apart so they do not serialise on one task.
+    ``Cohort_Type`` stay NULL.  ``hot[i]`` holds keys with very many rows in
+    ``sides[i]``; they are salted so they do not serialise on one task.
     """
     merged = directory
     for i, side in enumerate(sides):
-        merged = left_join_split(merged, side, KEY, hot[i] if hot else [])
+        salted = hot[i] if hot else None
+        merged = merged.join(side, KEY, "left") if salted is None else left_join_salted(merged, side, KEY, salted)
     fills = {}
     for f in merged.schema.fields:
         if f.name in directory.columns:
@@ -181,13 +182,15 @@ def outcomes_table(frames: dict[str, DataFrame], hot_rows: int = HOT_KEY_ROWS,
     """The merged outcomes table.
 
     Keys with at least ``hot_rows`` rows in a survey are found from the
-    per-key counts ``fan`` (computed here when not given) and joined apart.
+    per-key counts ``fan`` (computed here when not given) and salted.
     """
     norm = normalized_surveys(frames)
     counts = ["om_rows", "gr_rows", "gr200_rows", "ef_rows"]
     fan = key_fanout(frames) if fan is None else fan.filter(F.col("hd_rows") > 0)
-    flagged = hot_keys(fan, KEY, counts, hot_rows, extra=counts)
-    hot = [[r[KEY] for r in flagged if r[c] >= hot_rows] for c in counts]
+    shared_dir(fan.sparkSession)
+    flagged = fan.filter(F.greatest(*counts) >= hot_rows).select(KEY, *counts).checkpoint()
+    most = flagged.agg(*[F.max(c).alias(c) for c in counts]).first()
+    hot = [flagged.filter(F.col(c) >= hot_rows) if (most[c] or 0) >= hot_rows else None for c in counts]
     return merge_surveys(norm[DIRECTORY.name], [norm[s.name] for s in SIDES], hot)
 
 
@@ -270,22 +273,16 @@ def retention_vs_completion_rows(merged: DataFrame, cohort: str = "10") -> DataF
 
 
 def fit_line(points: DataFrame, x: Column, y: Column) -> DataFrame:
-    """Ordinary least squares of y on x with r squared, as one aggregation."""
-    n = F.count(F.lit(1))
-    sx, sy = F.sum(x), F.sum(y)
-    sxx, sxy, syy = F.sum(x * x), F.sum(x * y), F.sum(y * y)
-    agg = points.agg(n.alias("n"), sx.alias("sx"), sy.alias("sy"), sxx.alias("sxx"),
-                     sxy.alias("sxy"), syy.alias("syy"))
-    dxx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    dxy = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
-    dyy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
-    ok = (F.col("n") >= 2) & (dxx > 0)
-    slope = F.when(ok, dxy / dxx)
-    return agg.select(
-        F.col("n").alias("rows"),
-        slope.alias("slope"),
-        F.when(ok, (F.col("sy") - dxy / dxx * F.col("sx")) / F.col("n")).alias("intercept"),
-        F.when(ok & (dyy > 0), dxy * dxy / (dxx * dyy)).when(ok, F.lit(1.0)).alias("r_squared"),
+    """Ordinary least squares of y on x with r squared, as one aggregation.
+
+    All three are NULL with fewer than two rows or when all x are equal.
+    """
+    varied = F.min(x) < F.max(x)
+    return points.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.when(varied, F.regr_slope(y, x)).alias("slope"),
+        F.when(varied, F.regr_intercept(y, x)).alias("intercept"),
+        F.when(varied, F.regr_r2(y, x)).alias("r_squared"),
     )
 
 
@@ -552,15 +549,11 @@ FROM ({INSTITUTION_OUTCOMES_SQL}) WHERE Cohort_Type = '10'
 RETENTION_COMPLETION_FIT_SQL = f"""
 WITH p AS (SELECT Retention_Rate_FullTime_Pct / 100.0 AS x, Completion_Rate_8Year AS y
            FROM ({RETENTION_VS_COMPLETION_SQL})
-           WHERE Retention_Rate_FullTime_Pct IS NOT NULL AND Completion_Rate_8Year IS NOT NULL),
-a AS (SELECT count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x*x) AS sxx, sum(x*y) AS sxy, sum(y*y) AS syy FROM p),
-d AS (SELECT *, n*sxx - sx*sx AS dxx, n*sxy - sx*sy AS dxy, n*syy - sy*sy AS dyy FROM a)
-SELECT n AS rows,
-       CASE WHEN n >= 2 AND dxx > 0 THEN dxy / dxx END AS slope,
-       CASE WHEN n >= 2 AND dxx > 0 THEN (sy - dxy / dxx * sx) / n END AS intercept,
-       CASE WHEN n >= 2 AND dxx > 0 AND dyy > 0 THEN dxy * dxy / (dxx * dyy)
-            WHEN n >= 2 AND dxx > 0 THEN 1.0 END AS r_squared
-FROM d
+           WHERE Retention_Rate_FullTime_Pct IS NOT NULL AND Completion_Rate_8Year IS NOT NULL)
+SELECT count(*) AS rows, CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN min(x) < max(x) THEN regr_r2(y, x) END AS r_squared
+FROM p
 """
 
 SURVEY_COVERAGE_SQL = """

@@ -3,20 +3,16 @@
 Jobs write exports, stored tables and streaming checkpoints below the shared
 folder the cluster names in ``spark.checkpoint.dir``.  On a cluster that
 setting must point at storage every executor reaches (HDFS, object store).
-Only a local-mode session without the setting gets a fresh temporary folder,
-so tests and single-machine runs work out of the box.
+Without it, jobs that write stop with an error that says so.
 """
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set for local sessions that lack one."""
+    """The shared checkpoint folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -26,15 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a per-application folder; keep its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder all executors share"
-        )
-    folder = tempfile.mkdtemp(prefix="cohort-analytics-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder all executors share")
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
@@ -48,8 +36,3 @@ def data_tag(path: str) -> str:
     import hashlib
 
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:10]
-
-
-def run_id() -> str:
-    """A short unique id for one run of a job."""
-    return uuid.uuid4().hex[:12]

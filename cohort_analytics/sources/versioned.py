@@ -114,9 +114,12 @@ def write_table_set(frames: dict[str, DataFrame], root: str,
     version = next_version(spark, root)
     base = version_path(root, version)
     for name, df in frames.items():
-        writer = df.write.mode("errorifexists")
-        if partition_by and partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
+        keys = (partition_by or {}).get(name)
+        # Regrouped by partition value, so each has few files, however many
+        # tasks held its rows; large ones are still written by many tasks.
+        writer = (df.hint("rebalance", *keys) if keys else df).write.mode("errorifexists")
+        if keys:
+            writer = writer.partitionBy(*keys)
         writer.parquet(f"{base}/{name}")
     index = [(n, df.schema.json()) for n, df in frames.items()]
     spark.createDataFrame(index, "table_name string, schema string").coalesce(1) \

@@ -5,49 +5,50 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import extract_state_token
-from cohort_analytics.plans import addresses, attrition
+from cohort_analytics.operators.sample import stratified_sample
+from cohort_analytics.plans import addresses, attrition, progression, surveys
 
 ADDRESS = "Student_ID string, Full_Address string, ZIP_Code string, Recorded_State string"
 
 
 def test_address_audit_cases(spark):
     # Made-up addresses and a three-ZIP lookup.
-    weights = spark.createDataFrame([("46204", "IN", 1), ("60605", "IL", 1), ("42223", "KY", 1),
+    weights = spark.createDataFrame([("44999", "OH", 1), ("97888", "OR", 1), ("36777", "AL", 1),
                                      ("00501", "NY", 1)], "zip string, state string, weight long")
     rows = [
-        ("1001", "123 Maple St, Indianapolis, IN 46204", "46204", "Indiana"),
-        ("1002", "456 Oak Ave, Chicago, Illinois 60605", "60605", "Illinois"),
-        ("1003", "789 Pine Rd, 42223", "42223", "NA"),
-        ("1004", "101 Bluebird Ln, Fort Campbell, 42223", "42223", "NA"),
-        ("2001", "9 Elm St 60605-1234", None, "IL"),
-        ("2002", "12345 Long Rd 46204", None, "IN"),
-        ("2003", "9 Elm St 60605", "46204", "IN"),
-        ("2004", "9 Elm St 46204", "46204-1234", "IN"),
-        ("2005", "9 Elm St 462041234", None, None),
+        ("3101", "7 Quarry Walk, Dunmere, OH 44999", "44999", "Ohio"),
+        ("3102", "88 Ferry Row, Lowick, Oregon 97888", "97888", "Oregon"),
+        ("3103", "5 Mill End, 36777", "36777", "NA"),
+        ("3104", "640 Larch Court, Camp Haver, 36777", "36777", "NA"),
+        ("2001", "9 Elm St 97888-1234", None, "OR"),
+        ("2002", "12345 Long Rd 44999", None, "OH"),
+        ("2003", "9 Elm St 97888", "44999", "OH"),
+        ("2004", "9 Elm St 44999", "44999-1234", "OH"),
+        ("2005", "9 Elm St 449991234", None, None),
         ("2006", "9 Elm St", "501", None),
         ("2007", None, None, None),
-        ("2008", "9 Elm St 60605", "", None),
+        ("2008", "9 Elm St 97888", "", None),
     ]
     audit = addresses.audit_addresses(spark.createDataFrame(rows, ADDRESS), weights)
     got = {r.Student_ID: (r.Recorded_State, r.ZIP_From_Address, r.ZIP_Effective, r.State_From_ZIP)
            for r in audit.collect()}
     assert got == {
-        "1001": ("Indiana", "46204", "46204", "IN"),
-        "1002": ("Illinois", "60605", "60605", "IL"),
-        "1003": (None, "42223", "42223", "KY"),
-        "1004": (None, "42223", "42223", "KY"),
-        "2001": ("IL", "60605", "60605", "IL"),
-        "2002": ("IN", "12345", "12345", "NA"),
-        "2003": ("IN", "60605", "46204", "IN"),
-        "2004": ("IN", "46204", "46204-1234", "NA"),
+        "3101": ("Ohio", "44999", "44999", "OH"),
+        "3102": ("Oregon", "97888", "97888", "OR"),
+        "3103": (None, "36777", "36777", "AL"),
+        "3104": (None, "36777", "36777", "AL"),
+        "2001": ("OR", "97888", "97888", "OR"),
+        "2002": ("OH", "12345", "12345", "NA"),
+        "2003": ("OH", "97888", "44999", "OH"),
+        "2004": ("OH", "44999", "44999-1234", "NA"),
         "2005": (None, "", "", "NA"),
         "2006": (None, "", "501", "NY"),
         "2007": (None, "", "", "NA"),
-        "2008": (None, "60605", "60605", "IL"),
+        "2008": (None, "97888", "97888", "OR"),
     }
     tokens = {r.Student_ID: r.t for r in audit.select(
         "Student_ID", extract_state_token(F.col("Full_Address")).alias("t")).collect()}
-    assert [tokens[k] for k in ("1001", "1002", "1003", "1004")] == ["IN", None, None, None]
+    assert [tokens[k] for k in ("3101", "3102", "3103", "3104")] == ["OH", None, None, None]
 
 
 def test_majority_state_ties_go_to_the_first_state(spark):
@@ -64,7 +65,7 @@ def test_attrition_cases(spark):
     # Made-up students a-i and their registrations.
     when = dt.datetime(2025, 8, 1)
     students = spark.createDataFrame(
-        [(s, s.upper(), "Doe", "Fall 2024" if s == "h" else "Fall 2025", "IL", "N") for s in "abcdefghi"],
+        [(s, s.upper(), "Doe", "Fall 2024" if s == "h" else "Fall 2025", "OR", "N") for s in "abcdefghi"],
         "student_id string, first_name string, last_name string, entry_term string, "
         "state_residence string, athlete_flag string")
     regs = [("a", "Fall 2025", "Y"), ("a", "Spring 2026", "Y"), ("b", "Fall 2025", "Y"),
@@ -99,3 +100,39 @@ def test_transitions_ignore_students_entering_after_the_last_term(spark):
     got = {(r.from_status, r.to_status): r.pairs
            for r in progression.status_transitions(students, enrollments, degrees).collect()}
     assert got == {("registered", "away"): 1}
+
+
+def test_reported_state_is_compared_where_the_zip_is_known(spark, scratch_dir):
+    spark.createDataFrame([("u1", "OH", "44999"), ("u2", None, "44999"), ("u3", "OR", "44999"), ("u4", "OR", "1")],
+                          "UNITID string, STABBR string, ZIP string").write.parquet(f"{scratch_dir}/hd_survey.parquet")
+    spark.createDataFrame([("44999", "OH", 1)], "zip string, state string, weight long").write.parquet(
+        f"{scratch_dir}/zip_state_weights.parquet")
+    got = {r.UNITID: r.matches for r in addresses.institution_zip_state_check(spark, scratch_dir).collect()}
+    assert got == {"u1": True, "u2": False, "u3": False, "u4": None}
+
+
+def test_line_through_equal_x_is_null(spark):
+    points = spark.createDataFrame([(0.81, 0.5), (0.81, 0.6), (0.81, 0.9)], "x double, y double")
+    row = surveys.fit_line(points, F.col("x"), F.col("y")).first()
+    assert tuple(row) == (3, None, None, None)
+    row = surveys.fit_line(spark.createDataFrame([(0.0, 1.0), (1.0, 3.0), (2.0, 5.0)], "x double, y double"),
+                           F.col("x"), F.col("y")).first()
+    assert [round(v, 9) for v in row] == [3, 2, 1, 1]
+
+
+def test_equal_rows_are_sampled_one_by_one(spark):
+    # Half of the stratum is one row repeated: about half of each sample.
+    rows = spark.createDataFrame([("s", 0)] * 50 + [("s", i) for i in range(1, 51)], "stratum string, v int")
+    taken = [stratified_sample(rows, "stratum", 25, seed).filter("v = 0").count() for seed in range(8)]
+    assert 8 < sum(taken) / len(taken) < 17 and min(taken) > 0
+
+
+def test_students_count_in_every_group_they_show(spark):
+    students = spark.createDataFrame([("1", "Fall 2025", "OH", "Y"), ("1", "Fall 2024", "OR", "Y"), ("2", "Fall 2025", "OH", None)],
+                                     "student_id string, entry_term string, state_residence string, athlete_flag string")
+    enrollments = spark.createDataFrame([("1", "Fall 2025", "15", "Y"), ("2", "Fall 2025", "6", "Y"), ("2", "Spring 2026", "6", "Y")],
+                                        "student_id string, term string, credits_enrolled string, registered_flag string")
+    got = {(r.dimension, r.group_value): (r.students, r.lost)
+           for r in progression.rates_by_group(students, enrollments, "Fall 2025", "Spring 2026").collect()}
+    assert got == {("state_residence", "OH"): (2, 1), ("state_residence", "OR"): (1, 1), ("athlete_flag", "Y"): (1, 1),
+                   ("athlete_flag", "OTHER"): (1, 0), ("credit_band", "full_time"): (1, 1), ("credit_band", "part_time"): (1, 0)}

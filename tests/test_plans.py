@@ -9,7 +9,11 @@ import re
 
 import pytest
 
-from cohort_analytics.plans import addresses, attrition, progression, roster, surveys
+from pyspark.sql import functions as F
+
+from cohort_analytics.operators.components import star_edges
+from cohort_analytics.operators.constraints import orphan_rows
+from cohort_analytics.plans import addresses, attrition, progression, records, roster, surveys
 
 
 @pytest.fixture
@@ -32,15 +36,52 @@ def no_python_or_cartesian(p):
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
-def test_attrition_uses_anti_join_and_stays_in_the_jvm(spark, data_root, large_plans):
+def test_attrition_reads_one_fall_and_stays_in_the_jvm(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
     p = plan(attrition.attrition_list(spark.read.parquet(f"{d}/students.parquet"),
                                       spark.read.parquet(f"{d}/enrollments.parquet")))
-    assert "LeftAnti" in p
-    assert "PushedFilters: [IsNotNull(entry_term), EqualTo(entry_term,Fall 2025)" in p
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(term,Fall 2025\)", p)
+    assert p.count("SortMergeJoin") == 1
     no_python_or_cartesian(p)
 
 
+@pytest.fixture
+def splitting(spark):
+    """Small limits, so that small tables show how large ones are split."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    old = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_an_id_with_most_rows_is_split(spark, splitting):
+    # Made-up records, half of which carry one student id.
+    ids = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 4000).cast("string"))
+    rows = spark.range(0, 40_000, 1, 8).select(
+        F.col("id").cast("string").alias("enrollment_id"), ids.alias("student_id"), F.lit("Fall 2025").alias("term"),
+        F.sha2(F.col("id").cast("string"), 256).alias("credits_enrolled"), F.lit("Y").alias("registered_flag"),
+        F.current_timestamp().alias("recorded_at"))
+    students = rows.select("student_id").distinct().select(
+        "student_id", F.lit("A").alias("first_name"), F.lit("B").alias("last_name"), F.lit("Fall 2025").alias("entry_term"),
+        F.lit("OH").alias("state_residence"), F.lit("Y").alias("athlete_flag"))
+    for name, df, expected in (
+            ("attrition", attrition.attrition_list(students, rows), 40_000),
+            ("every fall", attrition.attrition_all_falls(
+                students, rows.union(rows.limit(1).withColumn("term", F.lit("Spring 2026")).withColumn("student_id", F.lit("-")))), 40_000),
+            ("quarantine", records.quarantine(rows, students), 40_000),
+            ("orphans", orphan_rows(rows, students.filter("student_id <> 'hot'"), "t", "enrollment_id", "student_id", "student_id"), 20_000),
+            ("stars", star_edges(rows.select("student_id", F.col("enrollment_id").cast("long").alias("n")), ["student_id"], "n"), None)):
+        got = df.collect()
+        assert "skew=true" in plan(df), name
+        assert expected is None or len(got) == expected, name
+
+
 def test_survey_merge_shuffles_each_input_once(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
     p = plan(surveys.outcomes_table(surveys.read_surveys(spark, d)))
@@ -104,3 +145,23 @@ def test_command_line_runs_a_job(spark, data_root, scratch_dir, capsys):
     main(["term_label_normalize", os.path.join(data_root, "sf0.001"), "--out", scratch_dir])
     written = capsys.readouterr().out.strip()
     assert spark.read.parquet(written).count() > 0
+
+
+def test_command_line_fails_with_the_violations(spark, data_root, capsys):
+    from cohort_analytics.__main__ import main
+
+    with pytest.raises(SystemExit) as stopped:
+        main(["validated_load", os.path.join(data_root, "odd")])
+    assert stopped.value.code == 1
+    assert "primary_key" in capsys.readouterr().err
+
+
+def test_writing_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from cohort_analytics.session import shared_dir
+
+    bare = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default),
+                           sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(bare)

@@ -219,12 +219,12 @@ def test_hot_key_split_gives_the_same_merge(spark, data_root):
     assert sorted(map(repr, plain.collect())) == sorted(map(repr, split.collect()))
 
 
-def test_left_join_split_keeps_unmatched_and_null_keys(spark):
-    from cohort_analytics.operators.skew import left_join_split
+def test_salted_left_join_keeps_unmatched_and_null_keys(spark):
+    from cohort_analytics.operators.skew import left_join_salted
 
     left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)], "k string, l int")
-    right = spark.createDataFrame([("a", 10), ("a", 11), ("a", 12), ("b", 20), (None, 30)], "k string, r int")
-    got = sorted(map(repr, left_join_split(left, right, "k", ["a"]).collect()))
+    right = spark.createDataFrame([("a", i) for i in range(200)] + [("b", 20), (None, 30)], "k string, r int")
+    got = sorted(map(repr, left_join_salted(left, right, "k", right.filter("k = 'a'")).collect()))
     want = sorted(map(repr, left.join(right, "k", "left").collect()))
     assert got == want
 
