@@ -12,7 +12,7 @@ Subpackages:
   parsing, term labels, text and ZIP helpers).
 * ``sources`` - table and CSV readers and writers, versioned table storage.
 * ``operators`` - reusable ``DataFrame -> DataFrame`` operators (lookups,
-  constraint checks, deduplication, sketches, sampling, components).
+  constraint checks, deduplication, sampling, components).
 * ``plans`` - the jobs themselves, each a function of ``(spark, tables_dir)``.
 * ``streaming`` - Structured Streaming jobs over arriving enrollment records.
 """
