@@ -42,8 +42,8 @@ MISSED = 1e-6
 #: Lists with more classes are chained, not paired.
 PAIRED_LIST = 32
 #: Classes and shingles of a block; a task compares two blocks at a time.
-BLOCK_CLASSES = 400
-BLOCK_SHINGLES = 250_000
+BLOCK_CLASSES = 1_000
+BLOCK_SHINGLES = 600_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (COORDINATES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -155,14 +155,15 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             break
         np.add.at(common, (owner[rare[same]], owner[rare[same + step]]), 1)
         np.add.at(common, (owner[rare[same + step]], owner[rare[same]]), 1)
-    link = 100 * common.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :] - common)
     first = np.full(m, -1)
     for i in range(m):
-        if first[i] < 0:
-            front = np.array([i])
-            while len(front):
-                first[front] = i
-                front = np.flatnonzero(link[front].any(axis=0) & (first < 0))
+        front = [i] if first[i] < 0 else []
+        while len(front):
+            first[front] = i
+            near = np.zeros(m, bool)
+            for j in front:
+                near |= (100 + percent) * common[j].astype(np.float64) >= percent * (sizes[j] + sizes)
+            front = np.flatnonzero(near & (first < 0))
     return first
 
 
