@@ -5,8 +5,10 @@ from __future__ import annotations
 from cohort_analytics.plans import (
     addresses,
     attrition,
+    benchmarks,
     identity,
     pipeline,
+    programs,
     progression,
     records,
     risk,
@@ -40,6 +42,8 @@ JOBS = {
     "state_sector_outcomes": surveys.state_sector_outcomes,
     "top_completion_by_state": surveys.top_completion_by_state,
     "retention_percentiles_by_sector": surveys.retention_percentiles_by_sector,
+    "peer_benchmark": benchmarks.peer_benchmark,
+    "survey_year_over_year": benchmarks.survey_year_over_year,
     # Address audit
     "address_state_audit": addresses.address_state_audit,
     "missing_token_normalize": addresses.missing_token_normalize,
@@ -51,6 +55,7 @@ JOBS = {
     "residency_mismatch": addresses.residency_mismatch,
     "address_audit_sample": addresses.address_audit_sample,
     "institution_zip_state_check": addresses.institution_zip_state_check,
+    "zip_lookup_conflicts": addresses.zip_lookup_conflicts,
     # Records
     "validated_load": records.validated_load,
     "check_primary_key": records.check_primary_key,
@@ -70,6 +75,8 @@ JOBS = {
     "attrition_excluding_graduates": attrition.attrition_excluding_graduates,
     "attrition_rate_by_group": progression.attrition_rate_by_group,
     "credit_load_persistence": progression.credit_load_persistence,
+    "program_attrition_rates": programs.program_attrition_rates,
+    "fall_retention_cube": programs.fall_retention_cube,
     "cohort_persistence": progression.cohort_persistence,
     "stop_out_spells": progression.stop_out_spells,
     "term_label_normalize": progression.term_label_normalize,

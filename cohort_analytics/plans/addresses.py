@@ -28,11 +28,16 @@ from cohort_analytics.sources import export_once, read_table
 ADDRESS_COLUMNS = ["Student_ID", "Full_Address", "ZIP_Code", "Recorded_State"]
 
 
-def audit_addresses(addresses: DataFrame, weights: DataFrame) -> DataFrame:
-    """Append ZIP_From_Address, ZIP_Effective and State_From_ZIP to each address."""
+def with_zips(addresses: DataFrame) -> DataFrame:
+    """The cleaned addresses with ZIP_From_Address and ZIP_Effective."""
     addr = normalize_missing(addresses.select(*ADDRESS_COLUMNS))
     addr = addr.withColumn("ZIP_From_Address", extract_zip(F.col("Full_Address")))
-    addr = addr.withColumn("ZIP_Effective", F.coalesce(F.col("ZIP_Code"), F.col("ZIP_From_Address")))
+    return addr.withColumn("ZIP_Effective", F.coalesce(F.col("ZIP_Code"), F.col("ZIP_From_Address")))
+
+
+def audit_addresses(addresses: DataFrame, weights: DataFrame) -> DataFrame:
+    """Append ZIP_From_Address, ZIP_Effective and State_From_ZIP to each address."""
+    addr = with_zips(addresses)
     lookup = majority_lookup(weights)
     return lookup_with_default(addr, zero_pad(F.col("ZIP_Effective")), lookup, "zip", "state",
                                "State_From_ZIP", default="NA")
@@ -58,6 +63,21 @@ def classify_agreement(audit: DataFrame) -> DataFrame:
                         "State_From_ZIP").withColumn("agreement", agreement)
 
 
+def tied_zips(weights: DataFrame, addresses: DataFrame) -> DataFrame:
+    """ZIPs whose largest summed weight several states share, with the number
+    of addresses whose state hangs on that tie."""
+    summed = weights.groupBy("zip", "state").agg(F.sum("weight").cast("long").alias("weight"))
+    top = summed.groupBy("zip").agg(F.max("weight").alias("weight"))
+    # A ZIP has at most one row per state.
+    ties = (summed.join(top, ["zip", "weight"]).groupBy("zip", "weight")
+            .agg(F.array_sort(F.collect_list("state")).alias("tied_states")).filter(F.size("tied_states") > 1))
+    used = (with_zips(addresses).groupBy(zero_pad(F.col("ZIP_Effective")).alias("zip"))
+            .agg(F.count(F.lit(1)).alias("address_rows")))
+    return ties.join(used, "zip", "left").select(
+        "zip", "tied_states", F.col("tied_states")[0].alias("chosen_state"), "weight",
+        F.coalesce("address_rows", F.lit(0)).cast("long").alias("address_rows"))
+
+
 def _audit(spark, tables_dir):
     return audit_addresses(read_table(spark, tables_dir, "student_addresses"),
                            read_table(spark, tables_dir, "zip_state_weights"))
@@ -89,6 +109,12 @@ def majority_zip_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return majority_lookup(read_table(spark, tables_dir, "zip_state_weights"))
 
 
+def zip_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIPs that the majority rule decides by the alphabet, for review."""
+    return tied_zips(read_table(spark, tables_dir, "zip_state_weights"),
+                     read_table(spark, tables_dir, "student_addresses"))
+
+
 def reconcile_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row totals of the audit against the sum of its per-state counts."""
     audit = _audit(spark, tables_dir)
@@ -174,6 +200,17 @@ FROM c LEFT JOIN l
   ON l.zip = CASE WHEN length(c.ZIP_Effective) < 5 THEN lpad(c.ZIP_Effective, 5, '0') ELSE c.ZIP_Effective END
 """
 
+ZIP_LOOKUP_CONFLICTS_SQL = f"""
+WITH s AS (SELECT zip, state, CAST(sum(weight) AS BIGINT) AS weight FROM zip_state_weights GROUP BY zip, state),
+t AS (SELECT zip, weight, list(state ORDER BY state) AS tied_states FROM s
+      WHERE weight = (SELECT max(weight) FROM s m WHERE m.zip = s.zip) GROUP BY zip, weight HAVING count(*) > 1),
+a AS ({ADDRESS_STATE_AUDIT_SQL})
+SELECT zip, tied_states, tied_states[1] AS chosen_state, weight,
+       (SELECT count(*) FROM a WHERE t.zip = CASE WHEN length(a.ZIP_Effective) < 5 THEN lpad(a.ZIP_Effective, 5, '0')
+                                                  ELSE a.ZIP_Effective END) AS address_rows
+FROM t
+"""
+
 MISSING_TOKEN_NORMALIZE_SQL = f"""
 SELECT {null_if_missing_sql('Student_ID')} AS Student_ID, {null_if_missing_sql('Full_Address')} AS Full_Address,
        {null_if_missing_sql('ZIP_Code')} AS ZIP_Code, {null_if_missing_sql('Recorded_State')} AS Recorded_State

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["students", "enrollments", "degrees", "loss_roster", "student_addresses",
-          "zip_state_weights", "hd_survey", "om_survey", "gr_survey", "gr200_survey", "ef_survey"]
+          "zip_state_weights", "hd_survey", "om_survey", "gr_survey", "gr200_survey", "ef_survey",
+          "student_programs", "om_survey_earlier"]
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +58,8 @@ def _norm_value(v):
         return None
     import numpy as np
 
+    if isinstance(v, (list, np.ndarray)):
+        return [_norm_value(x) for x in v]
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
     if isinstance(v, numbers.Number):
