@@ -6,6 +6,7 @@ from cohort_analytics.plans import (
     addresses,
     attrition,
     benchmarks,
+    clean_load,
     identity,
     pipeline,
     programs,
@@ -58,6 +59,7 @@ JOBS = {
     "zip_lookup_conflicts": addresses.zip_lookup_conflicts,
     # Records
     "validated_load": records.validated_load,
+    "records_clean_load": clean_load.records_clean_load,
     "check_primary_key": records.check_primary_key,
     "check_not_null": records.check_not_null,
     "check_domain": records.check_domain,

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_analytics.plans import records
+from cohort_analytics.plans import clean_load, records
 from cohort_analytics.sources import (
     read_csv_inferred,
     read_csv_mixed_encoding,
@@ -14,7 +14,7 @@ from cohort_analytics.sources import (
     write_csv,
     write_version,
 )
-from cohort_analytics.sources.versioned import version_path
+from cohort_analytics.sources.versioned import read_table_set, version_path
 
 STUDENTS = "student_id string, first_name string, last_name string, entry_term string, " \
            "state_residence string, athlete_flag string"
@@ -208,3 +208,14 @@ def test_current_export_is_the_latest_committed_one(spark, scratch_dir):
     second = write_csv(spark.createDataFrame([("b",)], "v string"), scratch_dir)
     assert first != second and current_export(spark, scratch_dir) == second
     assert [r.v for r in read_csv_text(spark, current_export(spark, scratch_dir)).collect()] == ["b"]
+
+
+def test_clean_load_stores_sound_rows_that_pass_validation(spark, data_root, scratch_dir):
+    tables = records.read_records(spark, os.path.join(data_root, "odd"))
+    counts = clean_load.load_sound(tables, scratch_dir).collect()
+    stored = read_table_set(spark, scratch_dir)
+    assert not records.violation_counts({t: stored[t] for t in tables}).filter("violations > 0").collect()
+    for table, rows in tables.items():
+        assert sum(r["rows"] for r in counts if r.table_name == table) == rows.count()
+        aside = stored[f"{table}_set_aside"].selectExpr("coalesce(sum(copies), 0)").first()[0]
+        assert stored[table].count() + aside == rows.count()
