@@ -22,7 +22,8 @@ from cohort_analytics.sources.versioned import version_path, write_version
 
 
 # Which rows of a job's report mean that it failed.
-FAILURES = {"validated_load": "violations > 0", "run_all_jobs": "status = 'failed'"}
+FAILURES = {"validated_load": "violations > 0", "run_all_jobs": "status = 'failed'",
+            "run_all_jobs_from_csv": "status = 'failed'"}
 
 
 def main(argv=None) -> None:

@@ -93,4 +93,5 @@ JOBS = {
     "attrition_risk_model": risk.attrition_risk_model,
     # All four jobs in order
     "run_all_jobs": pipeline.run_all_jobs,
+    "run_all_jobs_from_csv": pipeline.run_all_jobs_from_csv,
 }

@@ -15,6 +15,9 @@ same number) and the 27 characters where cp1252 differs are then translated.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,12 @@ def file_encodings(spark: SparkSession, path: str) -> DataFrame:
     return lines.groupBy("file_path").agg(F.bool_and("ok").alias("is_utf8"))
 
 
+def _exact_path(uri: str) -> str:
+    """A path that matches only the file of this URI: decoded, and with
+    wildcard characters escaped."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
+
+
 def read_csv_mixed_encoding(
     spark: SparkSession, path: str, multi_line: bool = True
 ) -> DataFrame:
@@ -52,8 +61,8 @@ def read_csv_mixed_encoding(
     :func:`cohort_analytics.sources.csv.read_csv_text`.
     """
     verdicts = file_encodings(spark, path).collect()
-    utf8 = sorted(r.file_path for r in verdicts if r.is_utf8)
-    legacy = sorted(r.file_path for r in verdicts if not r.is_utf8)
+    utf8 = sorted(_exact_path(r.file_path) for r in verdicts if r.is_utf8)
+    legacy = sorted(_exact_path(r.file_path) for r in verdicts if not r.is_utf8)
     parts = []
     if utf8:
         parts.append(read_csv_text(spark, utf8, multi_line=multi_line))

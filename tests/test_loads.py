@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_analytics.plans import clean_load, records
+from cohort_analytics.plans import clean_load, pipeline, records, surveys
 from cohort_analytics.sources import (
     read_csv_inferred,
     read_csv_mixed_encoding,
@@ -14,6 +14,7 @@ from cohort_analytics.sources import (
     write_csv,
     write_version,
 )
+from cohort_analytics.sources.csv import WRITE_OPTIONS
 from cohort_analytics.sources.versioned import read_table_set, version_path
 
 STUDENTS = "student_id string, first_name string, last_name string, entry_term string, " \
@@ -143,7 +144,6 @@ def test_sql_text_attrition_parses_padded_credits(spark):
 
 
 def test_runner_stops_at_the_first_failure_and_reruns_cleanly(spark, data_root, scratch_dir):
-    from cohort_analytics.plans import pipeline
     from cohort_analytics.sources import current_export
 
     source = os.path.join(data_root, "sf0.001")
@@ -152,11 +152,11 @@ def test_runner_stops_at_the_first_failure_and_reruns_cleanly(spark, data_root,
     # Only the roster is present, so the survey merge fails.
     os.symlink(os.path.join(source, "loss_roster.parquet"), os.path.join(partial, "loss_roster.parquet"))
     out = os.path.join(scratch_dir, "out")
-    report = pipeline.run_jobs(spark, partial, out)
+    report = pipeline.run_all_jobs(spark, partial, out).collect()
     assert [(j, s) for j, _, s, _ in report] == [("loss_profile", "succeeded"), ("survey_merge", "failed"),
                                                  ("address_audit", "not_run"), ("records_attrition", "not_run")]
     assert [n for *_, n in report] == [spark.read.parquet(f"{source}/loss_roster.parquet").count(), None, None, None]
-    pipeline.run_jobs(spark, partial, out)
+    pipeline.run_all_jobs(spark, partial, out)
     again = spark.read.options(header="true", multiLine="true", escape='"').csv(
         current_export(spark, f"{out}/loss_profile/loss_roster_enriched"))
     assert again.count() == report[0][3]
@@ -219,3 +219,15 @@ def test_clean_load_stores_sound_rows_that_pass_validation(spark, data_root, scr
         assert sum(r["rows"] for r in counts if r.table_name == table) == rows.count()
         aside = stored[f"{table}_set_aside"].selectExpr("coalesce(sum(copies), 0)").first()[0]
         assert stored[table].count() + aside == rows.count()
+
+
+def test_jobs_give_the_same_report_from_csv(spark, data_root, scratch_dir):
+    tables_dir, extracts = os.path.join(data_root, "sf0.001"), f"{scratch_dir}/csv extracts"
+    for table in [*surveys.TAGS, "loss_roster", "student_addresses", *records.KEYS]:
+        rows = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+        rows.write.options(**WRITE_OPTIONS).csv(f"{extracts}/{table}")
+    spark.read.parquet(f"{tables_dir}/zip_state_weights.parquet").write.parquet(f"{extracts}/zip_state_weights.parquet")
+    found = pipeline.run_all_jobs_from_csv(spark, extracts, f"{scratch_dir}/a").collect()
+    expected = pipeline.run_all_jobs(spark, tables_dir, f"{scratch_dir}/b").collect()
+    assert [r[:4] for r in found] == [tuple(r) for r in expected]
+    assert all((r.error is not None) == (r.status == "failed") for r in found)
