@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order: str, prefer: str | None = None) -> DataFrame:
     """One row per non-NULL ``key``: the row with the greatest ``order``.
 
-    Implemented as a hash aggregation of ``max(struct(order, ...))``, which
-    runs partially on each partition before the shuffle, instead of a window
-    sort: a key with very many versions costs one partial maximum per
-    partition.  Ties on ``order`` go to rows whose ``prefer`` column is larger
+    An aggregation of ``max(struct(order, ...))``.  Spark sorts by key for it on
+    both sides of the shuffle; the first sort pays for partial maxima, so that a
+    key with very many versions sends one row per partition, where a window
+    would gather all its versions in one task.  Ties on ``order`` go to rows whose ``prefer`` column is larger
     (for example existing rows over incoming ones), then to the larger values
     of the remaining columns, so the result is deterministic and re-applying
     it changes nothing.

@@ -1,0 +1,67 @@
+"""Stored tables that grow by numbered batches, such as a stream's.
+
+Each batch is written once, as a run of its own.  When ten runs of one size are
+complete they are merged into one run of the next size, so that a row is
+rewritten once for each tenfold growth in batches, and readers open at most
+nine runs of each size.
+
+A run is a folder ``run-<first batch>-<batches>-<id>``, complete once Spark's
+``_SUCCESS`` marker is there.  A replayed batch whose run is complete is
+skipped; one that stopped part-way is written to a new folder.  Nothing is
+deleted: expire merged runs with the storage's retention policy.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohort_analytics.sources.versioned import hadoop_path
+
+MERGE_RUNS = 10
+
+
+def _runs(spark: SparkSession, root: str, first: int = 0, end: int | None = None) -> list[str]:
+    """The fewest complete runs that hold the batches from ``first`` up to
+    ``end`` (or the last one written)."""
+    fs, folder, jvm = hadoop_path(spark, root)
+    folders: dict[int, list[tuple[int, str]]] = {}
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        name = status.getPath().getName()
+        if name.startswith("run-"):
+            _, start, batches, _ = name.split("-")
+            folders.setdefault(int(start), []).append((int(batches), f"{root.rstrip('/')}/{name}"))
+    found = []
+    while end is None or first < end:
+        fitting = sorted((r for r in folders.get(first, []) if end is None or first + r[0] <= end), reverse=True)
+        run = next((r for r in fitting if fs.exists(jvm.org.apache.hadoop.fs.Path(r[1], "_SUCCESS"))), None)
+        if run is None:
+            break
+        found.append(run[1])
+        first += run[0]
+    return found
+
+
+def append_batch(batch: DataFrame, root: str, batch_id: int,
+                 merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Add batch number ``batch_id`` (counted from 0, without gaps).
+
+    ``merge`` reduces the rows of one or several batches, for example to the
+    latest per key; it must give the same result however they are grouped.
+    """
+    spark, size, rows = batch.sparkSession, 1, batch
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        if size > 1:
+            rows = spark.read.schema(batch.schema).parquet(*_runs(spark, root, first, batch_id + 1))
+        if len(_runs(spark, root, first, batch_id + 1)) != 1:
+            merge(rows).write.parquet(f"{root.rstrip('/')}/run-{first}-{size}-{uuid.uuid4().hex}")
+        size *= MERGE_RUNS
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The rows of all batches.  Rows of different runs are not merged."""
+    runs = _runs(spark, root)
+    return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)

@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 _PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path``, the path on it, and the JVM view."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -37,7 +38,7 @@ def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
 
     ``marker`` is the file, relative to a version folder, written last.
     """
-    fs, hroot, jvm = _fs(spark, root)
+    fs, hroot, jvm = hadoop_path(spark, root)
     if not fs.exists(hroot):
         return []
     out = []
@@ -58,7 +59,7 @@ def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
 def next_version(spark: SparkSession, root: str) -> int:
     """A version number above every version folder below ``root``, finished
     or not, so a new write never lands on existing files."""
-    fs, hroot, _ = _fs(spark, root)
+    fs, hroot, _ = hadoop_path(spark, root)
     if not fs.exists(hroot):
         return 0
     numbers = [int(st.getPath().getName()[len(_PREFIX):]) for st in fs.listStatus(hroot)

@@ -11,8 +11,9 @@ nor double-counts a record:
   batch overwrites the same version;
 * deduplication uses ``dropDuplicates`` (state store) into the file sink,
   whose commit log makes appends exactly-once;
-* the upsert merges each micro-batch into the current-state table as a new
-  version, built from the last version committed before that batch;
+* the upsert and the attrition list write each micro-batch once and merge
+  batches now and then (:mod:`cohort_analytics.sources.batches`), so a batch
+  never rewrites the whole table; readers merge the few runs that are left;
 * the watermarked job closes daily windows once a lateness bound passes and
   drops records arriving after that.
 
@@ -21,7 +22,7 @@ records present, stops, and returns the current result table, so it can run
 as a scheduled job.  Given ``processing_time`` (for example "1 minute") it
 instead starts the streams continuously and returns their
 ``StreamingQuery`` handles; ``read_*`` functions give the current result at
-any time.
+any time.  ``files_per_batch`` sets how many landed files one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -38,13 +39,8 @@ from cohort_analytics.functions import (
     term_label,
 )
 from cohort_analytics.operators.dedupe import latest_per_key
-from cohort_analytics.sources.versioned import (
-    committed_versions,
-    read_latest,
-    read_version,
-    version_path,
-    write_version,
-)
+from cohort_analytics.sources.batches import append_batch, read_batches
+from cohort_analytics.sources.versioned import read_latest, write_version
 
 ENROLLMENT_SCHEMA = StructType([
     StructField("enrollment_id", StringType()),
@@ -86,7 +82,8 @@ def _latest(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
 
 # Running registration and distinct-student counts per term ------------------
 
-def term_counts(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
+def term_counts(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None,
+                files_per_batch: int = 1):
     """Run the term-count streams to completion and return the current counts.
 
     Registrations are a per-term count; distinct students come from a
@@ -94,7 +91,7 @@ def term_counts(spark: SparkSession, source_dir: str, root: str, processing_time
     keep only small per-term results in their sinks; the pair state of the
     distinct count is exactly what an exact distinct needs.
     """
-    rows = (enrollment_stream(spark, source_dir)
+    rows = (enrollment_stream(spark, source_dir, files_per_batch)
             .filter(is_counting_registration(F.col("registered_flag")))
             .withColumn("label", term_label(F.col("term")))
             .filter(F.col("label").isNotNull()))
@@ -118,10 +115,11 @@ def read_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Records per UTC day of recording and flag -----------------------------------
 
-def daily_windows(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
+def daily_windows(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None,
+                  files_per_batch: int = 1):
     """Tumbling one-day windows of recorded_at per normalised flag; late
     records still count (no watermark: the window state is kept)."""
-    stream = enrollment_stream(spark, source_dir)
+    stream = enrollment_stream(spark, source_dir, files_per_batch)
     counts = stream.groupBy(F.window("recorded_at", "1 day").alias("w"),
                             F.upper(strip(F.col("registered_flag"))).alias("flag")).agg(
         F.count(F.lit(1)).alias("rows"))
@@ -139,10 +137,11 @@ def read_daily_windows(spark: SparkSession, root: str) -> DataFrame:
 
 # Exact re-sends dropped -------------------------------------------------------
 
-def dedupe(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
+def dedupe(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None,
+           files_per_batch: int = 1):
     """Each distinct record (all six columns, NULL equal to NULL) once, appended
     to a Parquet sink whose commit log makes a restart emit nothing twice."""
-    stream = enrollment_stream(spark, source_dir).dropDuplicates(COLUMNS)
+    stream = enrollment_stream(spark, source_dir, files_per_batch).dropDuplicates(COLUMNS)
     sink = f"{root}/distinct_records"
     q = _run(stream.writeStream.outputMode("append").format("parquet").option("path", sink), root, "dedupe",
              processing_time)
@@ -155,37 +154,44 @@ def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
 
 # Current state per enrollment id ------------------------------------------------
 
+# Versions of a record are ordered by time; of equal times the batch that came
+# first wins, so a stored row is replaced only by a later one.
+VERSIONS_SCHEMA = ("enrollment_id string, student_id string, term string, credits_enrolled string, "
+                   "registered_flag string, version struct<recorded_at: timestamp_ntz, minus_batch: bigint>")
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "enrollment_id", "version")
+
+
 def _upsert_batch(table_root: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in committed_versions(spark, table_root) if v < batch_id]
-        incoming = batch.select(*COLUMNS, F.lit(0).alias("_from_current"))
-        if earlier:
-            current = read_version(spark, table_root, earlier[-1]).select(*COLUMNS, F.lit(1).alias("_from_current"))
-            incoming = current.unionByName(incoming)
-        merged = latest_per_key(incoming, "enrollment_id", "recorded_at", prefer="_from_current")
-        write_version(merged.select(*COLUMNS), table_root, version=batch_id)
-    return merge
-
-
-def upsert(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = F.struct("recorded_at", F.lit(-batch_id).cast("long").alias("minus_batch"))
+        append_batch(batch.withColumn("version", version).drop("recorded_at"), table_root, batch_id, _latest_versions)
+    return write
+
+
+def upsert(spark: SparkSession, source_dir: str, root: str, processing_time: str | None = None,
+           files_per_batch: int = 1):
     """Merge each micro-batch into the current-state table keyed by
     enrollment_id: new ids are inserted, a row is replaced only by a later
     recorded_at."""
     table = f"{root}/current"
-    stream = enrollment_stream(spark, source_dir).filter(F.col("enrollment_id").isNotNull())
+    stream = enrollment_stream(spark, source_dir, files_per_batch).filter(F.col("enrollment_id").isNotNull())
     q = _run(stream.writeStream.foreachBatch(_upsert_batch(table)), root, "upsert", processing_time)
     return [q] if processing_time else read_current(spark, root)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, f"{root}/current", schema=ENROLLMENT_SCHEMA)
+    versions = _latest_versions(read_batches(spark, f"{root}/current", VERSIONS_SCHEMA))
+    return versions.select(*COLUMNS[:-1], "version.recorded_at")
 
 
 # Daily registrations closed by a watermark -------------------------------------
 
 def watermark_windows(spark: SparkSession, source_dir: str, root: str,
-                      lateness: str = "3 days", processing_time: str | None = None):
+                      lateness: str = "3 days", processing_time: str | None = None,
+                      files_per_batch: int = 1):
     """Daily registration counts emitted once ``lateness`` has passed beyond a
     day's end; records arriving after their day was emitted are dropped, so
     the state holds only the open days.
@@ -196,7 +202,7 @@ def watermark_windows(spark: SparkSession, source_dir: str, root: str,
     """
     # Watermarks need an instant; recorded_at is a UTC wall-clock time (the
     # session time zone is expected to be UTC, as for the other jobs).
-    stream = (enrollment_stream(spark, source_dir)
+    stream = (enrollment_stream(spark, source_dir, files_per_batch)
               .withColumn("event_time", F.col("recorded_at").cast("timestamp"))
               .withWatermark("event_time", lateness))
     counts = stream.groupBy(F.window("event_time", "1 day").alias("w")).agg(
@@ -220,7 +226,7 @@ def read_closed_days(spark: SparkSession, root: str) -> DataFrame:
 
 def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame, root: str,
                       fall: str = "Fall 2025", spring: str = "Spring 2026",
-                      processing_time: str | None = None):
+                      processing_time: str | None = None, files_per_batch: int = 1):
     """Keep the fall-to-spring attrition list current as registrations arrive.
 
     Each micro-batch appends (idempotently, by batch id) the fall
@@ -231,36 +237,29 @@ def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame,
     """
     entrants = students.filter(F.col("entry_term") == F.lit(fall)).select(
         "student_id", "first_name", "last_name", "state_residence", "athlete_flag")
-    stream = enrollment_stream(spark, source_dir).filter(F.col("registered_flag") == "Y")
+    stream = enrollment_stream(spark, source_dir, files_per_batch).filter(F.col("registered_flag") == "Y")
     fall_rows = (stream.filter(F.col("term") == F.lit(fall)).select("student_id", "credits_enrolled")
                  .join(entrants, "student_id", "inner")
                  .select("student_id", concat_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
                          "state_residence", "athlete_flag",
                          integral_value(F.col("credits_enrolled")).alias("credits_enrolled")))
     returned = stream.filter(F.col("term") == F.lit(spring)).select("student_id")
-    q1 = _run(fall_rows.writeStream.foreachBatch(_versioned_sink(f"{root}/fall_rows")), root, "fall_rows",
+    q1 = _run(fall_rows.writeStream.foreachBatch(_batch_sink(f"{root}/fall_rows")), root, "fall_rows",
               processing_time)
-    q2 = _run(returned.writeStream.foreachBatch(_dedup_batch_sink(f"{root}/returned")), root, "returned",
+    q2 = _run(returned.writeStream.foreachBatch(_batch_sink(f"{root}/returned", DataFrame.distinct)), root, "returned",
               processing_time)
     return [q1, q2] if processing_time else read_attrition_list(spark, root)
 
 
-def _dedup_batch_sink(table_root: str):
+def _batch_sink(table_root: str, merge=lambda rows: rows):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.distinct(), table_root, version=batch_id)
+        append_batch(batch, table_root, batch_id, merge)
     return write
 
 
-def _all_versions(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    versions = committed_versions(spark, table_root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[version_path(table_root, v) for v in versions])
-
-
 def read_attrition_list(spark: SparkSession, root: str) -> DataFrame:
-    listed = _all_versions(spark, f"{root}/fall_rows",
-                           "student_id string, full_name string, state_residence string, "
-                           "athlete_flag string, credits_enrolled long")
-    back = _all_versions(spark, f"{root}/returned", "student_id string").distinct()
+    listed = read_batches(spark, f"{root}/fall_rows",
+                          "student_id string, full_name string, state_residence string, "
+                          "athlete_flag string, credits_enrolled long")
+    back = read_batches(spark, f"{root}/returned", "student_id string").distinct()
     return listed.join(back, "student_id", "left_anti")
