@@ -14,7 +14,6 @@ from cohort_analytics.functions.numeric import (
     integral_value,
     is_integral,
     parse_count,
-    parse_number_or_null,
     parse_rate,
 )
 from cohort_analytics.functions.terms import (
@@ -47,7 +46,7 @@ __all__ = [
     "extract_state_token", "extract_zip", "fill_missing_text", "first_non_blank",
     "integral_value", "is_counting_registration", "is_integral", "is_missing",
     "normalize_key", "normalize_missing", "normalize_text", "null_if_missing",
-    "parse_count", "parse_number_or_null", "parse_rate", "regular_seq",
+    "parse_count", "parse_rate", "regular_seq",
     "regular_seq_to_label", "seq_to_label", "strip", "term_label", "term_season",
     "term_seq", "term_year", "zero_pad",
 ]

@@ -34,11 +34,6 @@ def parse_rate(c: Column) -> Column:
     )
 
 
-def parse_number_or_null(c: Column) -> Column:
-    """Double from text when it matches the number pattern, else NULL."""
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
-
-
 def is_integral(c: Column) -> Column:
     """True when the text is a whole number ('12', '12.0', '-3', ' 15').
 

@@ -19,9 +19,6 @@ from cohort_analytics.functions.text import strip
 
 TERM_PATTERN = r"(?i)^\s*(spring|summer|fall)\s*([0-9]{4})\s*$"
 
-# Position of each season within a calendar year, in time order.
-SEASON_ORDER = {"Spring": 0, "Summer": 1, "Fall": 2}
-
 
 def term_season(c: Column) -> Column:
     """'Spring', 'Summer' or 'Fall'; NULL when the text does not parse."""

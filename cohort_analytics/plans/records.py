@@ -34,7 +34,6 @@ from cohort_analytics.sources import read_table
 from cohort_analytics.sources.versioned import (
     read_latest,
     read_table_set,
-    read_version,
     write_table_set,
     write_version,
 )
@@ -200,14 +199,16 @@ def conform_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrollment_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Classify every enrollment row, writing clean and quarantined rows as
-    two tables (``status=clean`` and ``status=quarantined`` of a new
-    version) in one pass."""
+    """Classify every enrollment row and write two tables as one new version:
+    ``clean`` with the columns of enrollments, and ``quarantined`` with the
+    reason besides.  Returns the rows of both."""
     target = out or job_dir(spark, "quarantine", data_tag(tables_dir))
     rows = quarantine(read_table(spark, tables_dir, "enrollments"), read_table(spark, tables_dir, "students"))
-    version = write_version(rows, target, partition_by=["status"])
-    written = read_version(spark, target, version)
-    return written.select(*ENROLLMENT_COLUMNS, "status", "reason")
+    write_table_set({"clean": rows.filter("status = 'clean'").drop("status", "reason"),
+                     "quarantined": rows.filter("status = 'quarantined'").drop("status")}, target)
+    written = read_table_set(spark, target)
+    return union_all([written["clean"].select("*", F.lit("clean").alias("status"), F.lit(None).cast("string").alias("reason")),
+                      written["quarantined"].select(*ENROLLMENT_COLUMNS, F.lit("quarantined").alias("status"), "reason")])
 
 
 def table_full_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

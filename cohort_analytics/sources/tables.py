@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-STUDENT_TABLES = ("students", "enrollments", "degrees")
-SURVEY_TABLES = ("hd_survey", "om_survey", "gr_survey", "gr200_survey", "ef_survey")
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

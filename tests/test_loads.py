@@ -221,6 +221,18 @@ def test_clean_load_stores_sound_rows_that_pass_validation(spark, data_root, scr
         assert stored[table].count() + aside == rows.count()
 
 
+def test_quarantine_stores_two_tables(spark, data_root, scratch_dir):
+    tables_dir, made = os.path.join(data_root, "odd"), f"{scratch_dir}/empty"
+    rows = records.enrollment_quarantine(spark, tables_dir, f"{scratch_dir}/odd")
+    stored, source = read_table_set(spark, f"{scratch_dir}/odd"), spark.read.parquet(f"{tables_dir}/enrollments.parquet")
+    assert stored["clean"].columns == source.columns and stored["quarantined"].columns == [*source.columns, "reason"]
+    assert stored["clean"].count() + stored["quarantined"].count() == rows.count() == source.count()
+    assert stored["quarantined"].filter("reason is null").count() == 0
+    for table in ("students", "enrollments"):  # extracts without rows
+        spark.read.parquet(f"{tables_dir}/{table}.parquet").limit(0).write.parquet(f"{made}/{table}.parquet")
+    assert records.enrollment_quarantine(spark, made, f"{scratch_dir}/none").count() == 0
+
+
 def test_jobs_give_the_same_report_from_csv(spark, data_root, scratch_dir):
     tables_dir, extracts = os.path.join(data_root, "sf0.001"), f"{scratch_dir}/csv extracts"
     for table in [*surveys.TAGS, "loss_roster", "student_addresses", *records.KEYS]:
