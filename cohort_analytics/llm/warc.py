@@ -85,9 +85,11 @@ def _content(value: F.Column, head: F.Column, length: F.Column) -> F.Column:
     return F.substring(value.cast("binary"), F.octet_length(head) + len(END) + 1, length.cast("int"))
 
 
-def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """Every place where a record may start: file, offset, successor, header,
-    and the payload's size and digest if no further magic interrupts it."""
+def candidates(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Every place where a record may start: row number, file, offset and
+    successor.  Beside it, for each row number, the header, and the payload's
+    size and digest if no further magic interrupts it; these are wide, and only
+    needed once the records are known."""
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?im)^Content-Length: *([0-9]{1,18})", 1)
     seen = (_segments(spark, path).withColumn("row", F.monotonically_increasing_id()).withColumn("head", head)
@@ -97,10 +99,12 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
                              *_described(F.col("head"), _content(F.col("value"), F.col("head"), F.col("length")))))
     order = Window.partitionBy("file").orderBy("split", "row")
     end = F.sum(F.col("bytes") + len(MAGIC)).over(order)
-    return (seen.withColumn("offset", end - F.col("bytes") - 2 * len(MAGIC))
-            .filter(F.col("offset") >= 0)  # what precedes the first magic is no candidate
-            .withColumn("next", F.col("offset") + len(MAGIC) + F.octet_length("head") + F.col("length") + 2 * len(END))
-            .drop("split", "row"))
+    spots = (seen.select("file", "split", "row", "bytes", "hash", (F.octet_length("head") + F.col("length")).alias("size"))
+             .withColumn("offset", end - F.col("bytes") - 2 * len(MAGIC))
+             .filter(F.col("offset") >= 0)  # what precedes the first magic is no candidate
+             .withColumn("next", F.col("offset") + len(MAGIC) + F.col("size") + 2 * len(END))
+             .drop("split", "size"))
+    return spots, seen.select("row", "head", "length", "http_head", "stored_bytes", "stored_digest")
 
 
 def _reached(runs: DataFrame) -> DataFrame:
@@ -124,7 +128,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Nothing is read from a file that does not start with a record, nor beyond
     a record without a length.
     """
-    found = candidates(spark, path)
+    found, described = candidates(spark, path)
     order = Window.partitionBy("file").orderBy("offset")
     found = saved(found.withColumn("following", F.lead("offset").over(order)))
     gaps = F.coalesce(F.col("next") != F.col("following"), F.lit(True))
@@ -139,12 +143,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     real = _reached(runs).select("file", F.col("head").alias("head_of_run"), F.lit(True).alias("real"))
     found = (found.join(real, ["file", "head_of_run"], "left")
              .withColumn("record", F.last(F.when(F.col("real"), F.col("offset")), ignorenulls=True).over(order)))
-    whole = F.coalesce(F.col("next") <= F.col("following"), F.lit(True))
-    found = saved(found.withColumn("whole", whole).drop("head_of_run", "following"))
+    found = saved(found.withColumn("whole", F.coalesce(F.col("next") <= F.col("following"), F.lit(True)))
+                  .drop("head_of_run", "following"))
     columns = ["file", "offset", "next", "head", "http_head", "stored_bytes", "stored_digest"]
-    records = found.filter("real and length is not null")
-    return records.filter("whole").select(*columns).unionByName(
-        _interrupted(spark, path, found, records.filter("not whole")).select(*columns))
+    records = found.filter("real and next is not null").select("row", "file", "offset", "next", "whole")
+    whole, others = records.filter("whole"), records.filter("not whole")
+    return described.join(whole, "row").select(*columns).unionByName(
+        _interrupted(spark, path, found, join_bounded(described, others, ["row"], "inner")).select(*columns))
 
 
 def _interrupted(spark: SparkSession, path: str, found: DataFrame, records: DataFrame) -> DataFrame:
