@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cohort_analytics.plans import addresses, identity, progression, risk, roster, surveys
-from conftest import duck
+from comparison import duck
 
 
 def _mid(data_root):
