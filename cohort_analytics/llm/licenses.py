@@ -1,19 +1,21 @@
 """License notices in documents, found by conditional compression.
 
-Passages that mention a licence in some way are compressed on their own and
-then with each known notice as a dictionary.  The better a notice predicts the
-passage, the more the compressed size drops.  The notices with the largest
-reductions are then compared word by word, which tells apart notices that
-differ in a version number or a single condition.
+Around every word that hints at a licence, a block of about each known notice's
+length is searched for the passage closest to the notice.  The passage is
+compressed on its own and with the notice as a dictionary: if it is the notice,
+that saves a good part of the notice's own compressed size.  Comparing the words
+then tells apart notices that differ in a version number or a single condition.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
-from collections.abc import Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.sources.tables import read_table
 
+
 #: Known notices: short statements, and the texts usually put into files.
 NOTICES: dict[str, list[str]] = {
     "MIT": [
@@ -65,112 +68,127 @@ NOTICES: dict[str, list[str]] = {
     "all rights reserved": ["All rights reserved."],
 }
 
-#: Passages without any of these words are no candidates.
+#: Every notice has one of these words.
 CUES = r"(?i)licen[cs]|copyright|permission|public domain|free software|rights reserved|warrant"
-#: Notices compared word by word for each candidate.
-COMPARED = 4
-#: Least share of a passage's compressed size that a notice must save.
+#: Least share of its own compressed size that a notice must save on a passage.
 MIN_REDUCTION = 0.2
 #: Share of a notice's words that may differ: none in short ones.
 MAX_CHANGED = 0.05
+#: Characters read on both sides of a cue: twice the longest notice, as comment
+#: marks and indentation can stand between its words.
+REACH = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
 
-#: Longest passage of several lines: no notice above is half as long.
-MAX_PASSAGE = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
-
+_CUE = re.compile(CUES)
 _WORD = re.compile(r"\w[\w.\-/]*\w|\w")
-
-
-class Matcher:
-    """Finds which notice, if any, a passage holds."""
-
-    def __init__(self, notices: Mapping[str, list[str]]) -> None:
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.notices = []
-        for name, texts in notices.items():
-            for text in texts:
-                words = _WORD.findall(text.lower())
-                raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.notices.append((name, words, zstandard.ZstdCompressor(level=3, dict_data=raw)))
-
-    def match(self, passage: str) -> tuple[str, float, list[str]] | None:
-        """Name, size reduction and changed words ("-" missing, "+" added)."""
-        words = _WORD.findall(passage.lower())
-        raw = " ".join(words).encode()
-        if not raw:
-            return None
-        alone = len(self.plain.compress(raw))
-        saved = [(1 - len(with_notice.compress(raw)) / alone, i) for i, (_, _, with_notice) in enumerate(self.notices)]
-        best = None
-        for reduction, i in sorted(saved, key=lambda x: (-x[0], x[1]))[:COMPARED]:
-            name, notice, _ = self.notices[i]
-            if reduction < MIN_REDUCTION:
-                break
-            changed = _changes(notice, words)
-            if len(changed) <= MAX_CHANGED * len(notice):
-                # Fewest changes, then the longest notice.
-                key = (len(changed) / len(notice), -len(notice), i)
-                if best is None or key < best[0]:
-                    best = key, (name, reduction, changed)
-        return best and best[1]
+_CLOSING = re.compile(r"[.)\"'\u201d]*")
+
+
+class Notice:
+    """A known notice, ready to be looked for."""
+
+    def __init__(self, name: str, text: str) -> None:
+        self.name, self.words = name, _WORD.findall(text.lower())
+        self.allowed = int(MAX_CHANGED * len(self.words))
+        self.ids = {w: i for i, w in enumerate(dict.fromkeys(self.words))}
+        raw = " ".join(self.words).encode()
+        self.alone = zstandard.ZstdCompressor(level=3)
+        self.primed = zstandard.ZstdCompressor(
+            level=3, dict_data=zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self.size = len(self.alone.compress(raw))
+
+    def reduction(self, passage: list[str]) -> float:
+        """What the notice saves on a passage, as a share of its own size."""
+        raw = " ".join(passage).encode()
+        return (len(self.alone.compress(raw)) - len(self.primed.compress(raw))) / self.size
+
+    def places(self, block: list[str]) -> Iterator[tuple[int, int, int]]:
+        """Number of changed words, start and end wherever the block holds the
+        notice with few enough changes."""
+        there = np.array([self.ids.get(w, -1) for w in block])
+        # Fewest changes up to each word of the block, times ``unit``, less the
+        # start: of equally good places the shortest wins.
+        unit = len(block) + 1
+        at = np.arange(unit)
+        best = -at
+        for word in self.words:
+            new = best + unit
+            new[1:] = np.minimum(new[1:], np.where(there == self.ids[word], best[:-1], new[1:]))
+            best = np.minimum.accumulate(new - at * unit) + at * unit
+        changes = -(-best // unit)
+        for end in np.flatnonzero(changes <= self.allowed).tolist():
+            yield int(changes[end]), int(changes[end] * unit - best[end]), end
 
 
 def _changes(notice: list[str], words: list[str]) -> list[str]:
-    """Words by which a passage's version of a notice differs from it.
-
-    What the passage says before and after the notice does not count.
-    """
-    blocks = [b for b in difflib.SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return [f"-{w}" for w in notice]
-    out, at, seen = [], 0, blocks[0].b
-    for b in blocks:
-        out += [f"-{w}" for w in notice[at:b.a]] + [f"+{w}" for w in words[seen:b.b]]
-        at, seen = b.a + b.size, b.b + b.size
-    return out + [f"-{w}" for w in notice[at:]]
-
-
-def passages(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of the candidate passages of a text: each line with a cue,
-    and the lines from there to a blank one, as far as a notice could reach."""
-    cue = re.compile(CUES)
-    for found in cue.finditer(text):
-        start = text.rfind("\n", 0, found.start()) + 1
-        end = text.find("\n", found.end())
-        end = len(text) if end < 0 else end
+    """Words by which a passage differs from a notice ("-" missing, "+" added)."""
+    out = []
+    for kind, a, b, c, d in difflib.SequenceMatcher(None, notice, words, autojunk=False).get_opcodes():
+        if kind != "equal":
+            out += [f"-{w}" for w in notice[a:b]] + [f"+{w}" for w in words[c:d]]
+    return out
+
+
+def regions(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of a text that are near a cue."""
+    start = end = None
+    for cue in _CUE.finditer(text):
+        if end is not None and cue.start() - REACH > end:
+            yield start, end
+            start = None
+        start = max(0, cue.start() - REACH) if start is None else start
+        end = min(len(text), cue.end() + REACH)
+    if end is not None:
         yield start, end
-        blank = re.compile(r"\n[^\S\n]*(?:\n|$)").search(text, end, start + MAX_PASSAGE)
-        last = blank.start() if blank else min(len(text), start + MAX_PASSAGE)
-        if last > end:
-            yield start, last
+
+
+def notices_in(text: str) -> Iterator[tuple[int, int, str, float, list[str]]]:
+    """Start, end, license, size reduction and changed words of each notice."""
+    for first, last in regions(text):
+        found = list(_WORD.finditer(text, first, last))
+        words = [w.group().lower() for w in found]
+        starts = [w.start() for w in found]
+        cues = sorted({bisect_right(starts, c.start()) - 1 for c in _CUE.finditer(text, first, last)})
+        candidates = set()
+        for i, notice in enumerate(_notices()):
+            n, until = len(notice.words) + notice.allowed, -1
+            for cue in cues:
+                if cue < until:
+                    continue  # within reach of the last block
+                low, until = max(0, cue - n), cue + n
+                block = words[low:until + n]
+                if len(notice.ids.keys() - set(block)) <= notice.allowed:
+                    candidates |= {(changed - len(notice.words), i, low + a, low + b)
+                                   for changed, a, b in notice.places(block)}
+        # The longest notices first; what they cover is no other notice.
+        taken, out = np.zeros(len(words), bool), []
+        for _, i, a, b in sorted(candidates):
+            if taken[a:b].any():
+                continue
+            notice = _notices()[i]
+            reduction, changed = notice.reduction(words[a:b]), _changes(notice.words, words[a:b])
+            if reduction >= MIN_REDUCTION:
+                taken[a:b] = True
+                out.append((starts[a], _CLOSING.match(text, found[b - 1].end()).end(), notice.name, reduction, changed))
+        yield from sorted(out)
 
 
 @lru_cache(maxsize=1)
-def _matcher() -> Matcher:
-    return Matcher(NOTICES)
+def _notices() -> list[Notice]:
+    return [Notice(name, text) for name, texts in NOTICES.items() for text in texts]
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
     """License notices in ``docs`` (doc_id, text), one row for each: doc_id,
     start and end in the text, license, size_reduction and changed_words.
 
-    A notice within one line is reported with that line, one spread over
-    several with a passage that starts with it.  Null and empty texts hold none; repeated rows are reported
-    repeatedly.
+    Null and empty texts hold none; repeated rows are reported repeatedly.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _matcher()
         for batch in batches:
             out = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text, until = text.as_py(), -1
-                for start, end in sorted(set(passages(text))):
-                    if start < until:
-                        continue  # part of a notice found already
-                    found = known.match(text[start:end])
-                    if found:
-                        out.append((doc, start, end, *found))
-                        until = end
+                out += [(doc, *notice) for notice in notices_in(text.as_py())]
             if out:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],

@@ -97,3 +97,15 @@ def test_license_notices_are_told_apart_by_wording(spark):
     assert {i: r.license for i, r in got.items()} == {1: "MIT", 2: "CC-BY-NC-4.0", 3: "CC-BY-4.0", 4: "MIT"}
     assert texts[1][got[1].start:got[1].end] == "Released under the MIT License."
     assert got[4].start == texts[4].index("Permission")
+
+
+def found_licenses(text):
+    return [n[2] for n in licenses.notices_in(text)]
+
+
+def test_license_notices_are_found_within_long_lines():
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            assert found_licenses(f"{prose(80)} {text} {prose(80)}") == [name], text
+    dual = f"{prose(60)} Licensed under the MIT License. {prose(3)} Licensed under the Apache License, Version 2.0. {prose(60)}"
+    assert found_licenses(dual) == ["MIT", "Apache-2.0"]
