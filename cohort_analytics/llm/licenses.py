@@ -83,11 +83,16 @@ _WORD = re.compile(r"\w[\w.\-/]*\w|\w")
 _CLOSING = re.compile(r"[.)\"'\u201d]*")
 
 
+def _word(found: str) -> str:
+    """A word as it is compared: links differ in their protocol only."""
+    return "http" if (word := found.lower()) == "https" else word
+
+
 class Notice:
     """A known notice, ready to be looked for."""
 
     def __init__(self, name: str, text: str) -> None:
-        self.name, self.words = name, _WORD.findall(text.lower())
+        self.name, self.words = name, [_word(w) for w in _WORD.findall(text)]
         self.allowed = int(MAX_CHANGED * len(self.words))
         self.ids = {w: i for i, w in enumerate(dict.fromkeys(self.words))}
         raw = " ".join(self.words).encode()
@@ -145,7 +150,7 @@ def notices_in(text: str) -> Iterator[tuple[int, int, str, float, list[str]]]:
     """Start, end, license, size reduction and changed words of each notice."""
     for first, last in regions(text):
         found = list(_WORD.finditer(text, first, last))
-        words = [w.group().lower() for w in found]
+        words = [_word(w.group()) for w in found]
         starts = [w.start() for w in found]
         cues = sorted({bisect_right(starts, c.start()) - 1 for c in _CUE.finditer(text, first, last)})
         candidates = set()

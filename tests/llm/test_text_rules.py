@@ -109,3 +109,51 @@ def test_license_notices_are_found_within_long_lines():
             assert found_licenses(f"{prose(80)} {text} {prose(80)}") == [name], text
     dual = f"{prose(60)} Licensed under the MIT License. {prose(3)} Licensed under the Apache License, Version 2.0. {prose(60)}"
     assert found_licenses(dual) == ["MIT", "Apache-2.0"]
+
+
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+"""
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+APACHE_HEADER = """   Copyright 2020 A. Nobody
+
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+   See the License for the specific language governing permissions and
+   limitations under the License.
+"""
+
+
+@pytest.mark.parametrize("text,name,first,last", [
+    (MIT_TEXT, "MIT", "Permission", "portions of the Software."),
+    (MPL_HEADER, "MPL-2.0", "This Source", "MPL/2.0"),
+    (APACHE_HEADER, "Apache-2.0", "Licensed", "express or implied.")])
+def test_published_license_texts_are_found_across_lines(text, name, first, last):
+    whole = f"{prose(30)}\n{text}\n{prose(30)}"
+    (start, end, found, _, changed), = licenses.notices_in(whole)
+    assert (found, changed) == (name, []) and whole[start:].startswith(first) and whole[:end].endswith(last)
