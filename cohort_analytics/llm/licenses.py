@@ -24,6 +24,23 @@ from pyspark.sql import functions as F
 from cohort_analytics.sources.tables import read_table
 
 
+def _gnu(name: str, version: str) -> str:
+    """The header that the GNU licences ask for, without the program's name."""
+    return ("is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{name} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+            "option) any later version.")
+
+
+def _bsd(third: str) -> list[str]:
+    """The BSD conditions up to the disclaimer, as a numbered and a plain list."""
+    text = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+            "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+            "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+            "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+            f"other materials provided with the distribution. {third}THIS SOFTWARE IS PROVIDED BY")
+    return [text, re.sub(r"\b\d\. ", "", text)]
+
+
 #: Known notices: short statements, and the texts usually put into files.
 NOTICES: dict[str, list[str]] = {
     "MIT": [
@@ -37,24 +54,42 @@ NOTICES: dict[str, list[str]] = {
         "substantial portions of the Software."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software "
         "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
         "KIND, either express or implied."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU General Public License Version 2, June 1991",
+        "is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "version 2 as published by the Free Software Foundation.",
+        _gnu("General Public License", "2")],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+        "GNU General Public License Version 3, 29 June 2007",
+        _gnu("General Public License", "3")],
+    "LGPL-2.0": ["GNU Library General Public License Version 2, June 1991", _gnu("Library General Public License", "2")],
+    "LGPL-2.1": ["GNU Lesser General Public License Version 2.1, February 1999", _gnu("Lesser General Public License", "2.1")],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        _gnu("Lesser General Public License", "3")],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        _gnu("Affero General Public License", "3")],
     "MPL-2.0": [
+        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    # The name in the third condition varies, so it is left out.
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        *_bsd("3. Neither the name of nor the names of its contributors may be used to endorse or promote products derived "
+              "from this software without specific prior written permission. ")],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", *_bsd("")],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."],
@@ -74,6 +109,10 @@ CUES = r"(?i)licen[cs]|copyright|permission|public domain|free software|rights r
 MIN_REDUCTION = 0.2
 #: Share of a notice's words that may differ: none in short ones.
 MAX_CHANGED = 0.05
+#: Words that tell licences apart, which may not differ.
+TELLING = frozenset("affero lesser library apache mozilla mit bsd isc by nc nd sa noncommercial non-commercial "
+                    "noderivatives sharealike not".split())
+
 #: Characters read on both sides of a cue: twice the longest notice, as comment
 #: marks and indentation can stand between its words.
 REACH = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
@@ -124,13 +163,18 @@ class Notice:
             yield int(changes[end]), int(changes[end] * unit - best[end]), end
 
 
-def _changes(notice: list[str], words: list[str]) -> list[str]:
-    """Words by which a passage differs from a notice ("-" missing, "+" added)."""
-    out = []
+def _changes(notice: list[str], words: list[str]) -> tuple[list[str], bool]:
+    """Words by which a passage differs from a notice ("-" missing, "+" added),
+    and whether one of them is a version number or tells licences apart."""
+    out, telling = [], False
     for kind, a, b, c, d in difflib.SequenceMatcher(None, notice, words, autojunk=False).get_opcodes():
         if kind != "equal":
-            out += [f"-{w}" for w in notice[a:b]] + [f"+{w}" for w in words[c:d]]
-    return out
+            for sign, side, first, last in (("-", notice, a, b), ("+", words, c, d)):
+                for i in range(first, last):
+                    out.append(sign + side[i])
+                    version = side[i][0].isdigit() and ("." in side[i] or side[i - 1:i] in (["version"], ["v"]))
+                    telling |= version or side[i] in TELLING
+    return out, telling
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
@@ -170,8 +214,8 @@ def notices_in(text: str) -> Iterator[tuple[int, int, str, float, list[str]]]:
             if taken[a:b].any():
                 continue
             notice = _notices()[i]
-            reduction, changed = notice.reduction(words[a:b]), _changes(notice.words, words[a:b])
-            if reduction >= MIN_REDUCTION:
+            reduction, (changed, telling) = notice.reduction(words[a:b]), _changes(notice.words, words[a:b])
+            if reduction >= MIN_REDUCTION and not telling:
                 taken[a:b] = True
                 out.append((starts[a], _CLOSING.match(text, found[b - 1].end()).end(), notice.name, reduction, changed))
         yield from sorted(out)

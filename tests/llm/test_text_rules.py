@@ -157,3 +157,38 @@ def test_published_license_texts_are_found_across_lines(text, name, first, last)
     whole = f"{prose(30)}\n{text}\n{prose(30)}"
     (start, end, found, _, changed), = licenses.notices_in(whole)
     assert (found, changed) == (name, []) and whole[start:].startswith(first) and whole[:end].endswith(last)
+
+
+GNU_HEADER = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU {} as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+{} Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+{} Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+"""
+THIRD = """
+{} Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_similar_license_texts_are_told_apart():
+    for title, version, name in [("General Public License", "2", "GPL-2.0"), ("General Public License", "3", "GPL-3.0"),
+                                 ("Lesser General Public License", "2.1", "LGPL-2.1"), ("Lesser General Public License", "3", "LGPL-3.0"),
+                                 ("Affero General Public License", "3", "AGPL-3.0")]:
+        assert found_licenses(GNU_HEADER.format(";", title, ";", version)) == [name]
+    assert found_licenses(GNU_HEADER.format(":", "General Public License", ",", "7")) == []
+    for marks in ("1.", "2.", "3."), "***":
+        assert found_licenses(BSD_TEXT.format(*marks[:2], "")) == ["BSD-2-Clause"]
+        assert found_licenses(BSD_TEXT.format(*marks[:2], THIRD.format(marks[2]))) == ["BSD-3-Clause"]
