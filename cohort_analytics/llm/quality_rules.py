@@ -38,8 +38,12 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 PASSAGE_WORDS = 8
 
-#: Share of a group's documents whose spread is estimated.
-BULK = 0.75
+#: Share of a group's documents whose spread is estimated: junk of one kind
+#: stays outside as long as it makes up less than half of the group.
+BULK = 0.5
+#: Variance of normal vectors with as many features, relative to that of the half
+#: nearest to their centre.
+BULK_SCALE = 1.69
 STEPS = 3
 #: Groups with fewer documents use the estimate of their language, and
 #: languages with fewer that of all documents.
@@ -181,6 +185,7 @@ def _invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cov = np.empty((len(f), p, p))
         for k, (i, j) in enumerate(pairs):
             cov[:, i, j] = cov[:, j, i] = squares[:, k] - centre[:, i] * centre[:, j]
+        cov *= BULK_SCALE
         cov += np.diag(np.square(LEAST_SPREAD))
         inverse = np.linalg.inv(cov)
         yield pd.DataFrame({"key": f["key"], "total": f["total"], "centre": list(centre),

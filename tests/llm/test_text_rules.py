@@ -50,6 +50,13 @@ def test_outliers_are_rejected_and_prose_is_kept(spark):
     assert all(r.base_failed for r in got if r.doc_id >= 2000)
 
 
+def test_junk_that_makes_up_much_of_a_source_is_rejected(spark):
+    good = [(i, "en", "s1", prose(rng.randint(30, 300))) for i in range(180)]
+    bad = [(1000 + i, "en", "s1", " ".join(w + "###" for w in prose(rng.randint(40, 90)).split())) for i in range(120)]
+    rows = spark.createDataFrame(good + bad, "doc_id long, lang string, source string, text string")
+    assert {r.doc_id for r in quality_rules.judge(rows).collect() if r.kept} == {g[0] for g in good}
+
+
 def test_quality_rules_take_an_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, lang string, source string, text string")
     assert quality_rules.judge(rows).count() == 0
