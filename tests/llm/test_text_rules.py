@@ -93,6 +93,20 @@ def test_boilerplate_lines_are_dropped_per_site(spark):
     assert len(got) == len(pages + copies + odd)
 
 
+def test_near_copies_keep_their_text(spark):
+    menu = "Menu | Home | News | About\nContact | Imprint | Terms of use"
+    pages = [(i, "a.example", f"{menu}\n{prose(12)}\n{prose(12)}") for i in range(60)]
+    lines = [prose(12) for _ in range(8)]
+    copies = []
+    for i in range(40):  # each differs in one word, in any of its lines
+        words = [line.split() for line in lines]
+        words[i % 8][rng.randrange(12)] = f"changed{i}"
+        copies.append((100 + i, "a.example", "\n".join([menu, *map(" ".join, words)])))
+    rows = spark.createDataFrame(pages + copies, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(rows).collect()}
+    assert got == {i: text.removeprefix(menu + "\n") for i, _, text in pages + copies}
+
+
 def test_license_notices_are_told_apart_by_wording(spark):
     mit = licenses.NOTICES["MIT"][2]
     wrapped = re.sub(r"((?:\S+ ){12})", r"\1\n", mit)
