@@ -179,8 +179,10 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Places of the pieces of ``docs``: doc_id, piece, start, length,
-    ids_crc32, sequence_id and offset."""
+    ids_crc32, sequence_id and offset; with ``keep_ids`` also their ids, which
+    in order of offset make up each sequence."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(saved(pieces(docs, tokenizer_path).drop("ids")))
+    found = pieces(docs, tokenizer_path)
+    return pack(saved(found if keep_ids else found.drop("ids")))
