@@ -13,4 +13,7 @@ applies it to the tables of a folder:
 * ``chat`` - conversations formatted for training, with a loss mask.
 * ``bpe`` - byte-level BPE for texts of any length.
 * ``near_dup`` - near-duplicate groups from MinHash collisions.
+* ``toxicity`` - abusive terms, misspelt or not, weighed by how they are used.
+* ``alignment`` - tokens of two tokenizers that stand for the same bytes.
+* ``spelling`` - words one edit apart and the usual form of each.
 """

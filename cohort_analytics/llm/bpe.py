@@ -34,9 +34,6 @@ from cohort_analytics.sources.tables import read_table
 CACHED = 1_000_000
 
 LETTER, NUMBER, BLANK, OTHER = 0, 1, 2, 3
-#: Code points with Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
-               0x3000]
 #: Endings that form a pre-token with the apostrophe before them.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -146,7 +143,7 @@ def _kinds() -> np.ndarray:
         major = unicodedata.category(chr(c))[0]
         if major in "LN":
             kind[c] = LETTER if major == "L" else NUMBER
-    kind[WHITE_SPACE] = BLANK
+    kind[tb.WHITE_SPACE] = BLANK
     return kind
 
 
@@ -240,17 +237,11 @@ class Encoder:
         ids = np.frombuffer(b"".join(found), np.uint32)
         begin = np.cumsum(size) - size
         total = np.concatenate([[0], np.cumsum(size[which])])
-        return _gather(ids, begin[which], size[which]), total[np.searchsorted(starts, bounds)]
+        return tb.gather(ids, begin[which], size[which]), total[np.searchsorted(starts, bounds)]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that ids stand for."""
-        return _gather(self.bytes, self.start[ids], self.length[ids])
-
-
-def _gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """``values[begin:begin + size]`` of each pair, joined."""
-    shift = begin - (np.cumsum(size) - size)
-    return values[np.repeat(shift, size) + np.arange(int(size.sum()))]
+        return tb.gather(self.bytes, self.start[ids], self.length[ids])
 
 
 _encoders: dict[str, Encoder] = {}

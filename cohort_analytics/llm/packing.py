@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.llm.tables import saved
+from cohort_analytics.llm.textbytes import WHITE_SPACE
 from cohort_analytics.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -58,6 +61,28 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: Texts from this length on are searched for very long runs of white space.
+LONG_TEXT = 100_000
+_BLANKS = "".join(map(chr, WHITE_SPACE))
+_LONG_RUN = re.compile(f"(?<![{_BLANKS}])[{_BLANKS}]{{10000,}}")
+
+
+def encode(encoding: tiktoken.Encoding, text: str, **special: Any) -> np.ndarray:
+    """Ids of a text, however long its runs of white space.
+
+    The library gives up on splitting a run of about a million characters.  Such
+    a run is a pre-token by itself, but for its last character if a word follows.
+    """
+    parts, at = [], 0
+    for run in _LONG_RUN.finditer(text) if len(text) >= LONG_TEXT else ():
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], **special),
+                  encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    rest = encoding.encode_to_numpy(text[at:], **special)
+    return np.concatenate([*parts, rest]).astype(np.uint32) if parts else rest
+
+
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of each document (doc_id, text): doc_id, piece, start,
     length, ids_crc32 and ids (little-endian 32-bit integers).
@@ -74,7 +99,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
         for batch in batches:
             out, held = [], 0
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode(encoding, text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     raw = ids[a:b].tobytes()

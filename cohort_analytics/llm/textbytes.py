@@ -22,6 +22,10 @@ CHUNK_BYTES = 1 << 18
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Code points with Unicode's White_Space property.
+WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+               0x3000]
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -140,3 +144,9 @@ def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=total[1:])
     return np.diff(total[first])
+
+
+def gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``values[begin:begin + size]`` of each pair, joined."""
+    shift = begin - (np.cumsum(size) - size)
+    return values[np.repeat(shift, size) + np.arange(int(size.sum()))]
