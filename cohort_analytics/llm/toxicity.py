@@ -112,15 +112,23 @@ class Lexicon:
 
     def __init__(self, words: dict[str, float], stems: dict[str, float], clean: frozenset[str] = frozenset()) -> None:
         self.words, self.stems, self.clean = words, stems, clean
-        self.trie = trie(w for w in words if len(w) >= EDITED_LETTERS)
+        # One edit leaves the first two or the last two letters of a term alone, so
+        # a word only walks the terms of about its length that share either.
+        near: dict[tuple[int, str, str], list[str]] = {}
+        for term in words:
+            for n in range(len(term) - EDITS, len(term) + EDITS + 1) if len(term) >= EDITED_LETTERS else ():
+                near.setdefault((n, term[:2], ""), []).append(term)
+                near.setdefault((n, "", term[-2:]), []).append(term)
+        self.tries = {key: trie(terms) for key, terms in near.items()}
         self.sizes = sorted({len(s) for s in stems}, reverse=True)
         self.known: dict[bytes, float] = {}
 
     def misspelt(self, word: str) -> list[str]:
         """Terms that this other word may stand for."""
-        if word in self.words or len(word) < EDITED_LETTERS - EDITS or word in self.clean:
+        tries = [self.tries.get((len(word), word[:2], "")), self.tries.get((len(word), "", word[-2:]))]
+        if tries == [None, None] or word in self.words or word in self.clean:
             return []
-        return within_edits(word, self.trie)
+        return [term for t in tries if t for term in within_edits(word, t)]
 
     def weight(self, token: bytes) -> float:
         """Weight of the strongest term in a token (0: none)."""
@@ -128,9 +136,12 @@ class Lexicon:
         if known is None:
             known = 0.0
             for word in _PARTS.findall(token.decode().lower()):
-                stem = max((self.stems.get(word[:n], 0.0) for n in self.sizes if n < len(word)), default=0.0)
-                near = max((self.words[w] for w in self.misspelt(word)), default=0.0)
-                known = max(known, self.words.get(word, 0.0), stem, MISSPELT * near)
+                known = max(known, self.words.get(word, 0.0))
+                for size in self.sizes:
+                    if size < len(word):
+                        known = max(known, self.stems.get(word[:size], 0.0))
+                for term in self.misspelt(word):
+                    known = max(known, MISSPELT * self.words[term])
             if len(self.known) >= CACHED:
                 self.known.clear()
             if len(token) <= 64:
