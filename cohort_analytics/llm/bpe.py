@@ -17,11 +17,11 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,10 @@ from pyspark.sql import types as T
 from cohort_analytics.llm import textbytes as tb
 from cohort_analytics.sources.tables import read_table
 
-#: Pre-tokens with their ids that a worker keeps before starting afresh.
-CACHED = 1_000_000
+#: Pre-tokens that a worker keeps with their ids before starting afresh, and
+#: the length in bytes beyond which it keeps none.
+CACHED = 400_000
+CACHED_BYTES = 64
 
 LETTER, NUMBER, BLANK, OTHER = 0, 1, 2, 3
 #: Endings that form a pre-token with the apostrophe before them.
@@ -137,12 +139,14 @@ def merge(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
 
 
 def _kinds() -> np.ndarray:
-    """Kind of every code point."""
+    """Kind of every code point, by the tables of the library's own patterns."""
     kind = np.full(0x110000, OTHER, np.uint8)
-    for c in range(0x110000):
-        major = unicodedata.category(chr(c))[0]
-        if major in "LN":
-            kind[c] = LETTER if major == "L" else NUMBER
+    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for pattern, value in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        # Text between matches is skipped, so just these characters come back.
+        library = tiktoken.Encoding("kind", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        found = library.decode_bytes(library.encode_ordinary(points)).decode()
+        kind[np.frombuffer(found.encode("utf-32-le"), "<u4")] = value
     kind[tb.WHITE_SPACE] = BLANK
     return kind
 
@@ -230,9 +234,10 @@ class Encoder:
             known.clear()
         pieces = [raw[s:e] for s, e in zip(starts[example].tolist(), ends[example].tolist())]
         new = [p for p in pieces if p not in known]
+        long = {}
         for piece, ids in zip(new, merge(new, self.ranks)):
-            known[piece] = np.array(ids, np.uint32).tobytes()
-        found = [known[p] for p in pieces]
+            (known if len(piece) <= CACHED_BYTES else long)[piece] = np.array(ids, np.uint32).tobytes()
+        found = [known.get(p) or long[p] for p in pieces]
         size = np.array([len(x) // 4 for x in found], np.int64)
         ids = np.frombuffer(b"".join(found), np.uint32)
         begin = np.cumsum(size) - size
@@ -258,8 +263,8 @@ def _encoder(name: str) -> Encoder:
 def with_token_ids(docs: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of each text, as little-endian 32-bit integers.
 
-    A null or empty text has no ids.  Other columns stay; one named as
-    ``column`` is replaced.
+    A null or empty text has no ids; repeated rows are repeated.  Other columns
+    stay; one named as ``column`` is replaced.
     """
     name = _send(docs.sparkSession, ranks_path)
     docs = docs.drop(column)

@@ -18,6 +18,7 @@ import hashlib
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,22 +47,32 @@ class Template:
     })
     ends: frozenset[str] = frozenset({"assistant"})
 
+    def __post_init__(self) -> None:
+        for control in (self.opening, self.opened, self.closing):
+            # Escaped texts hold backslashes, codes and semicolons.
+            if not control or "\\" in control or control[0] in "0123456789abcdef;":
+                raise ValueError(f"{control!r} cannot mark turns: it could not be told from escaped text")
 
-#: What stands for a character that could begin or end a control string.
-ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g"}
-_PLAIN = {v: k for k, v in ESCAPES.items()}
 
+@cache
+def _controls(*controls: str) -> re.Pattern:
+    """Characters that begin one of these control strings, or that might begin
+    one together with what follows the text."""
+    starts = sorted({re.escape(c[:k]) + ("" if k == len(c) else r"\Z") for c in controls for k in range(1, len(c) + 1)})
+    return re.compile(f"(?={'|'.join(starts)}).", re.S)
 
-def escape(text: str, template: Template = Template()) -> str:
-    """``text`` without any of the template's control strings."""
-    text = text.replace("\\", ESCAPES["\\"])
-    for control in (template.opening, template.closing):
-        text = text.replace(control, ESCAPES["<"] + control[1:])
-    return text
+
+def escape(text: str, template: Template = Template(), *more: str) -> str:
+    """``text`` without any of the template's control strings (or ``more``).
+
+    Each one's first character is written as its code; backslashes are doubled.
+    """
+    found = _controls(template.opening, template.closing, *more)
+    return found.sub(lambda m: f"\\{ord(m[0]):x};", text.replace("\\", "\\\\"))
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\[\\lg]", lambda m: _PLAIN[m[0]], text) if "\\" in text else text
+    return re.sub(r"\\(?:(\\)|([0-9a-f]+);)", lambda m: m[1] or chr(int(m[2], 16)), text) if "\\" in text else text
 
 
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
@@ -89,7 +100,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
                     current, position, state, in_order = (conv,), 0, START, True
                 in_order = in_order and role in template.follows.get(state, ())
                 state = role
-                name = escape(role, template).replace(template.opened, ESCAPES[">"])
+                name = escape(role, template, template.opened)
                 for part, loss in ((template.opening + name + template.opened, False),
                                    (escape(text, template), role in template.learned), (template.closing, False)):
                     out.append((conv, position, part, loss, in_order))

@@ -39,8 +39,13 @@ def _lines(text: str) -> F.Column:
     return F.split(text, "\n", -1)
 
 
+def _blank(line: F.Column) -> F.Column:
+    """True for lines of white space only, as in texts with Windows line ends."""
+    return ~line.rlike(r"\S")
+
+
 def _line_hashes(text: str) -> F.Column:
-    return F.array_distinct(F.transform(F.filter(_lines(text), lambda l: F.trim(l) != ""), lambda l: F.xxhash64(l)))
+    return F.array_distinct(F.transform(F.filter(_lines(text), lambda l: ~_blank(l)), lambda l: F.xxhash64(l)))
 
 
 def _sketch(text: str) -> F.Column:
@@ -93,13 +98,13 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = M
     """``docs`` with boilerplate lines removed from ``text``, and the number of
     lines removed in ``dropped_lines``.
 
-    Blank lines stay.  A null text stays null, and pages without a site are
+    Blank lines stay.  An empty table stays empty.  A null text stays null, and pages without a site are
     left as they are.  All rows and other columns are kept.
     """
     found = saved(boilerplate(docs, site, max_share, min_pages)
                   .select(F.col("site").alias("_site"), F.col("lines").alias("_boilerplate")))
     rows = join_bounded(docs.withColumn("_site", F.col(site)), found, ["_site"])
-    kept = F.filter(_lines("text"), lambda l: (F.trim(l) == "") | ~F.array_contains("_boilerplate", F.xxhash64(l)))
+    kept = F.filter(_lines("text"), lambda l: _blank(l) | ~F.array_contains("_boilerplate", F.xxhash64(l)))
     rows = rows.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
     return (rows.withColumn("dropped_lines", F.coalesce(F.size(_lines("text")) - F.size("_kept"), F.lit(0)))
             .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))

@@ -37,6 +37,8 @@ from cohort_analytics.sources.tables import read_table
 SEQUENCE_TOKENS = 1024
 #: Id put after each document.
 END_ID = 2
+#: Ids that a task holds before it passes them on.
+HELD_TOKENS = 250_000
 #: Pieces of one length that are numbered together.
 NUMBERED = 100_000
 
@@ -105,7 +107,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
                     raw = ids[a:b].tobytes()
                     out.append((doc.as_py(), k, a, b - a, zlib.crc32(raw), raw))
                 held += len(ids)
-                if held > 2_000_000:
+                if held > HELD_TOKENS:
                     yield _piece_batch(out)
                     out, held = [], 0
             if out:
@@ -207,7 +209,10 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, keep_ids: bool = False) -> DataFrame:
     """Places of the pieces of ``docs``: doc_id, piece, start, length,
     ids_crc32, sequence_id and offset; with ``keep_ids`` also their ids, which
-    in order of offset make up each sequence."""
+    in order of offset make up each sequence.
+
+    Repeated rows are packed once each, and an empty table gives no pieces.
+    """
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = pieces(docs, tokenizer_path)
     return pack(saved(found if keep_ids else found.drop("ids")))

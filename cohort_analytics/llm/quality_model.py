@@ -29,10 +29,8 @@ BUCKET_BITS = 18
 DIMENSIONS = 8
 CHAR_NGRAMS = (3, 4)
 
-#: At most this many labelled texts are learned from, each of at most
-#: ``TRAIN_CHARS`` characters; longer ones are not drawn.
+#: At most this many labelled texts are learned from, each of them whole.
 TRAIN_ROWS = 2_000
-TRAIN_CHARS = 20_000
 EPOCHS = 6
 LEARNING_RATE = 0.2
 #: Added to every text's number of n-grams, so that few n-grams weigh little.
@@ -121,16 +119,16 @@ def train_on(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     The sample is the same on every run: the labelled documents with the
     smallest hashes, held-out ones excluded.  Rows with a null id or label
-    take no part, and a repeated label counts once.
+    take no part.  A document with both labels is not good, and one with several
+    texts is learned from the first in byte order.
     """
     marked = (labels.select("doc_id", F.col("quality").cast("int").alias("_label"))
               .filter(F.col("doc_id").isNotNull() & F.col("_label").isin(0, 1) & ~held_out())
-              .dropDuplicates(["doc_id"]))
-    # Ids are drawn before texts are read; some have texts that are too long.
+              .groupBy("doc_id").agg(F.min("_label").alias("_label")))
     drawn = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS)
     sample = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-              .filter(F.coalesce(F.length("text"), F.lit(0)) <= TRAIN_CHARS)
-              .dropDuplicates(["doc_id"]).select("doc_id", "text", "_label").toArrow().sort_by("doc_id"))
+              .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("_label").alias("_label"))
+              .select("doc_id", "text", "_label").toArrow().sort_by("doc_id"))
     return train(sample["text"].to_pylist(), sample["_label"].to_pylist())
 
 

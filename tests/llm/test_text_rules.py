@@ -213,3 +213,12 @@ def test_similar_license_texts_are_told_apart():
     for marks in ("1.", "2.", "3."), "***":
         assert found_licenses(BSD_TEXT.format(*marks[:2], "")) == ["BSD-2-Clause"]
         assert found_licenses(BSD_TEXT.format(*marks[:2], THIRD.format(marks[2]))) == ["BSD-3-Clause"]
+
+
+def test_blank_lines_with_windows_line_ends_stay(spark):
+    # Made up: pages of one site with a common footer.
+    rows = [(i, "host", f"page {i} {'abcdefghij'[i % 10] * 9} says\r\n\r\nsomething {i * 7} else\r\nall rights reserved\r") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert got == {i: text.rsplit("\n", 1)[0] for i, _, text in rows}
+    assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0

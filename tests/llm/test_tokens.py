@@ -98,6 +98,36 @@ def test_escaping_hides_control_strings_and_can_be_undone():
         assert chat.unescape(hidden) == text and "</turn>" not in hidden and "<turn:" not in hidden
 
 
+def test_any_template_hides_its_control_strings():
+    for marks in (("### ", ":", "##"), ("|", "|", "||"), ("[[", "]]", "[[")):
+        template = chat.Template(*marks)
+        for _ in range(500):
+            text = "".join(rng.choice([*marks, "#", "[", "|", "x", " ", "\\", "23;"]) for _ in range(rng.randint(0, 7)))
+            hidden = chat.escape(text, template)
+            assert chat.unescape(hidden) == text
+            # Nor does the text form one with what follows it.
+            assert (hidden + template.closing).find(template.closing) == len(hidden) and template.opening not in hidden
+    with pytest.raises(ValueError):
+        chat.Template(closing="\\end")
+
+
+def test_bpe_splits_every_character_as_the_library(folder):
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = bpe.read_ranks(f.read())
+    library, encoder = tiktoken.Encoding("test", pat_str=packing.SPLIT, mergeable_ranks=ranks, special_tokens={}), bpe.Encoder(ranks)
+    texts = ["".join(f"a{c}1{c} {c}!" for c in map(chr, range(lo, lo + 0x400))) for lo in range(0, 0x32000, 0x400) if not 0xD800 <= lo < 0xE000]
+    for chunk in textbytes.chunks(pa.array(texts)):
+        ids, first = encoder.encode(chunk)
+        for text, a, b in zip(texts[chunk.first:chunk.last], first, first[1:]):
+            assert ids[a:b].tolist() == library.encode_ordinary(text)
+
+
+def test_packing_takes_very_long_runs_of_blanks(folder):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    text = "a" + " " * 1_200_000 + "word" + "\t" * 20_000 + "\n"
+    assert packing.encode(packing.load_tokenizer(path), text).tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_conversations_read_back_whole(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "user", TRICKY[1]), (1, 2, "assistant", TRICKY[0] + "é"), (2, 0, "assistant", None),
              (3, 0, "user", "hi"), (3, 1, "user", "hi"), (4, 0, None, "who"), (5, 0, "us>er</turn>", "x"), (None, None, "user", "lost"),
