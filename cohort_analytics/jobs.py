@@ -7,14 +7,18 @@ from cohort_analytics.plans import (
     attrition,
     benchmarks,
     clean_load,
+    comparisons,
+    history,
     identity,
     pipeline,
     programs,
     progression,
     records,
+    redaction,
     risk,
     roster,
     surveys,
+    survival,
 )
 
 JOBS = {
@@ -36,6 +40,7 @@ JOBS = {
     "survey_manifest": surveys.survey_manifest,
     "retention_vs_completion": surveys.retention_vs_completion,
     "retention_completion_fit": surveys.retention_completion_fit,
+    "survey_redaction_bounds": redaction.survey_redaction_bounds,
     "survey_coverage": surveys.survey_coverage,
     "merge_fanout_check": surveys.merge_fanout_check,
     "survey_cell_quality": surveys.survey_cell_quality,
@@ -75,6 +80,11 @@ JOBS = {
     "term_attrition_sql": attrition.term_attrition_sql,
     "term_attrition_all_falls": attrition.term_attrition_all_falls,
     "attrition_excluding_graduates": attrition.attrition_excluding_graduates,
+    "attrition_by_report_date": history.attrition_by_report_date,
+    "time_to_departure": survival.time_to_departure,
+    "unusual_program_losses": comparisons.unusual_program_losses,
+    "departure_note_terms": comparisons.departure_note_terms,
+    "athlete_peer_comparison": comparisons.athlete_peer_comparison,
     "attrition_rate_by_group": progression.attrition_rate_by_group,
     "credit_load_persistence": progression.credit_load_persistence,
     "program_attrition_rates": programs.program_attrition_rates,

@@ -22,6 +22,15 @@ from cohort_analytics.sources import read_table
 CUBE = ("discipline", "athlete", "state")
 
 
+def complete_falls(enrollments: DataFrame) -> DataFrame:
+    """Years (fall) with records of both 'Fall <fall>' and the spring after: at
+    most one row per four-digit year."""
+    is_fall = F.col("term").startswith("Fall")
+    return (enrollments.filter(F.col("term").rlike(r"^(Fall|Spring) [0-9]{4}\z"))
+            .groupBy((F.substring("term", -4, 4).cast("int") - F.when(is_fall, 0).otherwise(1)).alias("fall"))
+            .agg(F.bool_or(is_fall).alias("f"), F.bool_or(~is_fall).alias("s")).filter("f and s").select("fall"))
+
+
 def fall_registrants(enrollments: DataFrame) -> DataFrame:
     """Distinct (student_id, fall) registered in 'Fall <fall>', and whether they
     were lost: not registered in the spring after.
@@ -33,12 +42,9 @@ def fall_registrants(enrollments: DataFrame) -> DataFrame:
     rows = (enrollments.filter(F.col("term").rlike(r"^(Fall|Spring) [0-9]{4}\z"))
             .select("student_id", is_fall.alias("is_fall"), (F.col("registered_flag") == "Y").alias("registered"),
                     (F.substring("term", -4, 4).cast("int") - F.when(is_fall, 0).otherwise(1)).alias("fall")))
-    # At most one row per four-digit year.
-    complete = (rows.groupBy("fall").agg(F.bool_or("is_fall").alias("f"), F.bool_or(~F.col("is_fall")).alias("s"))
-                .filter("f and s").select("fall"))
     seen = (rows.filter(F.col("registered") & F.col("student_id").isNotNull()).groupBy("student_id", "fall")
             .agg(F.bool_or("is_fall").alias("came"), F.bool_and("is_fall").alias("lost")))
-    return seen.filter("came").join(F.broadcast(complete), "fall").select("student_id", "fall", "lost")
+    return seen.filter("came").join(F.broadcast(complete_falls(enrollments)), "fall").select("student_id", "fall", "lost")
 
 
 def with_programs(registrants: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -58,7 +64,8 @@ def with_programs(registrants: DataFrame, declarations: DataFrame) -> DataFrame:
     return registrants.join(programs, ["student_id", "fall"], "left")
 
 
-def _fall_term() -> Column:
+def fall_term() -> Column:
+    """The label of the column ``fall``."""
     return F.concat(F.lit("Fall "), F.lpad(F.col("fall").cast("string"), 4, "0"))
 
 
@@ -66,7 +73,7 @@ def program_rates(enrollments: DataFrame, declarations: DataFrame, roster: DataF
     """Per fall and program: students, lost, and how many the roster lists."""
     listed = roster.select(F.col("STUDENT_ID").alias("student_id"), F.col("TERM_LOST").alias("fall_term"),
                            F.lit(True).alias("listed")).distinct()
-    students = with_programs(fall_registrants(enrollments), declarations).withColumn("fall_term", _fall_term())
+    students = with_programs(fall_registrants(enrollments), declarations).withColumn("fall_term", fall_term())
     return (students.join(listed, ["student_id", "fall_term"], "left").groupBy("fall_term", "program")
             .agg(F.count(F.lit(1)).alias("students"), F.count_if("lost").alias("lost"),
                  (F.count_if("lost") / F.count(F.lit(1))).alias("loss_rate"),
@@ -95,7 +102,7 @@ def retention_cube(students: DataFrame, enrollments: DataFrame, declarations: Da
                           for kept in product((True, False), repeat=len(CUBE))])
     cells = rows.select("student_id", "fall", "lost", F.explode(groupings).alias("g")).distinct()
     enrolled, lost = F.count(F.lit(1)), F.count_if("lost")
-    return (cells.groupBy(_fall_term().alias("fall_term"), *[F.col(f"g.{c}").alias(c) for c in CUBE])
+    return (cells.groupBy(fall_term().alias("fall_term"), *[F.col(f"g.{c}").alias(c) for c in CUBE])
             .agg(enrolled.alias("enrolled"), (enrolled - lost).alias("retained"), lost.alias("lost"),
                  (lost / enrolled).alias("loss_rate")))
 

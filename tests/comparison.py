@@ -1,5 +1,7 @@
 """Comparing a job's rows with those of SQL that DuckDB runs over the same tables."""
 
+import datetime
+
 import duckdb
 
 TABLES = ["students", "enrollments", "degrees", "loss_roster", "student_addresses",
@@ -24,6 +26,8 @@ def _norm_value(v):
         return None
     import numpy as np
 
+    if isinstance(v, datetime.date):  # some frames hold dates as midnights
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (list, np.ndarray)):
         return [_norm_value(x) for x in v]
     if isinstance(v, (bool, np.bool_)):

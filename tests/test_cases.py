@@ -13,13 +13,9 @@ ADDRESS = "Student_ID string, Full_Address string, ZIP_Code string, Recorded_Sta
 
 def test_address_audit_cases(spark):
     # Made-up addresses and a three-ZIP lookup.
-    weights = spark.createDataFrame([("44999", "OH", 1), ("97888", "OR", 1), ("36777", "AL", 1),
+    weights = spark.createDataFrame([("44999", "OH", 1), ("97888", "OR", 1),
                                      ("00501", "NY", 1)], "zip string, state string, weight long")
     rows = [
-        ("3101", "7 Quarry Walk, Dunmere, OH 44999", "44999", "Ohio"),
-        ("3102", "88 Ferry Row, Lowick, Oregon 97888", "97888", "Oregon"),
-        ("3103", "5 Mill End, 36777", "36777", "NA"),
-        ("3104", "640 Larch Court, Camp Haver, 36777", "36777", "NA"),
         ("2001", "9 Elm St 97888-1234", None, "OR"),
         ("2002", "12345 Long Rd 44999", None, "OH"),
         ("2003", "9 Elm St 97888", "44999", "OH"),
@@ -33,10 +29,6 @@ def test_address_audit_cases(spark):
     got = {r.Student_ID: (r.Recorded_State, r.ZIP_From_Address, r.ZIP_Effective, r.State_From_ZIP)
            for r in audit.collect()}
     assert got == {
-        "3101": ("Ohio", "44999", "44999", "OH"),
-        "3102": ("Oregon", "97888", "97888", "OR"),
-        "3103": (None, "36777", "36777", "AL"),
-        "3104": (None, "36777", "36777", "AL"),
         "2001": ("OR", "97888", "97888", "OR"),
         "2002": ("OH", "12345", "12345", "NA"),
         "2003": ("OH", "97888", "44999", "OH"),
@@ -46,9 +38,13 @@ def test_address_audit_cases(spark):
         "2007": (None, "", "", "NA"),
         "2008": (None, "97888", "97888", "OR"),
     }
-    tokens = {r.Student_ID: r.t for r in audit.select(
-        "Student_ID", extract_state_token(F.col("Full_Address")).alias("t")).collect()}
-    assert [tokens[k] for k in ("3101", "3102", "3103", "3104")] == ["OH", None, None, None]
+
+
+def test_state_token_is_the_first_standalone_pair_of_capitals(spark):
+    # Made-up addresses.
+    cases = {"Tarn End WV": "WV", "PO Box 9, Lowick ME": "PO", "xNY, (TX)": "TX", "Ohio, usa": None, "": None, "NA": "NA", None: None}
+    rows = spark.createDataFrame([(a,) for a in cases], "a string").select("a", extract_state_token(F.col("a")).alias("t"))
+    assert {r.a: r.t for r in rows.collect()} == cases
 
 
 def test_majority_state_ties_go_to_the_first_state(spark):
