@@ -13,6 +13,7 @@ from cohort_analytics.plans import (
     pipeline,
     programs,
     progression,
+    publishing,
     records,
     redaction,
     risk,
@@ -40,6 +41,7 @@ JOBS = {
     "survey_manifest": surveys.survey_manifest,
     "retention_vs_completion": surveys.retention_vs_completion,
     "retention_completion_fit": surveys.retention_completion_fit,
+    "nearest_peer_institutions": benchmarks.nearest_peer_institutions,
     "survey_redaction_bounds": redaction.survey_redaction_bounds,
     "survey_coverage": surveys.survey_coverage,
     "merge_fanout_check": surveys.merge_fanout_check,
@@ -80,6 +82,7 @@ JOBS = {
     "term_attrition_sql": attrition.term_attrition_sql,
     "term_attrition_all_falls": attrition.term_attrition_all_falls,
     "attrition_excluding_graduates": attrition.attrition_excluding_graduates,
+    "publishable_loss_table": publishing.publishable_loss_table,
     "attrition_by_report_date": history.attrition_by_report_date,
     "time_to_departure": survival.time_to_departure,
     "unusual_program_losses": comparisons.unusual_program_losses,

@@ -1,4 +1,5 @@
-"""Eight-year completion compared: with peer institutions, and from year to year."""
+"""Eight-year completion compared: with peer institutions, and from year to year;
+and the institutions most similar to each."""
 
 from __future__ import annotations
 
@@ -6,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import NUMBER_PATTERN, parse_count
+from cohort_analytics.operators.nearest import nearest_in_plane
 from cohort_analytics.plans.sqltext import NUMBER_RE, count_sql
-from cohort_analytics.plans.surveys import KEY, completion_rate
+from cohort_analytics.plans.surveys import GRADUATION, KEY, completion_rate, keep_condition
 from cohort_analytics.sources import read_table
 
 COHORT = "10"
@@ -15,6 +17,8 @@ COHORT = "10"
 CURRENT_YEAR = 2022
 AWARDS = ("OMCERT8", "OMASSC8", "OMBACH8")
 NO_AWARD = "OMNOAWD"
+#: Similar institutions listed for each.
+PEERS = 10
 #: Completion rates are ranked slice by slice, so many tasks share one large peer group.
 SLICES = 1000
 
@@ -99,6 +103,25 @@ def changes_by_year(current: DataFrame, earlier: DataFrame, cohort: str = COHORT
                     .alias("comparable")))
 
 
+def similar_institutions(hd: DataFrame, gr: DataFrame, peers: int = PEERS) -> DataFrame:
+    """For each degree-granting institution the ``peers`` most similar ones of its
+    sector, by size of the bachelor's cohort (as a logarithm) and share of women.
+
+    Both count in standard deviations over all institutions.  An institution
+    listed under several sectors has peers in each.
+    """
+    men, women = (F.sum(F.greatest(parse_count(F.col(c)), F.lit(0))) for c in ("GRTOTLM", "GRTOTLW"))
+    cohorts = gr.filter(keep_condition(gr, GRADUATION)).groupBy(KEY).agg(men.alias("men"), women.alias("women")).filter("men + women >= 1")
+    listed = hd.filter(F.col("DEGGRANT") == "1").select(KEY, F.col("SECTOR").alias("Sector_Code")).distinct()
+    traits = (cohorts.join(listed.select(KEY).distinct(), KEY)
+              .select(KEY, F.log(F.col("men") + F.col("women")).alias("size"), (F.col("women") / (F.col("men") + F.col("women"))).alias("share")))
+    spread = traits.agg(F.stddev_pop("size").alias("size_spread"), F.stddev_pop("share").alias("share_spread"))  # one row
+    scaled = [F.coalesce(F.try_divide(F.col(c), F.col(f"{c}_spread")), F.lit(0.0)).alias(c) for c in ("size", "share")]
+    points = listed.join(traits.crossJoin(F.broadcast(spread)).select(KEY, *scaled), KEY)
+    return (nearest_in_plane(points, "Sector_Code", KEY, "size", "share", peers)
+            .select(KEY, "Sector_Code", "rank", F.col("peer").alias("peer_id"), "distance"))
+
+
 # Jobs ---------------------------------------------------------------------
 
 def peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +129,11 @@ def peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_with_peers(read_table(spark, tables_dir, "hd_survey"), read_table(spark, tables_dir, "om_survey"))
 
 
+def nearest_peer_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar institutions of each, as its comparison group."""
+    return similar_institutions(read_table(spark, tables_dir, "hd_survey"), read_table(spark, tables_dir, "gr_survey"))
+
+
 def survey_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each institution's completion between survey years."""
     return changes_by_year(read_table(spark, tables_dir, "om_survey"),
@@ -141,3 +169,16 @@ SELECT a.UNITID, a.survey_year, a.rate AS completion_rate, b.rate AS previous_ra
        COALESCE(a.rate - b.rate IS NOT NULL AND a.complete AND b.complete, false) AS comparable
 FROM r a LEFT JOIN r b ON b.UNITID = a.UNITID AND b.survey_year = a.survey_year - 1
 """
+
+# Without peer_id, as equally near peers may be listed in any order.
+NEAREST_PEER_DISTANCES_SQL = f"""
+WITH g AS (SELECT UNITID, sum(greatest({count_sql('GRTOTLM')}, 0)) AS m, sum(greatest({count_sql('GRTOTLW')}, 0)) AS w
+           FROM gr_survey WHERE GRTYPE = '2' AND CHRTSTAT = '12' GROUP BY UNITID),
+t AS (SELECT UNITID, ln(m + w) AS a, w / (m + w) AS b FROM g
+      WHERE m + w >= 1 AND UNITID IN (SELECT UNITID FROM hd_survey WHERE DEGGRANT = '1')),
+s AS (SELECT DISTINCT h.UNITID, SECTOR, a / (SELECT stddev_pop(a) FROM t) AS x, b / (SELECT stddev_pop(b) FROM t) AS y
+      FROM hd_survey h JOIN t USING (UNITID) WHERE DEGGRANT = '1')
+SELECT o.UNITID, o.SECTOR AS Sector_Code, CAST(row_number() OVER (PARTITION BY o.UNITID, o.SECTOR ORDER BY d) AS INT) AS rank, d AS distance
+FROM (SELECT o.UNITID, o.SECTOR, sqrt((o.x - p.x) ** 2 + (o.y - p.y) ** 2) AS d
+      FROM s o JOIN s p ON o.SECTOR IS NOT DISTINCT FROM p.SECTOR AND o.UNITID <> p.UNITID) o QUALIFY rank <= {PEERS}
+"""

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cohort_analytics.operators import binomial
+from cohort_analytics.operators.nearest import nearest_in_plane
 from cohort_analytics.plans import comparisons, redaction
 from cohort_analytics.plans.surveys import OUTCOMES
 from cohort_analytics.sources import current_export, read_csv_text, read_table
@@ -86,3 +87,18 @@ def test_redaction_bounds_are_those_of_all_fillings(spark):
                     least, most, more = (f(v[c] for v in fits[top]) if fits[top] else None for f, top in ((min, 7), (max, 7), (max, 8)))
                     expected[r["UNITID"], c] = (least, most if most == more else None, bool(fits[7]))
     assert got == expected and len(got) > 60
+
+
+def test_nearest_points_of_crowded_and_lonely_groups(spark):
+    # Most points lie close together, some far off, some on the same spot.
+    points = [(g, f"{g}{i}", rng.gauss(0, 1) ** 5, rng.choice([0.0, rng.random()])) for g, n in (("a", 150), ("b", 3), (None, 12), ("c", 1)) for i in range(n)]
+    points += [("a", f"same{i}", 0.5, 0.5) for i in range(9)]
+    rows = spark.createDataFrame([*points, ("a", "lost", None, 1.0)], "g string, id string, x double, y double")
+    got = {}
+    for r in nearest_in_plane(rows, "g", "id", "x", "y", 4).orderBy("rank").collect():
+        got.setdefault((r.g, r.id), []).append((r.peer, r.distance))
+    for g, i, x, y in points:
+        near = sorted(math.hypot(x - a, y - b) for h, j, a, b in points if h == g and j != i)[:4]
+        found = got.get((g, i), [])
+        assert [d for _, d in found] == pytest.approx(near) and len({p for p, _ in found}) == len(near)
+    assert nearest_in_plane(rows.limit(0), "g", "id", "x", "y", 4).count() == 0
