@@ -125,27 +125,42 @@ def attrition_excluding_graduates(spark: SparkSession, tables_dir: str,
 # The same attrition rule as SQL text with parameters, as a records database
 # would run it.  Catalyst turns NOT EXISTS into a left anti join.  Backslashes
 # are doubled because Spark SQL string literals process escapes.
+AWAY_SPARK_SQL = """
+SELECT * FROM {students} s
+WHERE s.entry_term = :fall
+  AND NOT EXISTS (SELECT 1 FROM {enrollments} r
+                  WHERE r.student_id = s.student_id AND r.term = :spring
+                    AND r.registered_flag = 'Y')
+"""
 ATTRITION_SPARK_SQL = r"""
 SELECT s.student_id, concat(s.first_name, ' ', s.last_name) AS full_name,
        s.state_residence, s.athlete_flag,
        CASE WHEN f.credits_enrolled RLIKE '^\\s*[+-]?[0-9]+(\\.0*)?\\s*$'
             THEN CAST(regexp_extract(f.credits_enrolled, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)
        END AS credits_enrolled
-FROM {students} s
+FROM {away} s
 JOIN {enrollments} f
   ON f.student_id = s.student_id AND f.term = :fall AND f.registered_flag = 'Y'
-WHERE s.entry_term = :fall
-  AND NOT EXISTS (SELECT 1 FROM {enrollments} r
-                  WHERE r.student_id = s.student_id AND r.term = :spring
-                    AND r.registered_flag = 'Y')
 """
 
 
+def attrition_list_sql(students: DataFrame, enrollments: DataFrame, fall: str = FALL, spring: str = SPRING) -> DataFrame:
+    """The attrition list from SQL text.
+
+    As in :func:`attrition_list`, entrants who stayed away are saved first, so
+    that an id with very many registrations can be split.
+    """
+    spark = students.sparkSession
+    shared_dir(spark)
+    away = sql_over_tables(spark, AWAY_SPARK_SQL, {"students": students, "enrollments": enrollments},
+                           {"fall": fall, "spring": spring}).checkpoint()
+    return sql_over_tables(spark, ATTRITION_SPARK_SQL, {"away": away, "enrollments": enrollments}, {"fall": fall})
+
+
 def term_attrition_sql(spark: SparkSession, tables_dir: str,
                        fall: str = FALL, spring: str = SPRING) -> DataFrame:
     """The attrition list from SQL text over the extracts."""
-    tables = {t: read_table(spark, tables_dir, t) for t in ("students", "enrollments")}
-    return sql_over_tables(spark, ATTRITION_SPARK_SQL, tables, {"fall": fall, "spring": spring})
+    return attrition_list_sql(read_table(spark, tables_dir, "students"), read_table(spark, tables_dir, "enrollments"), fall, spring)
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return. ---------

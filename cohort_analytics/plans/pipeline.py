@@ -84,12 +84,12 @@ def run_all_jobs_from_csv(spark: SparkSession, extracts_dir: str, out_root: str
     """The four jobs over CSV extracts, one folder ``<extracts_dir>/<table>`` each.
 
     Every file is decoded as a whole, as UTF-8 or else Windows-1252, and every
-    column read as text.  The ZIP weights are no extract and stay Parquet.
+    column read as text.  Only the loss roster holds texts with line breaks.  The ZIP weights are no extract and stay Parquet.
     """
     def read(name: str) -> DataFrame:
         if name == "zip_state_weights":
             return read_table(spark, extracts_dir, name)
-        return read_csv_mixed_encoding(spark, f"{extracts_dir.rstrip('/')}/{name}")
+        return read_csv_mixed_encoding(spark, f"{extracts_dir.rstrip('/')}/{name}", multi_line=name == "loss_roster")
 
     return run_jobs(spark, read, out_root or job_dir(spark, "run_all_csv", data_tag(extracts_dir)))
 

@@ -78,15 +78,14 @@ def read_csv_text(
     spark: SparkSession,
     path: str,
     columns=None,
-    multi_line: bool = True,
+    multi_line: bool = False,
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read headered CSV with every column as text and missing tokens as NULL.
 
     ``columns`` fixes the schema (all strings) instead of taking the header's
-    names.  ``multi_line`` allows line breaks inside quoted fields; it stops a
-    single file being split across tasks, so exports are written as many part
-    files.
+    names.  Many tasks share a large file, unless ``multi_line`` allows line breaks
+    inside quoted fields: only for extracts that hold such texts, then.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
     reader = reader.option("encoding", encoding)
@@ -124,6 +123,6 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read headered CSV inferring column types after nulling missing tokens."""
     return infer_text_types(read_csv_text(spark, path, multi_line=multi_line))

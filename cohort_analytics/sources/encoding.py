@@ -53,7 +53,7 @@ def _exact_path(uri: str) -> str:
 
 
 def read_csv_mixed_encoding(
-    spark: SparkSession, path: str, multi_line: bool = True
+    spark: SparkSession, path: str, multi_line: bool = False
 ) -> DataFrame:
     """Read every CSV file below ``path`` as text, decoding each file whole.
 

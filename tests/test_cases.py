@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import extract_state_token
@@ -132,3 +133,20 @@ def test_students_count_in_every_group_they_show(spark):
            for r in progression.rates_by_group(students, enrollments, "Fall 2025", "Spring 2026").collect()}
     assert got == {("state_residence", "OH"): (2, 1), ("state_residence", "OR"): (1, 1), ("athlete_flag", "Y"): (1, 1),
                    ("athlete_flag", "OTHER"): (1, 0), ("credit_band", "full_time"): (1, 1), ("credit_band", "part_time"): (1, 0)}
+
+
+def test_surveys_with_columns_absent(spark):
+    # Made-up survey rows.
+    awards = {"UNITID": "1", "OMCHRT": "10", "OMCERT4": "1", "OMASSC4": "2", "OMBACH4": "3", "OMNOAWD": "R"}
+    frame = lambda row: spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+    # Measures that a survey year lacks are left out, with the totals made of them.
+    got = surveys.normalize_survey(frame(awards), surveys.OUTCOMES).first().asDict()
+    assert got == {"UNITID": "1", "Cohort_Type": "10", "Award_4Year_Cert": 1, "Award_4Year_Assoc": 2, "Award_4Year_Bach": 3,
+                   "No_Award_8Year": 0, "Award_4Year": 6}
+    # A total of some of its columns would be wrong without notice.
+    with pytest.raises(KeyError, match="Award_4Year needs OMASSC4"):
+        surveys.normalize_survey(frame({k: v for k, v in awards.items() if k != "OMASSC4"}), surveys.OUTCOMES)
+    # Without DEGGRANT the sector tells which institutions grant degrees.
+    rows = [(str(i), "I", "OR", s) for i, s in enumerate(["1", "6", "7", "0", "06", None])]
+    directory = spark.createDataFrame(rows, "UNITID string, INSTNM string, STABBR string, SECTOR string")
+    assert [r.UNITID for r in surveys.normalize_survey(directory, surveys.DIRECTORY).collect()] == ["0", "1"]

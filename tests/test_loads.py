@@ -99,12 +99,25 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     rows = [("007", 'He said "hi", then left', "  padded  ", "line1\nline2", None),
             ("008", "", "a,b", "ümlaut – dash", "NA")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
-    back = read_csv_text(spark, write_csv(df, scratch_dir), columns=df.columns).collect()
+    back = read_csv_text(spark, write_csv(df, scratch_dir), columns=df.columns, multi_line=True).collect()
     got = sorted(tuple(r) for r in back)
     assert got == [("007", 'He said "hi", then left', "  padded  ", "line1\nline2", None),
                    ("008", None, "a,b", "ümlaut – dash", None)]
 
 
+def test_many_tasks_read_one_large_file(spark, scratch_dir):
+    rows = spark.range(20_000).selectExpr("cast(id as string) a", "sha2(cast(id as string), 256) b")
+    path = write_csv(rows, scratch_dir, single_file=True)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        for back in (read_csv_text(spark, path), read_csv_mixed_encoding(spark, path)):
+            assert back.rdd.getNumPartitions() > 4
+            assert back.count() == 20_000 and back.exceptAll(rows).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_inferred_types(spark, scratch_dir):
     path = os.path.join(scratch_dir, "in.csv")
     with open(path, "w", encoding="utf-8") as fh:
@@ -135,11 +148,9 @@ def test_byte_order_mark_is_not_part_of_the_header(spark, scratch_dir):
 
 def test_sql_text_attrition_parses_padded_credits(spark):
     from cohort_analytics.plans import attrition
-    from cohort_analytics.sources.sql import sql_over_tables
 
     t = clean_tables(spark)
-    got = sql_over_tables(spark, attrition.ATTRITION_SPARK_SQL, {"students": t["students"],
-                          "enrollments": t["enrollments"]}, {"fall": "Fall 2025", "spring": "Spring 2026"})
+    got = attrition.attrition_list_sql(t["students"], t["enrollments"], "Fall 2025", "Spring 2026")
     assert [(r.student_id, r.credits_enrolled) for r in got.collect()] == [("1", 15)]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohort_analytics.operators.components import star_edges
 from cohort_analytics.operators.constraints import orphan_rows
 from cohort_analytics.plans import addresses, attrition, progression, records, roster, surveys
+from cohort_analytics.sources.sql import sql_over_tables
 
 
 @pytest.fixture
@@ -72,6 +73,7 @@ def test_an_id_with_most_rows_is_split(spark, splitting):
         F.lit("OH").alias("state_residence"), F.lit("Y").alias("athlete_flag"))
     for name, df, expected in (
             ("attrition", attrition.attrition_list(students, rows), 40_000),
+            ("attrition by SQL", attrition.attrition_list_sql(students, rows), 40_000),
             ("every fall", attrition.attrition_all_falls(
                 students, rows.union(rows.limit(1).withColumn("term", F.lit("Spring 2026")).withColumn("student_id", F.lit("-")))), 40_000),
             ("quarantine", records.quarantine(rows, students), 40_000),
@@ -121,9 +123,11 @@ def test_profile_joins_reuse_one_partitioning(spark, data_root, large_plans):
 
 def test_sql_text_attrition_becomes_an_anti_join(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
-    p = plan(attrition.term_attrition_sql(spark, d))
-    assert "LeftAnti" in p
-    no_python_or_cartesian(p)
+    tables = {t: spark.read.parquet(f"{d}/{t}.parquet") for t in ("students", "enrollments")}
+    away = plan(sql_over_tables(spark, attrition.AWAY_SPARK_SQL, tables, {"fall": "Fall 2025", "spring": "Spring 2026"}))
+    assert "LeftAnti" in away
+    for p in (away, plan(attrition.term_attrition_sql(spark, d))):
+        no_python_or_cartesian(p)
 
 
 def test_lookup_broadcast_falls_back_above_its_bound(spark, large_plans):
