@@ -4,7 +4,8 @@
         --conf spark.checkpoint.dir=hdfs:///shared/cohort \\
         cohort_analytics/__main__.py term_attrition /data/extracts --out /results/term_attrition
 
-The result is written as a new Parquet version below ``--out`` (the latest
+Jobs about a fall and the spring after it take other terms with ``--fall`` and
+``--spring``.  The result is written as a new Parquet version below ``--out`` (the latest
 committed version is current); without ``--out`` its row count is printed.
 The exit status is 1 if a load found violations or a job of a run failed; the
 rows that say so go to standard error.
@@ -13,6 +14,7 @@ rows that say so go to standard error.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -31,9 +33,15 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir", help="folder holding one Parquet table per extract")
     parser.add_argument("--out", help="folder for the result's versions")
+    parser.add_argument("--fall", help="fall term, for example 'Fall 2026'")
+    parser.add_argument("--spring", help="the spring term that follows")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    terms = {name: value for name in ("fall", "spring") if (value := getattr(args, name)) is not None}
+    if unknown := terms.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} does not take --{', --'.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"cohort_analytics {args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **terms)
     if args.out:
         version = write_version(result, args.out)
         print(version_path(args.out, version))

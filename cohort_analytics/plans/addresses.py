@@ -28,16 +28,17 @@ from cohort_analytics.sources import export_once, read_table
 ADDRESS_COLUMNS = ["Student_ID", "Full_Address", "ZIP_Code", "Recorded_State"]
 
 
-def with_zips(addresses: DataFrame) -> DataFrame:
-    """The cleaned addresses with ZIP_From_Address and ZIP_Effective."""
-    addr = normalize_missing(addresses.select(*ADDRESS_COLUMNS))
+def with_zips(addresses: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned addresses with ZIP_From_Address and ZIP_Effective; columns
+    named in ``also`` stay as they are."""
+    addr = normalize_missing(addresses.select(*ADDRESS_COLUMNS, *also), ADDRESS_COLUMNS)
     addr = addr.withColumn("ZIP_From_Address", extract_zip(F.col("Full_Address")))
     return addr.withColumn("ZIP_Effective", F.coalesce(F.col("ZIP_Code"), F.col("ZIP_From_Address")))
 
 
-def audit_addresses(addresses: DataFrame, weights: DataFrame) -> DataFrame:
+def audit_addresses(addresses: DataFrame, weights: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Append ZIP_From_Address, ZIP_Effective and State_From_ZIP to each address."""
-    addr = with_zips(addresses)
+    addr = with_zips(addresses, also)
     lookup = majority_lookup(weights)
     return lookup_with_default(addr, zero_pad(F.col("ZIP_Effective")), lookup, "zip", "state",
                                "State_From_ZIP", default="NA")
@@ -48,7 +49,14 @@ def state_tokens(addresses: DataFrame) -> DataFrame:
                             extract_state_token(F.col("Full_Address")).alias("Regex_State"))
 
 
-def classify_agreement(audit: DataFrame) -> DataFrame:
+def classify_agreement(addresses: DataFrame, weights: DataFrame) -> DataFrame:
+    """The state named in each address against the state of its ZIP.
+
+    The named state is read from the address as stored, where 'NA' is a pair of
+    capitals like any other, not from the cleaned one.
+    """
+    named = addresses.withColumn("Regex_State", extract_state_token(F.col("Full_Address")))
+    audit = audit_addresses(named, weights, ("Regex_State",))
     regex = F.col("Regex_State")
     zip_known = F.col("State_From_ZIP") != "NA"
     agreement = (
@@ -58,9 +66,7 @@ def classify_agreement(audit: DataFrame) -> DataFrame:
         .when(regex.isNotNull(), "regex_only")
         .otherwise("neither")
     )
-    return audit.select("Student_ID", "Full_Address",
-                        extract_state_token(F.col("Full_Address")).alias("Regex_State"),
-                        "State_From_ZIP").withColumn("agreement", agreement)
+    return audit.select("Student_ID", "Full_Address", "Regex_State", "State_From_ZIP", agreement.alias("agreement"))
 
 
 def tied_zips(weights: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -102,7 +108,8 @@ def extract_state_token_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classify_agreement(_audit(spark, tables_dir))
+    return classify_agreement(read_table(spark, tables_dir, "student_addresses"),
+                              read_table(spark, tables_dir, "zip_state_weights"))
 
 
 def majority_zip_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,19 +194,24 @@ FROM r WHERE rn = 1
 _ZIP_RE = r"(^|[^\p{L}\p{Nd}_])(\p{Nd}{5})([^\p{L}\p{Nd}_]|$)"
 _STATE_RE = r"(^|[^\p{L}\p{Nd}_])([A-Z]{2})([^\p{L}\p{Nd}_]|$)"
 
-ADDRESS_STATE_AUDIT_SQL = f"""
-WITH a AS (SELECT {null_if_missing_sql('Student_ID')} AS Student_ID, {null_if_missing_sql('Full_Address')} AS Full_Address,
+_AUDIT_WITH = f"""
+WITH a AS (SELECT Full_Address AS Stored_Address, {null_if_missing_sql('Student_ID')} AS Student_ID, {null_if_missing_sql('Full_Address')} AS Full_Address,
                   {null_if_missing_sql('ZIP_Code')} AS ZIP_Code, {null_if_missing_sql('Recorded_State')} AS Recorded_State
            FROM student_addresses),
 b AS (SELECT *, COALESCE(regexp_extract(Full_Address, '{_ZIP_RE}', 2), '') AS ZIP_From_Address FROM a),
 c AS (SELECT *, COALESCE(ZIP_Code, ZIP_From_Address) AS ZIP_Effective FROM b),
 l AS ({MAJORITY_ZIP_LOOKUP_SQL})
-SELECT c.Student_ID, c.Full_Address, c.ZIP_Code, c.Recorded_State, c.ZIP_From_Address, c.ZIP_Effective,
-       COALESCE(l.state, 'NA') AS State_From_ZIP
+"""
+_AUDIT_FROM = """
 FROM c LEFT JOIN l
   ON l.zip = CASE WHEN length(c.ZIP_Effective) < 5 THEN lpad(c.ZIP_Effective, 5, '0') ELSE c.ZIP_Effective END
 """
 
+ADDRESS_STATE_AUDIT_SQL = f"""{_AUDIT_WITH}
+SELECT c.Student_ID, c.Full_Address, c.ZIP_Code, c.Recorded_State, c.ZIP_From_Address, c.ZIP_Effective,
+       COALESCE(l.state, 'NA') AS State_From_ZIP
+{_AUDIT_FROM}"""
+
 ZIP_LOOKUP_CONFLICTS_SQL = f"""
 WITH s AS (SELECT zip, state, CAST(sum(weight) AS BIGINT) AS weight FROM zip_state_weights GROUP BY zip, state),
 t AS (SELECT zip, weight, list(state ORDER BY state) AS tied_states FROM s
@@ -223,9 +235,9 @@ SELECT Student_ID, Full_Address,
 FROM student_addresses
 """
 
-STATE_AGREEMENT_SQL = f"""
-WITH a AS ({ADDRESS_STATE_AUDIT_SQL}),
-t AS (SELECT *, NULLIF(regexp_extract(Full_Address, '{_STATE_RE}', 2), '') AS Regex_State FROM a)
+STATE_AGREEMENT_SQL = f"""{_AUDIT_WITH},
+t AS (SELECT c.Student_ID, c.Full_Address, COALESCE(l.state, 'NA') AS State_From_ZIP,
+             NULLIF(regexp_extract(c.Stored_Address, '{_STATE_RE}', 2), '') AS Regex_State {_AUDIT_FROM})
 SELECT Student_ID, Full_Address, Regex_State, State_From_ZIP,
        CASE WHEN Regex_State IS NOT NULL AND State_From_ZIP <> 'NA' AND Regex_State = State_From_ZIP THEN 'agree'
             WHEN Regex_State IS NOT NULL AND State_From_ZIP <> 'NA' THEN 'conflict'

@@ -9,11 +9,11 @@ nor double-counts a record:
   mode, hand each micro-batch's full (small) result to ``foreachBatch``,
   which writes it as version ``batch_id`` of a versioned table - a replayed
   batch overwrites the same version;
-* deduplication uses ``dropDuplicates`` (state store) into the file sink,
-  whose commit log makes appends exactly-once;
-* the upsert and the attrition list write each micro-batch once and merge
-  batches now and then (:mod:`cohort_analytics.sources.batches`), so a batch
-  never rewrites the whole table; readers merge the few runs that are left;
+* deduplication and the attrition list append to the file sink, whose commit
+  log makes appends exactly-once;
+* the upsert adds each micro-batch as a partition of its own, so a batch never
+  rewrites the table; readers take the latest row of each key, which a batch
+  written twice does not change;
 * the watermarked job closes daily windows once a lateness bound passes and
   drops records arriving after that.
 
@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cohort_analytics.functions import (
     concat_name,
@@ -39,8 +39,7 @@ from cohort_analytics.functions import (
     term_label,
 )
 from cohort_analytics.operators.dedupe import latest_per_key
-from cohort_analytics.sources.batches import append_batch, read_batches
-from cohort_analytics.sources.versioned import read_latest, write_version
+from cohort_analytics.sources.versioned import hadoop_path, read_latest, write_version
 
 ENROLLMENT_SCHEMA = StructType([
     StructField("enrollment_id", StringType()),
@@ -76,6 +75,18 @@ def _versioned_sink(table_root: str):
     return write
 
 
+def _append(rows: DataFrame, root: str, name: str, processing_time: str | None = None):
+    """Append a stream's rows to the Parquet folder ``name``, each exactly once."""
+    return _run(rows.writeStream.outputMode("append").format("parquet").option("path", f"{root}/{name}"),
+                root, name, processing_time)
+
+
+def _written(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The rows a stream has written to a folder; none before its first batch."""
+    fs, path, _ = hadoop_path(spark, folder)
+    return spark.read.schema(schema).parquet(folder) if fs.exists(path) else spark.createDataFrame([], schema)
+
+
 def _latest(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
     return read_latest(spark, table_root, schema=schema)
 
@@ -154,20 +165,11 @@ def read_distinct_records(spark: SparkSession, root: str) -> DataFrame:
 
 # Current state per enrollment id ------------------------------------------------
 
-# Versions of a record are ordered by time; of equal times the batch that came
-# first wins, so a stored row is replaced only by a later one.
-VERSIONS_SCHEMA = ("enrollment_id string, student_id string, term string, credits_enrolled string, "
-                   "registered_flag string, version struct<recorded_at: timestamp_ntz, minus_batch: bigint>")
-
-
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, "enrollment_id", "version")
-
-
-def _upsert_batch(table_root: str):
+def _add_partition(table_root: str):
+    """``foreachBatch`` handler adding each batch's latest rows as partition
+    ``batch``.  A replayed batch adds rows equal to those already there."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = F.struct("recorded_at", F.lit(-batch_id).cast("long").alias("minus_batch"))
-        append_batch(batch.withColumn("version", version).drop("recorded_at"), table_root, batch_id, _latest_versions)
+        latest_per_key(batch, "enrollment_id", "recorded_at").write.mode("append").parquet(f"{table_root}/batch={batch_id}")
     return write
 
 
@@ -178,13 +180,16 @@ def upsert(spark: SparkSession, source_dir: str, root: str, processing_time: str
     recorded_at."""
     table = f"{root}/current"
     stream = enrollment_stream(spark, source_dir, files_per_batch).filter(F.col("enrollment_id").isNotNull())
-    q = _run(stream.writeStream.foreachBatch(_upsert_batch(table)), root, "upsert", processing_time)
+    q = _run(stream.writeStream.foreachBatch(_add_partition(table)), root, "upsert", processing_time)
     return [q] if processing_time else read_current(spark, root)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    versions = _latest_versions(read_batches(spark, f"{root}/current", VERSIONS_SCHEMA))
-    return versions.select(*COLUMNS[:-1], "version.recorded_at")
+    """The latest row of each enrollment_id; of equally late ones that of the
+    batch that came first."""
+    rows = _written(spark, f"{root}/current", StructType([*ENROLLMENT_SCHEMA.fields, StructField("batch", LongType())]))
+    version = F.struct("recorded_at", (-F.col("batch")).alias("minus_batch"))
+    return latest_per_key(rows.withColumn("version", version), "enrollment_id", "version").select(*COLUMNS)
 
 
 # Daily registrations closed by a watermark -------------------------------------
@@ -229,9 +234,9 @@ def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame,
                       processing_time: str | None = None, files_per_batch: int = 1):
     """Keep the fall-to-spring attrition list current as registrations arrive.
 
-    Each micro-batch appends (idempotently, by batch id) the fall
-    registrations of fall entrants, already joined to their students rows,
-    and the ids of students whose spring registration arrived.  The list is
+    Each micro-batch appends the fall registrations of fall entrants, already
+    joined to their students rows, and the ids of students whose spring
+    registration arrived.  The list is
     the first set without the second, so a student is withdrawn as soon as a
     spring registration arrives, whichever order the records come in.
     """
@@ -244,22 +249,13 @@ def attrition_monitor(spark: SparkSession, source_dir: str, students: DataFrame,
                          "state_residence", "athlete_flag",
                          integral_value(F.col("credits_enrolled")).alias("credits_enrolled")))
     returned = stream.filter(F.col("term") == F.lit(spring)).select("student_id")
-    q1 = _run(fall_rows.writeStream.foreachBatch(_batch_sink(f"{root}/fall_rows")), root, "fall_rows",
-              processing_time)
-    q2 = _run(returned.writeStream.foreachBatch(_batch_sink(f"{root}/returned", DataFrame.distinct)), root, "returned",
-              processing_time)
-    return [q1, q2] if processing_time else read_attrition_list(spark, root)
-
-
-def _batch_sink(table_root: str, merge=lambda rows: rows):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table_root, batch_id, merge)
-    return write
+    running = [_append(fall_rows, root, "fall_rows", processing_time), _append(returned, root, "returned", processing_time)]
+    return running if processing_time else read_attrition_list(spark, root)
 
 
 def read_attrition_list(spark: SparkSession, root: str) -> DataFrame:
-    listed = read_batches(spark, f"{root}/fall_rows",
-                          "student_id string, full_name string, state_residence string, "
-                          "athlete_flag string, credits_enrolled long")
-    back = read_batches(spark, f"{root}/returned", "student_id string").distinct()
+    listed = _written(spark, f"{root}/fall_rows",
+                      "student_id string, full_name string, state_residence string, "
+                      "athlete_flag string, credits_enrolled long")
+    back = _written(spark, f"{root}/returned", "student_id string").distinct()
     return listed.join(back, "student_id", "left_anti")

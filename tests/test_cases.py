@@ -48,6 +48,17 @@ def test_state_token_is_the_first_standalone_pair_of_capitals(spark):
     assert {r.a: r.t for r in rows.collect()} == cases
 
 
+def test_agreement_reads_the_state_from_the_stored_address(spark):
+    # Made-up addresses; 'NA' means missing to the audit, yet it is a pair of capitals.
+    weights = spark.createDataFrame([("44999", "OH", 1)], "zip string, state string, weight long")
+    rows = [("1", "NA", "44999", None), ("2", "NA", None, None), ("3", "Elm St OH", "44999", None), ("4", None, "44999", None),
+            ("5", "elm st", None, None)]
+    got = {r.Student_ID: (r.Full_Address, r.Regex_State, r.agreement)
+           for r in addresses.classify_agreement(spark.createDataFrame(rows, ADDRESS), weights).collect()}
+    assert got == {"1": (None, "NA", "conflict"), "2": (None, "NA", "regex_only"), "3": ("Elm St OH", "OH", "agree"),
+                   "4": (None, None, "zip_only"), "5": ("elm st", None, "neither")}
+
+
 def test_majority_state_ties_go_to_the_first_state(spark):
     # Made-up weights.
     weights = spark.createDataFrame(

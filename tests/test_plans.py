@@ -151,6 +151,20 @@ def test_command_line_runs_a_job(spark, data_root, scratch_dir, capsys):
     assert spark.read.parquet(written).count() > 0
 
 
+def test_command_line_takes_terms(spark, data_root, scratch_dir, capsys):
+    from cohort_analytics.__main__ import main
+    from cohort_analytics.plans.attrition import attrition_excluding_graduates
+
+    tables = os.path.join(data_root, "sf0.001")
+    main(["attrition_excluding_graduates", tables, "--fall", "Fall 2023", "--spring", "Spring 2024", "--out", scratch_dir])
+    got = spark.read.parquet(capsys.readouterr().out.strip())
+    expected = attrition_excluding_graduates(spark, tables, "Fall 2023", "Spring 2024")
+    assert got.count() > 0 and got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+    with pytest.raises(SystemExit):
+        main(["state_agreement", tables, "--fall", "Fall 2023"])
+    assert "does not take --fall" in capsys.readouterr().err
+
+
 def test_command_line_fails_with_the_violations(spark, data_root, capsys):
     from cohort_analytics.__main__ import main
 
