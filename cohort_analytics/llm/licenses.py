@@ -1,10 +1,12 @@
 """License notices in documents, found by conditional compression.
 
-Around every word that hints at a licence, a block of about each known notice's
-length is searched for the passage closest to the notice.  The passage is
-compressed on its own and with the notice as a dictionary: if it is the notice,
-that saves a good part of the notice's own compressed size.  Comparing the words
-then tells apart notices that differ in a version number or a single condition.
+Around every word that hints at a licence, blocks of about each known notice's
+length are compressed on their own and with the notice as a dictionary.  A block
+that holds the notice saves a good part of the notice's own compressed size.
+Notices and blocks are ranked by the bytes saved, and from the first on
+their wording is compared with the block's: that confirms a winner and finds
+its exact place, and tells apart notices that differ in a version number or a
+single condition.  A passage belongs to the first notice confirmed on it.
 """
 
 from __future__ import annotations
@@ -105,7 +107,7 @@ NOTICES: dict[str, list[str]] = {
 
 #: Every notice has one of these words.
 CUES = r"(?i)licen[cs]|copyright|permission|public domain|free software|rights reserved|warrant"
-#: Least share of its own compressed size that a notice must save on a passage.
+#: Least share of its own compressed size that a notice must save on a block.
 MIN_REDUCTION = 0.2
 #: Share of a notice's words that may differ: none in short ones.
 MAX_CHANGED = 0.05
@@ -140,10 +142,10 @@ class Notice:
             level=3, dict_data=zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
         self.size = len(self.alone.compress(raw))
 
-    def reduction(self, passage: list[str]) -> float:
-        """What the notice saves on a passage, as a share of its own size."""
-        raw = " ".join(passage).encode()
-        return (len(self.alone.compress(raw)) - len(self.primed.compress(raw))) / self.size
+    def saved(self, block: list[str]) -> int:
+        """Bytes that the notice saves when the block is compressed."""
+        raw = " ".join(block).encode()
+        return len(self.alone.compress(raw)) - len(self.primed.compress(raw))
 
     def places(self, block: list[str]) -> Iterator[tuple[int, int, int]]:
         """Number of changed words, start and end wherever the block holds the
@@ -197,27 +199,30 @@ def notices_in(text: str) -> Iterator[tuple[int, int, str, float, list[str]]]:
         words = [_word(w.group()) for w in found]
         starts = [w.start() for w in found]
         cues = sorted({bisect_right(starts, c.start()) - 1 for c in _CUE.finditer(text, first, last)})
-        candidates = set()
+        ranked = []
         for i, notice in enumerate(_notices()):
-            n, until = len(notice.words) + notice.allowed, -1
-            for cue in cues:
-                if cue < until:
-                    continue  # within reach of the last block
-                low, until = max(0, cue - n), cue + n
-                block = words[low:until + n]
+            # Wherever the notice lies around a cue, one of the blocks holds all of it.
+            n = len(notice.words) + notice.allowed
+            step = max(1, n // 4)
+            for low in sorted({at for cue in cues for at in range(max(0, cue - n) // step * step, cue + 1, step)}):
+                block = words[low:low + n + step]
+                # A block that lacks too many of the words cannot hold the notice.
                 if len(notice.ids.keys() - set(block)) <= notice.allowed:
-                    candidates |= {(changed - len(notice.words), i, low + a, low + b)
-                                   for changed, a, b in notice.places(block)}
-        # The longest notices first; what they cover is no other notice.
+                    saved = notice.saved(block)
+                    if saved >= MIN_REDUCTION * notice.size:
+                        ranked.append((-saved, i, low, block))
         taken, out = np.zeros(len(words), bool), []
-        for _, i, a, b in sorted(candidates):
-            if taken[a:b].any():
-                continue
+        for less, i, low, block in sorted(ranked):
             notice = _notices()[i]
-            reduction, (changed, telling) = notice.reduction(words[a:b]), _changes(notice.words, words[a:b])
-            if reduction >= MIN_REDUCTION and not telling:
-                taken[a:b] = True
-                out.append((starts[a], _CLOSING.match(text, found[b - 1].end()).end(), notice.name, reduction, changed))
+            for _, a, b in sorted(notice.places(block)):
+                a, b = low + a, low + b
+                if taken[a:b].any():
+                    continue
+                changed, telling = _changes(notice.words, words[a:b])
+                if not telling:
+                    taken[a:b] = True
+                    end = _CLOSING.match(text, found[b - 1].end()).end()
+                    out.append((starts[a], end, notice.name, -less / notice.size, changed))
         yield from sorted(out)
 
 

@@ -132,6 +132,25 @@ def test_license_notices_are_found_within_long_lines():
     assert found_licenses(dual) == ["MIT", "Apache-2.0"]
 
 
+def test_size_reduction_ranks_the_notices(monkeypatch):
+    # The full header begins with the words of a shorter notice, which must not win.
+    short, _, full = licenses.NOTICES["Apache-2.0"]
+    text = f"{prose(20)} {full} {prose(20)}"
+    spans = lambda: [text[n[0]:n[1]] for n in licenses.notices_in(text)]
+    assert spans() == [full]
+    monkeypatch.setattr(licenses.Notice, "saved", lambda notice, block: 10_000)  # all alike
+    monkeypatch.setattr(licenses, "_notices", lambda: [licenses.Notice("short", short), licenses.Notice("full", full)])
+    assert spans() != [full]
+    monkeypatch.setattr(licenses.Notice, "saved", lambda notice, block: 0)
+    assert spans() == []
+
+
+def test_notices_of_repeated_rows_and_empty_tables(spark):
+    rows = spark.createDataFrame([(1, "All rights reserved. All rights reserved.", "x")] * 2, "doc_id long, text string, license string")
+    assert [(r.start, r.end) for r in licenses.find_notices(rows).orderBy("start").collect()] == [(0, 20), (0, 20), (21, 41), (21, 41)]
+    assert licenses.find_notices(rows.limit(0)).count() == 0
+
+
 MIT_TEXT = """MIT License
 
 Copyright (c) 2020 A. Nobody
