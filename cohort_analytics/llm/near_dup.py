@@ -12,10 +12,11 @@ exact check of full shingle sets.
    match threshold.  A pair with enough matches still meets in one of the
    rest.  Long lists (a passage that many documents quote) are thus skipped
    and only consulted when the matches of a pair are counted.
-4. Classes that meet form clusters, whose full sets are compared in blocks of
-   bounded size; only links that hold exactly count.  Lists too long to pair
-   up contribute a chain to the cluster instead, which can add comparisons
-   but never loses one.
+4. Classes that meet and have enough matches are compared by their full sets;
+   only links that hold exactly count.  A large group of near copies is first
+   drawn together by comparing each class with one other of its lists, twice;
+   then every pair that no link connects yet is compared.  So no link between
+   groups is lost, and the pairs within a group are not all looked at.
 5. Links make components; each document gets the smallest id of its own.
 """
 
@@ -30,20 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.llm import textbytes as tb
-from cohort_analytics.llm.tables import join_bounded, saved
-from cohort_analytics.operators.components import connected_components, star_edges
+from cohort_analytics.llm.tables import BROADCAST_ROWS, join_bounded, saved
+from cohort_analytics.operators.components import connected_components
 from cohort_analytics.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-COORDINATES = 16
+COORDINATES = 32
 #: Chance that a pair just at the threshold is not compared.
 MISSED = 1e-6
-#: Lists with more classes are chained, not paired.
-PAIRED_LIST = 32
-#: Classes and shingles of a block; a task compares two blocks at a time.
-BLOCK_CLASSES = 1_000
-BLOCK_SHINGLES = 600_000
+#: Sets that a task compares with one other before the next task takes over.
+PART_SETS = 1_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (COORDINATES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -105,118 +103,112 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, digest binary, signature array<long>")
 
 
-def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes (src, dst) whose clusters hold every pair with enough
-    matching coordinates."""
+def postings(classes: DataFrame, percent: int) -> DataFrame:
+    """Classes that may match others: id, n_shingles, the values they share
+    with any other class, and those of them whose lists are searched."""
     enough = match_threshold(percent)
     posts = classes.select("id", "n_shingles", F.explode("signature").alias("value"))
-    frequent = posts.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).filter("classes > 1")
-    posted = (posts.join(frequent, "value").groupBy("id", "n_shingles")
-              .agg(F.array_sort(F.collect_list(F.struct("classes", "value"))).alias("lists"))
-              .filter(F.size("lists") >= enough)
-              .select("id", "n_shingles", F.col("lists.value").alias("values"),
-                      F.slice("lists", 1, F.size("lists") - (enough - 1)).alias("lists")))
-    short = F.expr(f"transform(filter(lists, l -> l.classes <= {PAIRED_LIST}), l -> l.value)")
-    posted = saved(posted.withColumn("short", short))
-    one = posted.select("id", "n_shingles", "values", "short", F.explode("short").alias("value")).alias("a")
-    two = posted.select("id", "n_shingles", "values", "short", F.explode("short").alias("value")).alias("b")
-    pairs = one.join(two, (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-                     & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-                     & (F.size(F.array_intersect("a.values", "b.values")) >= enough)
-                     # Once per pair: in the first of the lists that hold both.
-                     & (F.array_min(F.array_intersect("a.short", "b.short")) == F.col("a.value")))
-    long = posted.select("id", F.explode("lists").alias("l")).filter(F.col("l.classes") > PAIRED_LIST)
-    return (pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-            .unionByName(star_edges(long.select("id", F.col("l.value").alias("value")), ["value"], "id")))
-
-
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the index of the first set of its component."""
-    m = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    _, code, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(m), sizes)
-    common = np.zeros((m, m), np.float32)
-    # Shingles that many of the sets hold: a matrix product over them.
-    often = np.flatnonzero(count > max(1, m // 32))
-    column = np.full(len(count), -1)
-    column[often] = np.arange(len(often))
-    for lo in range(0, len(often), 4096):
-        at = np.flatnonzero((column[code] >= lo) & (column[code] < lo + 4096))
-        held = np.zeros((m, min(4096, len(often) - lo)), np.float32)
-        held[owner[at], column[code[at]] - lo] = 1
-        common += held @ held.T
-    # The others: each pair of their owners.
-    rare = np.flatnonzero((count > 1)[code] & (column[code] < 0))
-    rare = rare[np.argsort(code[rare], kind="stable")]
-    for step in range(1, max(2, m // 32 + 1)):
-        same = np.flatnonzero(code[rare[step:]] == code[rare[:-step]]) if len(rare) > step else rare[:0]
-        if not len(same):
-            break
-        np.add.at(common, (owner[rare[same]], owner[rare[same + step]]), 1)
-        np.add.at(common, (owner[rare[same + step]], owner[rare[same]]), 1)
-    first = np.full(m, -1)
-    for i in range(m):
-        front = [i] if first[i] < 0 else []
-        while len(front):
-            first[front] = i
-            near = np.zeros(m, bool)
-            for j in front:
-                near |= (100 + percent) * common[j].astype(np.float64) >= percent * (sizes[j] + sizes)
-            front = np.flatnonzero(near & (first < 0))
-    return first
-
-
-def links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (src, dst) that connect the classes within each cluster exactly.
-
-    ``members``: id, digest, cluster and the cluster's number of blocks.
-    """
+    shared = posts.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).filter("classes > 1")
+    return (posts.join(shared, "value").groupBy("id", "n_shingles")
+            .agg(F.array_sort(F.collect_list(F.struct("classes", "value"))).alias("l"))
+            .filter(F.size("l") >= enough)
+            .select("id", "n_shingles", F.col("l.value").alias("values"),
+                    F.slice("l.value", 1, F.size("l") - (enough - 1)).alias("lists")))
+
+
+def _may_link(percent: int):
+    """Whether classes ``a`` and ``b`` of different components can be similar enough."""
+    return ((F.col("a.component") != F.col("b.component"))
+            & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+            & (F.size(F.array_intersect("a.values", "b.values")) >= match_threshold(percent)))
+
+
+def one_partner_each(posted: DataFrame, percent: int, seed: int) -> DataFrame:
+    """For each class the best match (hub, id) among one class of each of its lists."""
+    posts = posted.withColumn("value", F.explode("lists")).drop("lists")
+    chosen = (posts.groupBy("value").agg(
+        F.min(F.struct(F.xxhash64("id", F.lit(seed)).alias("order"), "id", "n_shingles", "values", "component")).alias("hub"),
+        F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low < high").select("value", "hub.*"))
+    met = posts.alias("a").join(chosen.alias("b"), (F.col("a.value") == F.col("b.value")) & _may_link(percent))
+    matches = F.size(F.array_intersect("a.values", "b.values"))
+    return (met.groupBy(F.col("a.id").alias("id")).agg(F.max(F.struct(matches.alias("matches"), F.col("b.id").alias("hub"))).alias("best"))
+            .select("best.hub", "id"))
+
+
+def all_partners(posted: DataFrame, percent: int) -> DataFrame:
+    """Every pair (hub, id) of classes with enough matches that lie in different components."""
+    posts = posted.withColumn("value", F.explode("lists"))
+    # The component with most classes of a list; pairs within it are not formed.
+    main = (posts.groupBy("value", "component").count()
+            .groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+            .filter("components > 1").select("value", "main"))
+    posts = saved(posts.join(main, "value"))
+    others, every = posts.filter("component != main").alias("a"), posts.alias("b")
+    once = (F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
+    first = F.array_min(F.array_intersect("a.lists", "b.lists")) == F.col("a.value")
+    return (others.join(every, (F.col("a.value") == F.col("b.value")) & once & _may_link(percent) & first)
+            .select(F.col("a.id").alias("hub"), F.col("b.id").alias("id")))
+
+
+def links(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the saved ``pairs`` (hub, id) whose full sets are similar enough, as (src, dst)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in tb.chunks(batch.column("text")):
                 rows = batch.slice(chunk.first, chunk.last - chunk.first)
                 own = shingle_sets(chunk, size)
+                # Another text can have the same doc_id.
                 keep = [i for i, d in enumerate(rows.column("digest").to_pylist()) if _digest(own[i]) == d]
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c).take(pa.array(keep, pa.int64())) for c in ("id", "cluster", "blocks")),
-                     pa.array([own[i].tobytes() for i in keep], pa.binary())], ["id", "cluster", "blocks", "shingles"])
+                    [*(rows.column(c).take(pa.array(keep, pa.int64())) for c in ("id", "places")),
+                     pa.array([own[i].tobytes() for i in keep], pa.binary())], ["id", "places", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _cells(batches):
-            ids = np.array([i for i, _ in rows])
-            order = np.argsort(ids, kind="stable")
-            first = linked([np.frombuffer(rows[i][1], np.uint64) for i in order], percent)
-            ids = ids[order]
-            far = ids != ids[first]
-            if far.any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[far]), pa.array(ids[first][far])], ["src", "dst"])
-
-    texts = join_bounded(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), members, ["id"], "inner")
-    rows = texts.select("id", "digest", "cluster", "blocks", "text").mapInArrow(
-        sets, "id long, cluster long, blocks int, shingles binary")
-    # A cluster of several blocks has a cell for every two of them.
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.expr("transform(filter(sequence(0, blocks - 1), b -> b != own), b -> least(b, own) * blocks + greatest(b, own))"))
-    return (rows.withColumn("own", own).select("cluster", F.explode(cells).alias("cell"), "id", "shingles")
-            .repartition("cluster", "cell").sortWithinPartitions("cluster", "cell")
+        at, hub = None, None
+        for batch in batches:
+            found = []
+            for i, key, part, member, raw in zip(*(batch.column(c) for c in ("id", "hub", "part", "member", "shingles"))):
+                own = np.frombuffer(raw.as_buffer(), np.uint64)
+                if not member.as_py():
+                    at, hub = (key.as_py(), part.as_py()), own.copy()
+                elif at == (key.as_py(), part.as_py()):
+                    common = np.count_nonzero(hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own)
+                    if 100 * common >= percent * (len(hub) + len(own) - common):
+                        found.append((at[0], i.as_py()))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["src", "dst"])
+
+    # A set that many others are compared with goes to several tasks.
+    hubs = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts"))
+    members = pairs.join(hubs, "hub").select("id", "hub", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(True).alias("member"))
+    places = saved(members.union(hubs.select(F.col("hub").alias("id"), "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), F.lit(False))))
+    wanted = places.groupBy("id").agg(F.collect_list(F.struct("hub", "part", "member")).alias("places")).join(classes.select("id", "digest"), "id")
+    few = places.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(F.broadcast(wanted) if few else wanted, "id")
+    return (texts.mapInArrow(sets, "id long, places array<struct<hub: long, part: int, member: boolean>>, shingles binary")
+            .select("id", F.inline("places"), "shingles")
+            .repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
             .mapInArrow(compare, "src long, dst long"))
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
-    """Ids and sets of one cell after the other, from sorted rows."""
-    key, rows = None, []
-    for part in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
-        for cluster, cell, i, shingles in zip(*(c.to_pylist() for c in part.columns)):
-            if (cluster, cell) != key:
-                if len(rows) > 1:
-                    yield rows
-                key, rows = (cluster, cell), []
-            rows.append((i, shingles))
-    if len(rows) > 1:
-        yield rows
+def class_components(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component) of the classes that are linked with others."""
+    posted = saved(postings(classes, percent).withColumn("component", F.col("id")))
+    found = tried = components = None
+    for step in (1, 2, 3):
+        if components is not None:
+            posted = saved(posted.drop("component").join(components, "id", "left")
+                           .withColumn("component", F.coalesce("component", "id")))
+        pairs = one_partner_each(posted, percent, step) if step < 3 else all_partners(posted, percent)
+        pairs = saved(pairs if tried is None else pairs.join(tried, ["hub", "id"], "left_anti"))
+        both = pairs.union(pairs.select("id", "hub"))
+        tried = both if tried is None else tried.union(both)
+        new = saved(links(docs, classes, pairs, size, percent))
+        found = new if found is None else found.union(new)
+        components = connected_components(found).withColumnRenamed("node", "id")
+    return components
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -231,12 +223,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     rows = saved(sketches(docs, size))
     classes = saved(rows.filter("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")
                     .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
-    clusters = connected_components(candidates(classes, percent)).withColumnRenamed("component", "cluster")
-    members = saved(classes.select("id", "digest", "n_shingles").join(clusters.withColumnRenamed("node", "id"), "id"))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = saved(members.drop("n_shingles").join(blocks, "cluster"))
-    components = connected_components(links(docs, members, size, percent)).withColumnRenamed("node", "id")
+    components = class_components(docs, classes, size, percent)
     found = saved(classes.select("digest", "id").join(components, "id", "left")
                   .select("digest", F.coalesce("component", "id").alias("component_id")))
     own = F.coalesce("component_id", "doc_id")

@@ -38,9 +38,8 @@ def brute_force_groups(texts, size, percent):
 
 @pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
 def test_groups_equal_brute_force(spark, monkeypatch, size, percent):
-    # Small limits, so that long lists and clusters of several blocks occur.
-    monkeypatch.setattr(near_dup, "PAIRED_LIST", 6)
-    monkeypatch.setattr(near_dup, "BLOCK_CLASSES", 20)
+    # A small limit, so that one set is compared in several tasks.
+    monkeypatch.setattr(near_dup, "PART_SETS", 20)
     texts, quoted = [], [f"q{i}" for i in range(60)]
     for _ in range(12):
         base = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([30, 150, 400]))]
