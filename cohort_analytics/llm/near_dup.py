@@ -1,21 +1,18 @@
-"""Near-duplicate groups: an inverted join over MinHash signatures, then an
+"""Near-duplicate groups: an inverted join over bands of MinHash values, then an
 exact check of full shingle sets.
 
 1. Every text becomes its set of word shingles; texts with equal sets form a
    class, and only classes are compared from then on.
-2. A class is posted under each of its ``COORDINATES`` signature values.  Two
-   sets of similarity s agree on a coordinate with probability s, so a pair
-   above the threshold shares at least ``match_threshold()`` values but for
-   one pair in a million.
-3. Prefix and skip: values of one class only can match nothing, and of the
-   others each class leaves out its most frequent ones, one fewer than the
-   match threshold.  A pair with enough matches still meets in one of the
-   rest.  Long lists (a passage that many documents quote) are thus skipped
-   and only consulted when the matches of a pair are counted.
-4. Classes that meet form clusters, whose full sets are compared in blocks of
-   bounded size; only links that hold exactly count.  Lists too long to pair
-   up contribute a chain to the cluster instead, which can add comparisons
-   but never loses one.
+2. A class is posted under its bands, each a hash of several MinHash values at
+   once.  Two sets of similarity s agree on a value with probability s, so a
+   pair above the threshold shares a band but for one pair in a million, while
+   texts that only share frequent passages or words agree on single values but
+   hardly ever on a whole band.
+3. Classes that share a band and have similar sizes form clusters.  A band held
+   by too many classes to pair up contributes a chain to the cluster instead,
+   which can add comparisons but never loses one.
+4. The full sets of a cluster are compared in blocks of bounded size; only
+   links that hold exactly count.
 5. Links make components; each document gets the smallest id of its own.
 """
 
@@ -31,31 +28,33 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.llm import textbytes as tb
 from cohort_analytics.llm.tables import join_bounded, saved
-from cohort_analytics.operators.components import connected_components, star_edges
+from cohort_analytics.operators.components import connected_components
 from cohort_analytics.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-COORDINATES = 16
+#: Bands, and MinHash values in each, at most.
+BANDS, BAND_VALUES = 35, 6
 #: Chance that a pair just at the threshold is not compared.
 MISSED = 1e-6
-#: Lists with more classes are chained, not paired.
+#: Bands with more classes are chained, not paired.
 PAIRED_LIST = 32
 #: Classes and shingles of a block; a task compares two blocks at a time.
 BLOCK_CLASSES = 1_000
 BLOCK_SHINGLES = 600_000
 
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (COORDINATES, 2), dtype=np.uint64) | np.uint64(1)
+#: Shingles that are hashed at a time, for all values of a signature.
+_STEP = 256
 
 
-def match_threshold(percent: int) -> int:
-    """Most coordinates that a pair of this similarity shares almost surely."""
-    s, below, t = percent / 100, 0.0, 0
-    while True:
-        below += math.comb(COORDINATES, t) * s ** t * (1 - s) ** (COORDINATES - t)
-        if below > MISSED:
-            return max(t, 1)
-        t += 1
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and of values in each: the longest bands of which a pair of
+    this similarity shares one almost surely."""
+    def needed(values: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.999) ** values))
+
+    values = max([v for v in range(1, BAND_VALUES + 1) if needed(v) <= BANDS], default=1)
+    return needed(values), values
 
 
 def shingle_sets(chunk: tb.Chunk, size: int) -> list[np.ndarray]:
@@ -84,50 +83,52 @@ def _digest(shingles: np.ndarray) -> bytes:
     return np.array([np.bitwise_xor.reduce(tb.mix(shingles)), shingles.sum(dtype=np.uint64)]).tobytes()
 
 
-def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Number of shingles, digest and signature of each document's set."""
+def band_hashes(shingles: np.ndarray, factors: np.ndarray, bands: int) -> np.ndarray:
+    """The bands of a set; ``factors`` has two columns and a row for each MinHash value."""
+    short = tb.mix(shingles).astype(np.uint32)
+    lowest = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), _STEP):
+        np.minimum(lowest, ((short[at:at + _STEP] ^ factors[:, :1]) * factors[:, 1:]).min(axis=1), out=lowest)
+    out = np.arange(bands, dtype=np.uint64)
+    for values in lowest.reshape(bands, -1).T:
+        out = tb.mix(out * np.uint64(31) + values)
+    return out
+
+
+def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Number of shingles, digest and bands of each document's set."""
+    bands, values = band_shape(percent)
+    factors = np.random.default_rng(11).integers(1, 1 << 32, (bands * values, 2), dtype=np.uint32) | np.uint32(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, signatures = [], [], []
+            counts, digests, hashes = [], [], []
             for chunk in tb.chunks(batch.column("text")):
                 for own in shingle_sets(chunk, size):
                     counts.append(len(own))
                     digests.append(_digest(own))
-                    signatures.append([((own ^ b) * a).min() for a, b in _FACTORS] if len(own) else [0] * COORDINATES)
-            flat = pa.array(np.array(signatures, np.uint64).reshape(-1).view(np.int64))
-            offsets = np.arange(len(counts) + 1, dtype=np.int32) * COORDINATES
+                    hashes.append(band_hashes(own, factors, bands))
+            flat = pa.array(np.array(hashes, np.uint64).reshape(-1).view(np.int64))
+            offsets = np.arange(len(counts) + 1, dtype=np.int32) * bands
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(offsets), flat)], ["doc_id", "n_shingles", "digest", "signature"])
+                 pa.ListArray.from_arrays(pa.array(offsets), flat)], ["doc_id", "n_shingles", "digest", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, digest binary, signature array<long>")
+        sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes (src, dst) whose clusters hold every pair with enough
-    matching coordinates."""
-    enough = match_threshold(percent)
-    posts = classes.select("id", "n_shingles", F.explode("signature").alias("value"))
-    frequent = posts.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).filter("classes > 1")
-    posted = (posts.join(frequent, "value").groupBy("id", "n_shingles")
-              .agg(F.array_sort(F.collect_list(F.struct("classes", "value"))).alias("lists"))
-              .filter(F.size("lists") >= enough)
-              .select("id", "n_shingles", F.col("lists.value").alias("values"),
-                      F.slice("lists", 1, F.size("lists") - (enough - 1)).alias("lists")))
-    short = F.expr(f"transform(filter(lists, l -> l.classes <= {PAIRED_LIST}), l -> l.value)")
-    posted = saved(posted.withColumn("short", short))
-    one = posted.select("id", "n_shingles", "values", "short", F.explode("short").alias("value")).alias("a")
-    two = posted.select("id", "n_shingles", "values", "short", F.explode("short").alias("value")).alias("b")
-    pairs = one.join(two, (F.col("a.value") == F.col("b.value")) & (F.col("a.id") < F.col("b.id"))
-                     & (100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
-                     & (F.size(F.array_intersect("a.values", "b.values")) >= enough)
-                     # Once per pair: in the first of the lists that hold both.
-                     & (F.array_min(F.array_intersect("a.short", "b.short")) == F.col("a.value")))
-    long = posted.select("id", F.explode("lists").alias("l")).filter(F.col("l.classes") > PAIRED_LIST)
+    """Pairs of classes (src, dst) whose clusters hold every pair that shares a band."""
+    posts = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
+    shared = saved(posts.groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.min("id").alias("first")).filter("classes > 1"))
+    posted = saved(posts.join(shared, "band"))
+    short = posted.filter(F.col("classes") <= PAIRED_LIST).select("band", "id", "n_shingles")
+    pairs = short.alias("a").join(short.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (
+        100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")))
     return (pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-            .unionByName(star_edges(long.select("id", F.col("l.value").alias("value")), ["value"], "id")))
+            .unionByName(posted.filter((F.col("classes") > PAIRED_LIST) & (F.col("id") > F.col("first")))
+                         .select(F.col("first").alias("src"), F.col("id").alias("dst"))))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -228,9 +229,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     links.  Repeated rows are repeated in the result.  Texts without words
     link with nothing, and a null doc_id takes no part; both are kept.
     """
-    rows = saved(sketches(docs, size))
+    rows = saved(sketches(docs, size, percent))
     classes = saved(rows.filter("n_shingles > 0 and doc_id is not null").groupBy("digest", "n_shingles")
-                    .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
+                    .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
     clusters = connected_components(candidates(classes, percent)).withColumnRenamed("component", "cluster")
     members = saved(classes.select("id", "digest", "n_shingles").join(clusters.withColumnRenamed("node", "id"), "id"))
     blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(
@@ -240,7 +241,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     found = saved(classes.select("digest", "id").join(components, "id", "left")
                   .select("digest", F.coalesce("component", "id").alias("component_id")))
     own = F.coalesce("component_id", "doc_id")
-    return (join_bounded(rows.drop("signature"), found, ["digest"])
+    return (join_bounded(rows.drop("bands"), found, ["digest"])
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

@@ -53,6 +53,17 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, percent):
     assert sorted(map(tuple, near_dup.near_duplicates(rows, size, percent).collect())) == brute_force_groups(texts, size, percent)
 
 
+def test_a_frequent_passage_alone_brings_no_comparisons(spark, monkeypatch):
+    compared, links = [], near_dup.links
+    monkeypatch.setattr(near_dup, "links", lambda docs, members, *rest: compared.append(members.count()) or links(docs, members, *rest))
+    quoted = [f"q{i}" for i in range(60)]
+    texts = [(i, " ".join(quoted + [f"w{rng.random()}" for _ in range(200)])) for i in range(400)]
+    texts += [(400, texts[0][1] + " end")]
+    groups = near_dup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), size=3, percent=85)
+    assert [tuple(r) for r in groups.filter("not kept").collect()] == [(400, 259, 0, False)]
+    assert compared[0] < 40
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text), (2, text), (2, text), (7, None), (8, None), (None, text), (9, text + " end")]
