@@ -97,10 +97,13 @@ def retention_cube(students: DataFrame, enrollments: DataFrame, declarations: Da
             .select("student_id", "fall", "lost", classify_keywords(F.col("program")).alias("discipline"),
                     F.coalesce("athlete", F.lit("OTHER")).alias("athlete"),
                     F.coalesce("state", F.lit("NA")).alias("state")))
-    groupings = F.array(*[F.struct(*[(F.col(c) if keep else F.lit(None).cast("string")).alias(c)
-                                     for c, keep in zip(CUBE, kept)])
-                          for kept in product((True, False), repeat=len(CUBE))])
-    cells = rows.select("student_id", "fall", "lost", F.explode(groupings).alias("g")).distinct()
+    # One row per student and fall holds all its combinations, so that the
+    # subtotals of each are told apart within the row.
+    combinations = rows.groupBy("student_id", "fall", "lost").agg(F.collect_set(F.struct(*CUBE)).alias("own"))
+    groupings = F.array_distinct(F.flatten(F.transform("own", lambda row: F.array(*[
+        F.struct(*[(row[c] if keep else F.lit(None).cast("string")).alias(c) for c, keep in zip(CUBE, kept)])
+        for kept in product((True, False), repeat=len(CUBE))]))))
+    cells = combinations.select("fall", "lost", F.explode(groupings).alias("g"))
     enrolled, lost = F.count(F.lit(1)), F.count_if("lost")
     return (cells.groupBy(fall_term().alias("fall_term"), *[F.col(f"g.{c}").alias(c) for c in CUBE])
             .agg(enrolled.alias("enrolled"), (enrolled - lost).alias("retained"), lost.alias("lost"),

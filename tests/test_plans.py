@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.operators.components import star_edges
 from cohort_analytics.operators.constraints import orphan_rows
-from cohort_analytics.plans import addresses, attrition, progression, records, roster, surveys
+from cohort_analytics.plans import addresses, attrition, programs, progression, records, roster, surveys
 from cohort_analytics.sources.sql import sql_over_tables
 
 
@@ -121,6 +121,11 @@ def test_profile_joins_reuse_one_partitioning(spark, data_root, large_plans):
     no_python_or_cartesian(p)
 
 
+def test_subtotals_are_counted_without_another_distinct(spark, data_root, large_plans):
+    above = plan(programs.fall_retention_cube(spark, os.path.join(data_root, "sf0.001"))).split("Generate")[0]
+    assert above.count("HashAggregate") == 2
+
+
 def test_sql_text_attrition_becomes_an_anti_join(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
     tables = {t: spark.read.parquet(f"{d}/{t}.parquet") for t in ("students", "enrollments")}
