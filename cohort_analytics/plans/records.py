@@ -129,9 +129,11 @@ def quarantine(enrollments: DataFrame, students: DataFrame) -> DataFrame:
     known = (students.filter(F.col("student_id").isNotNull())
              .select(F.col("student_id").alias("_known")).distinct().checkpoint()
              .withColumn("_k", F.lit(True)))
-    rows = enrollments.select(*ENROLLMENT_COLUMNS, *[F.col(c).alias(f"_{c}") for c in ENROLLMENT_COLUMNS])
-    rows = normalize_missing(rows, [f"_{c}" for c in ENROLLMENT_COLUMNS if c != "recorded_at"])
-    j = rows.join(known, F.col("_student_id") == F.col("_known"), "left")
+    # Joined before the columns are normalised, so that rows are sorted without the
+    # normalised copies.  A missing-value marker that is known is missing all the same.
+    j = enrollments.select(*ENROLLMENT_COLUMNS).join(known, F.col("student_id") == F.col("_known"), "left")
+    j = j.select(*ENROLLMENT_COLUMNS, "_k", *[F.col(c).alias(f"_{c}") for c in ENROLLMENT_COLUMNS])
+    j = normalize_missing(j, [f"_{c}" for c in ENROLLMENT_COLUMNS if c != "recorded_at"])
     reason = (
         F.when(F.col("_enrollment_id").isNull(), "missing_id")
         .when(F.col("_student_id").isNull() | F.col("_term").isNull(), "missing_value")

@@ -126,6 +126,13 @@ def test_subtotals_are_counted_without_another_distinct(spark, data_root, large_
     assert above.count("HashAggregate") == 2
 
 
+def test_quarantine_sorts_rows_without_normalised_copies(spark, data_root, large_plans):
+    d = os.path.join(data_root, "sf0.001")
+    above, below = plan(records.quarantine(spark.read.parquet(f"{d}/enrollments.parquet"),
+                                           spark.read.parquet(f"{d}/students.parquet"))).split("SortMergeJoin")
+    assert " AS _term#" in above and " AS _term#" not in below
+
+
 def test_sql_text_attrition_becomes_an_anti_join(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
     tables = {t: spark.read.parquet(f"{d}/{t}.parquet") for t in ("students", "enrollments")}
