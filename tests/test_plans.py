@@ -133,6 +133,11 @@ def test_quarantine_sorts_rows_without_normalised_copies(spark, data_root, large
     assert " AS _term#" in above and " AS _term#" not in below
 
 
+def test_transitions_need_no_row_per_student_and_term(spark, data_root, large_plans):
+    p = plan(progression.enrollment_status_transitions(spark, os.path.join(data_root, "sf0.001")))
+    assert "Window" not in p and p.count("SortMergeJoin") == 2
+
+
 def test_sql_text_attrition_becomes_an_anti_join(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
     tables = {t: spark.read.parquet(f"{d}/{t}.parquet") for t in ("students", "enrollments")}
