@@ -8,9 +8,10 @@ exact check of full shingle sets.
    pair above the threshold shares a band but for one pair in a million, while
    texts that only share frequent passages or words agree on single values but
    hardly ever on a whole band.
-3. Classes that share a band and have similar sizes form clusters.  A band held
-   by too many classes to pair up contributes a chain to the cluster instead,
-   which can add comparisons but never loses one.
+3. Classes that share a band and have similar sizes form clusters.  Each is paired
+   with the first of them only, so pairs grow with the classes however many share
+   a band.  In a band held by very many classes sizes are left aside, which can add
+   comparisons but never loses one.
 4. The full sets of a cluster are compared in blocks of bounded size; only
    links that hold exactly count.
 5. Links make components; each document gets the smallest id of its own.
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.llm import textbytes as tb
@@ -37,7 +38,7 @@ PERCENT = 80
 BANDS, BAND_VALUES = 35, 6
 #: Chance that a pair just at the threshold is not compared.
 MISSED = 1e-6
-#: Bands with more classes are chained, not paired.
+#: Bands with more classes are paired up whatever the sizes.
 PAIRED_LIST = 32
 #: Classes and shingles of a block; a task compares two blocks at a time.
 BLOCK_CLASSES = 1_000
@@ -119,16 +120,19 @@ def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes (src, dst) whose clusters hold every pair that shares a band."""
+    """Pairs of classes (src, dst) whose clusters hold every pair that shares a band and
+    has sizes near enough to be linked; at most one for each band of a class."""
     posts = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = saved(posts.groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.min("id").alias("first")).filter("classes > 1"))
     posted = saved(posts.join(shared, "band"))
-    short = posted.filter(F.col("classes") <= PAIRED_LIST).select("band", "id", "n_shingles")
-    pairs = short.alias("a").join(short.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id")) & (
-        100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")))
-    return (pairs.select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-            .unionByName(posted.filter((F.col("classes") > PAIRED_LIST) & (F.col("id") > F.col("first")))
-                         .select(F.col("first").alias("src"), F.col("id").alias("dst"))))
+    # In order of size, a run ends where the next class is too large for the one before it.
+    by_size = Window.partitionBy("band").orderBy("n_shingles", "id")
+    ends = 100 * F.lag("n_shingles").over(by_size) < percent * F.col("n_shingles")
+    runs = (posted.filter(F.col("classes") <= PAIRED_LIST).withColumn("ends", ends.cast("int"))
+            .withColumn("run", F.coalesce(F.sum("ends").over(by_size), F.lit(0)))
+            .withColumn("first", F.min("id").over(Window.partitionBy("band", "run"))))
+    return (runs.select("first", "id").unionByName(posted.filter(F.col("classes") > PAIRED_LIST).select("first", "id"))
+            .filter(F.col("id") > F.col("first")).select(F.col("first").alias("src"), F.col("id").alias("dst")))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -64,6 +64,18 @@ def test_a_frequent_passage_alone_brings_no_comparisons(spark, monkeypatch):
     assert compared[0] < 40
 
 
+@pytest.mark.parametrize("longest", [32, 6])
+def test_pairs_to_compare_grow_with_the_classes(spark, monkeypatch, longest):
+    monkeypatch.setattr(near_dup, "PAIRED_LIST", longest)
+    # Two runs of sizes; within each, neighbours are near enough but the ends are not.
+    sizes = [100 + 3 * i for i in range(16)] + [300 + 9 * i for i in range(16)]
+    rows = [(i, n, [1, 2]) for i, n in enumerate(sizes)]
+    pairs = near_dup.candidates(spark.createDataFrame(rows, "id long, n_shingles long, bands array<long>"), 85).collect()
+    assert len(pairs) <= 2 * len(rows)
+    groups = {frozenset(p) for p in pairs}
+    assert groups == {frozenset((0 if longest < 32 or i < 16 else 16, i)) for i in range(1, 32) if longest < 32 or i != 16}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text), (2, text), (2, text), (7, None), (8, None), (None, text), (9, text + " end")]
