@@ -32,6 +32,8 @@ from cohort_analytics.sources import read_table
 
 PLACEHOLDER_ID = "999999999"
 SCORE_FALL = "Fall 2025"
+#: Examples that a task of the training holds in memory, at most.
+TASK_EXAMPLES = 500_000
 
 FEATURES = [
     "fall_credits", "credits_known", "fall_rows", "fall_flag_n", "prior_terms", "terms_since_entry",
@@ -105,6 +107,12 @@ def classifier(kind: str = "gbt", seed: int = 7):
     return GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=2, seed=seed)
 
 
+def spread(examples: DataFrame) -> DataFrame:
+    """Saved examples in partitions of at most about ``TASK_EXAMPLES``."""
+    parts = -(-examples.count() // TASK_EXAMPLES)
+    return examples.repartition(parts) if parts > examples.rdd.getNumPartitions() else examples
+
+
 def score_fall(data: DataFrame, fall: str = SCORE_FALL, kind: str = "gbt") -> DataFrame:
     """Train on falls before ``fall``; score the examples of ``fall``."""
     fall_pos = int(fall.split()[1]) * 2 + 1
@@ -113,7 +121,7 @@ def score_fall(data: DataFrame, fall: str = SCORE_FALL, kind: str = "gbt") -> Da
     # the saved rows rather than from the raw extracts.
     shared_dir(data.sparkSession)
     data = data.fillna(0.0, subset=FEATURES).checkpoint()
-    train = data.filter(F.col("_fall") < fall_pos)
+    train = spread(data.filter(F.col("_fall") < fall_pos))
     test = data.filter(F.col("_fall") == fall_pos)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),

@@ -116,6 +116,14 @@ def test_risk_scores_beat_chance(spark, data_root):
     assert auc >= 0.58
 
 
+def test_risk_training_tasks_hold_a_bounded_number_of_examples(spark, monkeypatch):
+    monkeypatch.setattr(risk, "TASK_EXAMPLES", 100)
+    rows = spark.range(1000).coalesce(1)
+    parts = [r["count"] for r in risk.spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 1000 and max(parts) <= 110
+    assert risk.spread(rows.limit(50)).rdd.getNumPartitions() == 1
+
+
 def _union_find_clusters(students, addrs):
     par = {}
 
