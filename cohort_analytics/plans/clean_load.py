@@ -22,7 +22,7 @@ from cohort_analytics.operators.constraints import union_all
 from cohort_analytics.plans.records import FLAGS, KEYS, PARTITIONS, REFERENCING, REQUIRED, read_records
 from cohort_analytics.plans.sqltext import INTEGRAL_RE, null_if_missing_sql
 from cohort_analytics.session import data_tag, job_dir, shared_dir
-from cohort_analytics.sources.versioned import write_table_set
+from cohort_analytics.sources.versioned import read_table_set, write_table_set
 
 
 def outcomes(rows: DataFrame, table: str, students: DataFrame | None = None) -> DataFrame:
@@ -30,56 +30,75 @@ def outcomes(rows: DataFrame, table: str, students: DataFrame | None = None) ->
     the ``outcome`` of the first copy; the others are repeats.
 
     ``students``: outcomes of the students table, for tables that refer to it.
+
+    Only rows that share their key, or lack one, are compared with each other.
+    The keys looked up are saved first, so that a join can split a key with very
+    many rows, and joined by hash, which spares sorting the rows.
     """
     shared_dir(rows.sparkSession)
     key, columns = KEYS[table], rows.columns
+    shared = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_shared")).agg(F.count(F.lit(1)).alias("_n"))
+              .filter("_n > 1").select("_shared").checkpoint())
+    rows = normalize_missing(rows).join(shared.hint("shuffle_hash"), F.col(key) == F.col("_shared"), "left")
+    unknown = F.lit(False)
+    if students is not None:
+        known = students.filter("outcome = 'loaded' and student_id is not null").select(F.col("student_id").alias("_known"))
+        rows = rows.join(known.hint("shuffle_hash"), F.col("student_id") == F.col("_known"), "left")
+        unknown = F.col("_known").isNull()
     broken = F.when(F.greatest(*[F.col(c).isNull().cast("int") for c in REQUIRED[table]], F.lit(0)) == 1, "missing_value")
     if table in FLAGS:
         broken = broken.when(~F.col(FLAGS[table]).isin("Y", "N"), "bad_flag")
     if table == "enrollments":
         broken = broken.when(~is_integral(F.col("credits_enrolled")), "bad_credits")
+    rows = rows.select(*columns, (F.col(key).isNull() | F.col("_shared").isNotNull()).alias("_compare"),
+                       broken.alias("_broken"), unknown.alias("_unknown")).checkpoint()
+    by_itself = F.coalesce("_broken", F.when(F.col("_unknown"), "unknown_student"), F.lit("loaded"))
+    alone = rows.filter("not _compare").select(*columns, F.lit(1).cast("long").alias("copies"), by_itself.alias("outcome"))
+
     version = F.col("recorded_at") if table == "enrollments" else F.lit(0)
-    rows = (normalize_missing(rows).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("_broken", broken).withColumn("_version", version))
-    # Keys with several versions, or several sound rows of the last one.  Saved,
-    # so that the join can split a key with very many rows.
-    contested = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"), "_version")
-                 .agg(F.count_if(F.col("_broken").isNull()).alias("sound"))
-                 .groupBy("_key").agg(F.max(F.struct("_version", "sound")).alias("_last"), F.count(F.lit(1)).alias("versions"))
-                 .filter("versions > 1 or _last.sound > 1").drop("versions").checkpoint())
-    rows = rows.join(contested, F.col(key) == F.col("_key"), "left")
+    rows = (rows.filter("_compare").groupBy(*columns, "_broken", "_unknown").agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("_version", version).checkpoint())
+    # Of each key the last version, and how many sound rows that one has.
+    last = (rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"), "_version")
+            .agg(F.count_if(F.col("_broken").isNull()).alias("_sound"))
+            .groupBy("_key").agg(F.max(F.struct("_version", "_sound")).alias("_last")).checkpoint())
     outcome = (F.when(F.col("_version") < F.col("_last._version"), "superseded")
-               .when(F.col("_broken").isNotNull(), F.col("_broken"))
-               .when(F.col("_last.sound") > 1, "conflict"))
-    if students is not None:
-        known = students.filter("outcome = 'loaded' and student_id is not null").select(F.col("student_id").alias("_known"))
-        rows = rows.join(known, F.col("student_id") == F.col("_known"), "left")
-        outcome = outcome.when(F.col("_known").isNull(), "unknown_student")
-    return rows.select(*columns, "copies", outcome.otherwise("loaded").alias("outcome")).checkpoint()
+               .when(F.col("_broken").isNull() & (F.col("_last._sound") > 1), "conflict").otherwise(by_itself))
+    compared = (rows.join(last.hint("shuffle_hash"), F.col(key) == F.col("_key"), "left")
+                .select(*columns, "copies", outcome.alias("outcome")).checkpoint())
+    return alone.unionByName(compared)
 
 
 def load_sound(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the loaded rows as ``students``, ``enrollments`` and ``degrees`` and
     the others as ``<table>_set_aside``, all six as one new version; return
-    the number of rows per table and outcome.
+    the number of rows per table and outcome, counted in the stored tables.
 
     A row set aside is stored once with its outcome and number of copies.  A
     loaded row with further copies is there too, as a repeat.
     """
     judged = {"students": outcomes(tables["students"], "students")}
     judged |= {t: outcomes(tables[t], t, judged["students"]) for t in REFERENCING}
-    frames, counts = {}, []
+    frames = {}
     for table, rows in judged.items():
-        repeats = rows.filter("copies > 1").withColumn("copies", F.col("copies") - 1).withColumn("outcome", F.lit("repeat"))
-        firsts = rows.withColumn("copies", F.lit(1).cast("long"))
-        loaded = rows.filter("outcome = 'loaded'").drop("copies", "outcome")
+        columns = tables[table].columns
+        loaded = rows.filter("outcome = 'loaded'").select(*columns)
         if table == "enrollments":
             loaded = loaded.withColumn("credits_enrolled", integral_value(F.col("credits_enrolled")))
         frames[table] = loaded
-        frames[f"{table}_set_aside"] = firsts.filter("outcome <> 'loaded'").unionByName(repeats)
-        counts.append(firsts.unionByName(repeats).groupBy(F.lit(table).alias("table_name"), "outcome")
-                      .agg(F.sum("copies").alias("rows")))
-    write_table_set(frames, root, partition_by=PARTITIONS)
+        first = F.struct(F.lit(1).cast("long").alias("copies"), "outcome")
+        others = F.struct((F.col("copies") - 1).alias("copies"), F.lit("repeat").alias("outcome"))
+        aside = F.array_compact(F.array(F.when(F.col("outcome") != "loaded", first), F.when(F.col("copies") > 1, others)))
+        frames[f"{table}_set_aside"] = (rows.filter("outcome <> 'loaded' or copies > 1")
+                                        .select(*columns, F.inline(aside)))
+    version = write_table_set(frames, root, partition_by=PARTITIONS)
+    stored = read_table_set(tables["students"].sparkSession, root, version)
+    counts = []
+    for table in judged:
+        counts += [stored[table].groupBy(F.lit(table).alias("table_name"), F.lit("loaded").alias("outcome"))
+                   .agg(F.count(F.lit(1)).alias("rows")),
+                   stored[f"{table}_set_aside"].groupBy(F.lit(table).alias("table_name"), "outcome")
+                   .agg(F.sum("copies").alias("rows"))]
     return union_all(counts)
 
 

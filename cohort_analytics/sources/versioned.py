@@ -128,12 +128,13 @@ def write_table_set(frames: dict[str, DataFrame], root: str,
     return version
 
 
-def read_table_set(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    """The tables of the latest complete set, or ``None``."""
-    latest = latest_version(spark, root, SET_MARKER)
-    if latest is None:
+def read_table_set(spark: SparkSession, root: str, version: int | None = None) -> dict[str, DataFrame] | None:
+    """The tables of the set ``version``, by default of the latest complete one, or ``None``."""
+    if version is None:
+        version = latest_version(spark, root, SET_MARKER)
+    if version is None:
         return None
-    base = version_path(root, latest)
+    base = version_path(root, version)
     out = {}
     for row in spark.read.parquet(f"{base}/_tables").collect():
         # The stored schema keeps column order and types, partition columns

@@ -232,6 +232,33 @@ def test_clean_load_stores_sound_rows_that_pass_validation(spark, data_root, scr
         assert stored[table].count() + aside == rows.count()
 
 
+def test_clean_load_compares_rows_that_share_or_lack_a_key(spark, scratch_dir):
+    # Records made up for this test.
+    students = [("1", "Ada", "Fall 2024", "Y")] * 2 + [
+        ("2", "Bo", "Fall 2024", "N"), ("2", "Cy", "Fall 2024", "N"), (None, "Di", "Fall 2024", "N"), (None, "Di", "Fall 2024", "N"),
+        (None, "Ed", "Fall 2024", "N"), ("NA", "Flo", "Fall 2024", "N"), ("NA", "Gil", "Fall 2024", "?"), ("3", "Hal", "Fall 2024", "N")]
+    enrollments = [
+        ("a", "1", "12.0", 1), ("a", "1", "x", 2), ("b", "1", "x", 1), ("b", "1", "9", 1), ("c", "1", "9", 1), ("c", "3", "9", 1),
+        ("c", "3", "9", 1), ("d", "2", "9", 1), ("e", "9", "9", 1), ("e", "9", "9", 1), ("f", None, "9", 1), (None, "3", "9", 1), ("g", "3", "9", 1)]
+    tables = {
+        "students": spark.createDataFrame(students, "student_id string, first_name string, entry_term string, athlete_flag string")
+        .selectExpr("student_id", "first_name", "'Moe' last_name", "entry_term", "'OH' state_residence", "athlete_flag"),
+        "enrollments": spark.createDataFrame(enrollments, "enrollment_id string, student_id string, credits_enrolled string, day int")
+        .selectExpr("enrollment_id", "student_id", "'Fall 2024' term", "credits_enrolled", "'Y' registered_flag",
+                    "timestamp_seconds(day) recorded_at"),
+        "degrees": spark.createDataFrame([("x", "1"), ("y", "2")], "degree_id string, student_id string")
+        .selectExpr("degree_id", "student_id", "'Fall 2025' grad_term", "'BS' degree_awarded"),
+    }
+    counts = clean_load.load_sound(tables, scratch_dir)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("students", "loaded", 5), ("students", "repeat", 2), ("students", "conflict", 2), ("students", "bad_flag", 1),
+        ("enrollments", "superseded", 1), ("enrollments", "bad_credits", 2), ("enrollments", "conflict", 2), ("enrollments", "repeat", 2),
+        ("enrollments", "unknown_student", 2), ("enrollments", "missing_value", 1), ("enrollments", "loaded", 3),
+        ("degrees", "loaded", 1), ("degrees", "unknown_student", 1)}
+    # Counted in the stored tables, without going through all judged rows again.
+    assert counts.inputFiles() and all(scratch_dir in f for f in counts.inputFiles())
+
+
 def test_quarantine_stores_two_tables(spark, data_root, scratch_dir):
     tables_dir, made = os.path.join(data_root, "odd"), f"{scratch_dir}/empty"
     rows = records.enrollment_quarantine(spark, tables_dir, f"{scratch_dir}/odd")
