attrition_by_report_date: shuffle each registration once

Symptom: attrition_by_report_date wrote 314 MB of shuffle files for 0.08 GB of input.
Evidence: All registrations were grouped by id and time (136 MB), then moved again by id (129 MB) to find when each version ended.
Fix: A window over the id finds the next later time by itself, so rows move once, and those that count nowhere leave their texts behind.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 899 -> 470 s, shuffle 3.22 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 3836 -> 1470 s, shuffle 19.69 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 987 -> 410 s, shuffle 3.09 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -9,7 +9,7 @@ however many dates are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_analytics.plans.programs import complete_falls, fall_term
@@ -30,20 +30,23 @@ def known_on_reports(enrollments: DataFrame) -> DataFrame:
     Bit k of ``in_fall`` and ``in_spring`` stands for report date k, the last bit
     for what is known today.
     """
-    rows = F.collect_set(F.struct("student_id", "term", "registered_flag"))
-    versions = (enrollments.filter(F.col("enrollment_id").isNotNull())
-                .groupBy("enrollment_id", F.col("recorded_at").cast("timestamp_ntz").alias("known")).agg(rows.alias("rows"))
-                .withColumn("until", F.lead("known").over(Window.partitionBy("enrollment_id").orderBy("known"))))
+    # Rows that count nowhere still end earlier versions, so they only lose their texts.
     is_fall = F.col("term").startswith("Fall")
-    held = (versions.select("known", "until", F.inline("rows"))
-            .filter(F.col("student_id").isNotNull() & (F.col("registered_flag") == "Y") & F.col("term").rlike(r"^(Fall|Spring) [0-9]{4}\z"))
-            .withColumn("fall", F.substring("term", -4, 4).cast("int") - F.when(is_fall, 0).otherwise(1)))
+    counts = F.col("student_id").isNotNull() & (F.col("registered_flag") == "Y") & F.col("term").rlike(r"^(Fall|Spring) [0-9]{4}\z")
+    year = F.substring("term", -4, 4).cast("int") - F.when(is_fall, 0).otherwise(1)
+    versions = (enrollments.filter(F.col("enrollment_id").isNotNull())
+                .select("enrollment_id", F.col("recorded_at").cast("timestamp_ntz").alias("known"),
+                        F.when(counts, F.col("student_id")).alias("student_id"), F.when(counts, year).alias("fall"), is_fall.alias("is_fall")))
+    # The first later time: rows tied for a time all hold until then.
+    until = F.expr("""min(known) OVER (PARTITION BY enrollment_id ORDER BY known DESC
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)""")
+    held = versions.withColumn("until", until).filter(F.col("student_id").isNotNull())
     bits = F.when(F.col("until").isNull(), F.lit(1 << REPORTS)).otherwise(0)
     for k in range(REPORTS):
         midnight = _report_date(k).cast("timestamp_ntz")
         bits = bits + F.when((F.col("known") < midnight) & (F.col("until").isNull() | (F.col("until") >= midnight)), 1 << k).otherwise(0)
     return held.groupBy("student_id", "fall").agg(*[
-        F.coalesce(F.bit_or(F.when(which, bits)), F.lit(0)).alias(name) for name, which in (("in_fall", is_fall), ("in_spring", ~is_fall))])
+        F.coalesce(F.bit_or(F.when(which, bits)), F.lit(0)).alias(name) for name, which in (("in_fall", F.col("is_fall")), ("in_spring", ~F.col("is_fall")))])
 
 
 def losses_by_report(students: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.functions import extract_state_token
 from cohort_analytics.operators.sample import stratified_sample
-from cohort_analytics.plans import addresses, attrition, progression, surveys
+from cohort_analytics.plans import addresses, attrition, history, progression, surveys
 
 ADDRESS = "Student_ID string, Full_Address string, ZIP_Code string, Recorded_State string"
 
@@ -146,6 +146,23 @@ def test_students_count_in_every_group_they_show(spark):
                    ("athlete_flag", "OTHER"): (1, 0), ("credit_band", "full_time"): (1, 1), ("credit_band", "part_time"): (1, 0)}
 
 
+def test_each_report_date_sees_the_versions_known_then(spark):
+    # Made-up registrations: corrected, sent twice, tied, and without an id, student or flag.
+    day = lambda month, number, year=2025: dt.datetime(year, month, number)
+    rows = [("e1", "a", "Fall 2024", "Y", day(9, 1, 2024)), ("e1", "a", "Fall 2024", "Y", day(9, 1, 2024)),
+            ("e2", "a", "Spring 2025", "Y", day(2, 10)), ("e2", "a", "Spring 2025", "N", day(4, 1)),
+            ("e3", "b", "Fall 2024", "Y", day(9, 1, 2024)), ("e3", "c", "Fall 2024", "Y", day(9, 1, 2024)),
+            ("e3", None, None, None, day(6, 30)), (None, "d", "Fall 2024", "Y", day(9, 1, 2024)),
+            ("e4", None, "Fall 2024", "Y", day(9, 1, 2024)), ("e5", "d", "Fall 2024", None, day(9, 1, 2024))]
+    enrollments = spark.createDataFrame(rows, "enrollment_id string, student_id string, term string, registered_flag string, recorded_at timestamp_ntz")
+    students = spark.createDataFrame([(x, "Fall 2024") for x in ("a", "a", "b", "c", "d", None)], "student_id string, entry_term string")
+    got = {r.report_date: (r.registered, r.lost, r.still_lost) for r in history.losses_by_report(students, enrollments).collect()}
+    # A correction of 1 April counts from 1 May on.
+    early, back, gone, after = (3, 3, 1), (3, 2, 0), (3, 3, 1), (1, 1, 1)
+    assert got == dict(zip([dt.date(2025, m, 1) for m in range(1, 13)] + [dt.date(2026, 1, 1)],
+                           [early] * 2 + [back] * 2 + [gone] * 2 + [after] * 7))
+
+
 def test_surveys_with_columns_absent(spark):
     # Made-up survey rows.
     awards = {"UNITID": "1", "OMCHRT": "10", "OMCERT4": "1", "OMASSC4": "2", "OMBACH4": "3", "OMNOAWD": "R"}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.operators.components import star_edges
 from cohort_analytics.operators.constraints import orphan_rows
-from cohort_analytics.plans import addresses, attrition, programs, progression, records, roster, surveys
+from cohort_analytics.plans import addresses, attrition, history, programs, progression, records, roster, surveys
 from cohort_analytics.sources.sql import sql_over_tables
 
 
@@ -133,6 +133,11 @@ def test_quarantine_sorts_rows_without_normalised_copies(spark, data_root, large
     assert " AS _term#" in above and " AS _term#" not in below
 
 
+def test_versions_of_a_registration_are_shuffled_once(spark, data_root, large_plans):
+    p = plan(history.attrition_by_report_date(spark, os.path.join(data_root, "sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning\(enrollment_id", p)) == 1
+
+
 def test_transitions_need_no_row_per_student_and_term(spark, data_root, large_plans):
     p = plan(progression.enrollment_status_transitions(spark, os.path.join(data_root, "sf0.001")))
     assert "Window" not in p and p.count("SortMergeJoin") == 2
