attrition_by_report_date: find report dates by counting months

Symptom: attrition_by_report_date spent most of its CPU time in the step that marks the report dates on which a registration was known.
Evidence: That step built and compared thirteen dates for each registration; in a trial it took about 60 of 90 CPU seconds.
Fix: Report dates are months apart, so the months of two times, when a version begins and ends, give all its dates at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 899 -> 470 s, shuffle 3.22 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 3836 -> 1470 s, shuffle 19.69 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 987 -> 410 s, shuffle 3.09 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -23,6 +23,11 @@ def _report_date(k) -> F.Column:
     return F.add_months(F.make_date(F.col("fall") + 1, F.lit(1), F.lit(1)), k)
 
 
+def _month(time: F.Column) -> F.Column:
+    """Months from the first report date of ``fall`` to the start of the month of ``time``."""
+    return (F.year(time) - F.col("fall") - 1) * 12 + F.month(time) - 1
+
+
 def known_on_reports(enrollments: DataFrame) -> DataFrame:
     """Distinct (student_id, fall) with a registration that was ever known for
     'Fall <fall>' or the spring after, and on which report dates each was known.
@@ -41,10 +46,12 @@ def known_on_reports(enrollments: DataFrame) -> DataFrame:
     until = F.expr("""min(known) OVER (PARTITION BY enrollment_id ORDER BY known DESC
                       RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)""")
     held = versions.withColumn("until", until).filter(F.col("student_id").isNotNull())
-    bits = F.when(F.col("until").isNull(), F.lit(1 << REPORTS)).otherwise(0)
-    for k in range(REPORTS):
-        midnight = _report_date(k).cast("timestamp_ntz")
-        bits = bits + F.when((F.col("known") < midnight) & (F.col("until").isNull() | (F.col("until") >= midnight)), 1 << k).otherwise(0)
+    # A version holds on the report dates after its own month, up to the month in which it ends.
+    first = F.greatest(F.coalesce(_month(F.col("known")) + 1, F.lit(REPORTS)), F.lit(0))
+    end = F.greatest(F.least(F.coalesce(_month(F.col("until")) + 1, F.lit(REPORTS)), F.lit(REPORTS)), first)
+    below_first, below_end = (F.call_function("shiftleft", F.lit(1), k) for k in (first, end))
+    bits = (F.when(F.col("until").isNull(), F.lit(1 << REPORTS)).otherwise(0)
+            + F.when(first < REPORTS, below_end - below_first).otherwise(0))
     return held.groupBy("student_id", "fall").agg(*[
         F.coalesce(F.bit_or(F.when(which, bits)), F.lit(0)).alias(name) for name, which in (("in_fall", F.col("is_fall")), ("in_spring", ~F.col("is_fall")))])
 

@@ -147,13 +147,14 @@ def test_students_count_in_every_group_they_show(spark):
 
 
 def test_each_report_date_sees_the_versions_known_then(spark):
-    # Made-up registrations: corrected, sent twice, tied, and without an id, student or flag.
+    # Made-up registrations: corrected, sent twice, tied, and without an id, student, flag or time.
     day = lambda month, number, year=2025: dt.datetime(year, month, number)
     rows = [("e1", "a", "Fall 2024", "Y", day(9, 1, 2024)), ("e1", "a", "Fall 2024", "Y", day(9, 1, 2024)),
             ("e2", "a", "Spring 2025", "Y", day(2, 10)), ("e2", "a", "Spring 2025", "N", day(4, 1)),
             ("e3", "b", "Fall 2024", "Y", day(9, 1, 2024)), ("e3", "c", "Fall 2024", "Y", day(9, 1, 2024)),
             ("e3", None, None, None, day(6, 30)), (None, "d", "Fall 2024", "Y", day(9, 1, 2024)),
-            ("e4", None, "Fall 2024", "Y", day(9, 1, 2024)), ("e5", "d", "Fall 2024", None, day(9, 1, 2024))]
+            ("e4", None, "Fall 2024", "Y", day(9, 1, 2024)), ("e5", "d", "Fall 2024", None, day(9, 1, 2024)),
+            ("e6", "d", "Fall 2024", "Y", None)]
     enrollments = spark.createDataFrame(rows, "enrollment_id string, student_id string, term string, registered_flag string, recorded_at timestamp_ntz")
     students = spark.createDataFrame([(x, "Fall 2024") for x in ("a", "a", "b", "c", "d", None)], "student_id string, entry_term string")
     got = {r.report_date: (r.registered, r.lost, r.still_lost) for r in history.losses_by_report(students, enrollments).collect()}
@@ -163,6 +164,20 @@ def test_each_report_date_sees_the_versions_known_then(spark):
                            [early] * 2 + [back] * 2 + [gone] * 2 + [after] * 7))
 
 
+def test_versions_hold_from_the_midnight_after_they_are_recorded(spark):
+    # Made-up registrations at the edges of the thirteen report dates, each ended at a time or never.
+    edges = [dt.datetime(2024, 12, 31, 23, 59, 59, 999999), dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 31, 12), dt.datetime(2025, 12, 1),
+             dt.datetime(2025, 12, 1, 0, 0, 1), dt.datetime(2026, 1, 1), dt.datetime(2026, 5, 5), dt.datetime(2020, 2, 29), dt.datetime(2031, 1, 1)]
+    pairs = [(a, b) for a in edges for b in [None, *edges] if b is None or a < b]
+    rows = [(f"e{i}", f"s{i}", "Fall 2024", "Y", a) for i, (a, _) in enumerate(pairs)]
+    rows += [(f"e{i}", None, None, None, b) for i, (_, b) in enumerate(pairs) if b]
+    enrollments = spark.createDataFrame(rows, "enrollment_id string, student_id string, term string, registered_flag string, recorded_at timestamp_ntz")
+    midnights = [dt.datetime(2025 + k // 12, k % 12 + 1, 1) for k in range(13)]
+    expected = {f"s{i}": sum(1 << k for k, m in enumerate(midnights) if a < m and (b is None or b >= m)) + (b is None) * (1 << 13)
+                for i, (a, b) in enumerate(pairs)}
+    assert {r.student_id: r.in_fall for r in history.known_on_reports(enrollments).collect()} == expected
+
+
 def test_surveys_with_columns_absent(spark):
     # Made-up survey rows.
     awards = {"UNITID": "1", "OMCHRT": "10", "OMCERT4": "1", "OMASSC4": "2", "OMBACH4": "3", "OMNOAWD": "R"}
