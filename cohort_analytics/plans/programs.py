fall_retention_cube: find each fall's programs in one join by student

Symptom: fall_retention_cube wrote 213 MB of shuffle files for 0.08 GB of input.
Evidence: The latest declaration was found by one join and its programs by two more, each by another key, and registrations and declarations were read and grouped twice for that.
Fix: Each declaration now carries the term of the student's next one, so a single join by student gives the programs of every fall.
Effect: at 1 GB of input CPU 994 -> 491 s, shuffle 2.22 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.33 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3686 -> 2120 s, shuffle 13.66 -> 6.68 GB, spill 0.15 -> 0.00 GB, read 3.47 -> 1.97 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 654 -> 542 s, shuffle 1.98 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.32 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohort_analytics.functions import classify_keywords, is_missing, normalize_text, strip, term_seq
@@ -57,11 +57,14 @@ def with_programs(registrants: DataFrame, declarations: DataFrame) -> DataFrame:
     declared = (declarations.select("student_id", term_seq(F.col("declared_term")).alias("declared"),
                                     title.alias("program"))
                 .filter(F.col("student_id").isNotNull() & F.col("declared").isNotNull()).distinct())
-    terms = declared.select("student_id", "declared").distinct()
-    latest = (registrants.join(terms, "student_id").filter(F.col("declared") <= F.col("fall") * 3 + 2)
-              .groupBy("student_id", "fall").agg(F.max("declared").alias("declared")))
-    programs = latest.join(declared, ["student_id", "declared"]).select("student_id", "fall", "program")
-    return registrants.join(programs, ["student_id", "fall"], "left")
+    # A declaration holds until the student's next one.  Finding that term and
+    # joining both go by student, so the rows are shuffled once for the two.
+    later = Window.partitionBy("student_id").orderBy(F.desc("declared")).rangeBetween(Window.unboundedPreceding, -1)
+    held = declared.withColumn("until", F.min("declared").over(later)).withColumnRenamed("student_id", "_declarer")
+    end_of_fall = F.col("fall") * 3 + 2
+    holds = (F.col("declared") <= end_of_fall) & (F.col("until").isNull() | (F.col("until") > end_of_fall))
+    return (registrants.join(held, (F.col("student_id") == F.col("_declarer")) & holds, "left")
+            .select(*registrants.columns, "program"))
 
 
 def fall_term() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohort_analytics.functions import extract_state_token
 from cohort_analytics.operators.sample import stratified_sample
-from cohort_analytics.plans import addresses, attrition, history, progression, surveys
+from cohort_analytics.plans import addresses, attrition, history, programs, progression, surveys
 
 ADDRESS = "Student_ID string, Full_Address string, ZIP_Code string, Recorded_State string"
 
@@ -146,6 +146,18 @@ def test_students_count_in_every_group_they_show(spark):
                    ("athlete_flag", "OTHER"): (1, 0), ("credit_band", "full_time"): (1, 1), ("credit_band", "part_time"): (1, 0)}
 
 
+def test_the_latest_declaration_up_to_a_fall_gives_its_programs(spark):
+    # Made-up declarations: repeated, two in one term, later ones, and without a student, title or term.
+    rows = [("a", "Biology", "Fall 2023"), ("a", "Biology", "Fall 2023"), ("a", "History", "Spring 2024"), ("a", "Art", " spring2024"),
+            ("a", "Law", "Spring 2025"), ("b", "Law", "Spring 2025"), ("c", "Law", "Fall 2023"), ("c", None, "Summer 2024"),
+            (None, "Law", "Fall 2023"), ("d", "Law", None), ("d", "Law", "soon")]
+    declarations = spark.createDataFrame(rows, "student_id string, program_title string, declared_term string")
+    registrants = spark.createDataFrame([(s, f, False) for s in "abcde" for f in (2023, 2024)], "student_id string, fall int, lost boolean")
+    got = sorted(((r.student_id, r.fall, (r.program or "-").lower()) for r in programs.with_programs(registrants, declarations).collect()))
+    assert got == [("a", 2023, "biology"), ("a", 2024, "art"), ("a", 2024, "history"), ("b", 2023, "-"), ("b", 2024, "-"),
+                   ("c", 2023, "law"), ("c", 2024, "-"), ("d", 2023, "-"), ("d", 2024, "-"), ("e", 2023, "-"), ("e", 2024, "-")]
+
+
 def test_each_report_date_sees_the_versions_known_then(spark):
     # Made-up registrations: corrected, sent twice, tied, and without an id, student, flag or time.
     day = lambda month, number, year=2025: dt.datetime(year, month, number)

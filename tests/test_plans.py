@@ -126,6 +126,14 @@ def test_subtotals_are_counted_without_another_distinct(spark, data_root, large_
     assert above.count("HashAggregate") == 2
 
 
+def test_programs_are_found_in_one_shuffle_by_student(spark, data_root, large_plans):
+    p = plan(programs.fall_retention_cube(spark, os.path.join(data_root, "sf0.001")))
+    # Registrants, declarations and traits are each made distinct, then moved to their student.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:student_id|_declarer)#", p)) == 6
+    assert len(re.findall(r"FileScan parquet \[student_id#\d+,program_title", p)) == 1
+    no_python_or_cartesian(p)
+
+
 def test_quarantine_sorts_rows_without_normalised_copies(spark, data_root, large_plans):
     d = os.path.join(data_root, "sf0.001")
     above, below = plan(records.quarantine(spark.read.parquet(f"{d}/enrollments.parquet"),
